@@ -40,9 +40,14 @@ def dedup_packets(framed: DataFrame) -> DataFrame:
     An aggregate, not a window: partial aggregation drops repeats inside each
     input partition before the shuffle, and each group is one packet key, so
     no group can grow with a hot recording.
+
+    The rows are first hash-partitioned on the channel packet key (which
+    includes the packet counter, so it spreads evenly); the aggregate on the
+    wider packet key reuses that partitioning, and so do later joins of the
+    valid packets with per-packet index tables on the same key.
     """
     best = F.min(F.struct("landed_at", "payload", "payload_size")).alias("best")
-    return framed.groupBy(*PACKET_KEY).agg(best).select(
+    return framed.repartition(*DATA_KEY).groupBy(*PACKET_KEY).agg(best).select(
         *PACKET_KEY,
         F.col("best.payload_size").alias("payload_size"),
         F.col("best.payload").alias("payload"),
