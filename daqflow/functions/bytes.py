@@ -57,6 +57,21 @@ def nul_text(b, start: int, length: int | None = None) -> Column:
     return F.when(byte_len(b) > start, text)
 
 
+def floor_div(c, k) -> Column:
+    """Exact integer floor division of an integral column by a positive constant
+    (never through a double, which loses digits on nanosecond times)."""
+    c = _col(c)
+    kk = F.lit(k) if not isinstance(k, Column) else k
+    return F.call_function("div", c - F.pmod(c, kk), kk)
+
+
+def trunc_div(c, k) -> Column:
+    """Exact integer division truncating toward zero (SQL ``div``)."""
+    c = _col(c)
+    kk = F.lit(k) if not isinstance(k, Column) else k
+    return F.call_function("div", c, kk)
+
+
 def ns_of(sec: Column, nsec: Column) -> Column:
     """(sec, nsec) to nanoseconds as BIGINT."""
     return sec * F.lit(1_000_000_000) + nsec

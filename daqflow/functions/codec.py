@@ -50,9 +50,7 @@ def header_columns(payload: str | Column = "payload") -> dict[str, Column]:
     sample_bytes = (F.shiftright(w0, 8).bitwiseAND(4095) - 2) * 4
     width = F.when(pack_raw == 0, 4).when(pack_raw == 1, 3).otherwise(2)
     # Integer division truncating toward zero (bytes may be negative).
-    n_raw = F.when(pack_raw == 3, F.lit(0)).otherwise(
-        F.when(sample_bytes >= 0, F.floor(sample_bytes / width)).otherwise(-F.floor(-sample_bytes / width))
-    ).cast("int")
+    n_raw = F.when(pack_raw == 3, F.lit(0)).otherwise(B.trunc_div(sample_bytes, width)).cast("int")
     avail = size - CHANNEL_HEADER_BYTES
     short = size < CHANNEL_HEADER_BYTES
     info_error = (

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.bytes import floor_div
 from ..functions.codec import decode_samples
 from ..functions.constants import BLOCK_SIZE, ERR_SIZE_GT_SAMPLES, N_CHANNELS, NO_ERROR
 from .decode import zero_filled
@@ -69,8 +70,8 @@ def block_pieces(
         samples = eu_expr(samples, F.col("mu_per_volt"))
     d = wide.select(*DATA_KEY, "start_idx", "n", "max_blocks", samples.alias("samples"))
     s, e = F.col("start_idx"), F.col("start_idx") + F.col("n")
-    first = F.floor(s / block_size)
-    last = F.floor((e - 1) / block_size)
+    first = floor_div(s, block_size)
+    last = floor_div(e - 1, block_size)
     last = F.when(F.col("max_blocks").isNotNull(), F.least(last, F.col("max_blocks") - 1)).otherwise(last)
     d = d.withColumn("block_id", F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"))))
     lo = F.greatest(s, F.col("block_id") * block_size)
@@ -100,7 +101,7 @@ def reblock(valid: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 def reblock_remainder(valid: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Samples left per channel after all complete blocks."""
     t = channel_totals(packet_plan(valid))
-    blocks = F.floor(F.col("total") / block_size).cast("bigint")
+    blocks = floor_div(F.col("total"), block_size).cast("bigint")
     return t.select(
         *CHANNEL_KEY, "total", blocks.alias("blocks"), (F.col("total") - blocks * block_size).alias("remainder")
     )
@@ -154,7 +155,7 @@ def usable_blocks(lengths: DataFrame, block_size: int, compat: bool = False) ->
 
     ``compat`` reproduces the recording tool, which drops one complete block.
     """
-    blocks = F.floor(F.col("length") / block_size).cast("bigint")
+    blocks = floor_div(F.col("length"), block_size).cast("bigint")
     if compat:
         blocks = F.greatest(blocks - 1, F.lit(0))
     return lengths.select(*SYS_KEY, blocks.alias("max_blocks"))

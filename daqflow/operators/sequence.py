@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.bytes import floor_div
 DEFAULT_BUCKET = 4096
 
 
@@ -24,7 +25,7 @@ def running_sum(
     ``order`` must be unique within ``part`` (a packet counter is).
     """
     b = "__bucket"
-    d = df.withColumn(b, F.floor(F.col(order) / bucket))
+    d = df.withColumn(b, floor_div(F.col(order), bucket))
     totals = d.groupBy(*part, b).agg(F.sum(value).alias("__btotal"))
     wb = Window.partitionBy(*part).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part, b, F.coalesce(F.sum("__btotal").over(wb), F.lit(0)).alias("__boff"))
@@ -52,7 +53,7 @@ def previous_values(
     b = "__bucket"
     order = [order] if isinstance(order, str) else list(order)
     cols = [*order, *[v for v in values if v not in order]]
-    d = df.withColumn(b, F.floor(F.col(order[0]) / bucket))
+    d = df.withColumn(b, floor_div(F.col(order[0]), bucket))
     last = d.groupBy(*part, b).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("__last"))
     wb = Window.partitionBy(*part).orderBy(b)
     carry = last.select(*part, b, F.lag("__last").over(wb).alias("__carry"))
@@ -104,7 +105,7 @@ def asof_last(
         F.lit(None).cast(right_type).alias("__r"),
         F.struct(*lcols).alias("__l"),
     )
-    u = r.unionByName(lrows).withColumn(b, F.floor(F.col("__t") / width))
+    u = r.unionByName(lrows).withColumn(b, floor_div(F.col("__t"), width))
     wi = Window.partitionBy(*part, b).orderBy("__t", "__kind", "__tb").rowsBetween(Window.unboundedPreceding, 0)
     inner = u.withColumn("__in", F.last("__r", ignorenulls=True).over(wi))
     per_bucket = u.groupBy(*part, b).agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.bytes import floor_div
 from ..functions.constants import BASE_PACKET_BYTES, CH_DATA, N_CHANNELS, USABLE_CODES
 from .config import config_state, sample_rate_config_of
 from .decode import with_header
@@ -181,7 +182,7 @@ def aligned_limits(totals: DataFrame, block_size: int) -> DataFrame:
     """Per (recording, system): number of blocks held by all 16 channels."""
     t = totals.filter(F.col("channel").between(0, N_CHANNELS - 1))
     g = t.groupBy(*SYS_KEY).agg(F.count(F.lit(1)).alias("__ch"), F.min("total").alias("__min"))
-    blocks = F.when(F.col("__ch") == N_CHANNELS, F.floor(F.col("__min") / block_size)).otherwise(F.lit(0))
+    blocks = F.when(F.col("__ch") == N_CHANNELS, floor_div(F.col("__min"), block_size)).otherwise(F.lit(0))
     return g.select(*SYS_KEY, blocks.cast("bigint").alias("aligned_blocks"))
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.bytes import floor_div
 from ..functions.constants import BASE_PACKET_BYTES, CH_DATA, PTP4L, STATS_TYPES
 from .meta import pps_sync_stats, ptp4l_stats, status_fields, sys_packet_time, time_stamps
 from .sequence import previous_values
@@ -19,7 +20,7 @@ NS_PER_MIN = 60 * NS_PER_SEC
 
 def stats_per_second_of(times: DataFrame) -> DataFrame:
     t = times.filter(F.col("payload_type").isin(*STATS_TYPES) & F.col("t_ns").isNotNull())
-    sec = F.floor(F.col("t_ns") / NS_PER_SEC).cast("bigint")
+    sec = floor_div(F.col("t_ns"), NS_PER_SEC).cast("bigint")
     return t.groupBy(*STATS_KEY, sec.alias("sec")).agg(F.count(F.lit(1)).alias("packets"))
 
 
@@ -46,7 +47,7 @@ def stats_gaps(valid: DataFrame) -> DataFrame:
 
 
 def minute(ns):
-    return F.floor(ns / NS_PER_MIN).cast("bigint")
+    return floor_div(ns, NS_PER_MIN).cast("bigint")
 
 
 def clock_health(valid: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def clock_health(valid: DataFrame) -> DataFrame:
     ptp_sts = status_fields(F.col("status"))["ptp_sts"]
     stamps = ts.select(
         *SYS_KEY,
-        F.floor(F.col("sec_linux") / 60).cast("bigint").alias("minute"),
+        floor_div(F.col("sec_linux"), 60).cast("bigint").alias("minute"),
         F.lit(None).cast("bigint").alias("off"),
         F.lit(None).cast("bigint").alias("perr"),
         F.when(ptp_sts != 1, 1).otherwise(0).alias("bad"),
@@ -81,7 +82,7 @@ def clock_health(valid: DataFrame) -> DataFrame:
         F.sum("bad").cast("bigint").alias("bad_ptp_status"),
     )
     gaps = stats_gaps(valid).filter(F.col("payload_type") == PTP4L)
-    missing = gaps.groupBy(*SYS_KEY, F.floor(F.col("missing_sec") / 60).cast("bigint").alias("minute")).agg(
+    missing = gaps.groupBy(*SYS_KEY, floor_div(F.col("missing_sec"), 60).cast("bigint").alias("minute")).agg(
         F.count(F.lit(1)).alias("missing_seconds")
     )
     j = g.join(missing, [*SYS_KEY, "minute"], "left")
@@ -145,7 +146,7 @@ def ptp_offset_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
 def lateness(valid: DataFrame) -> DataFrame:
     """Channel packets with a time, and how late they landed in microseconds."""
     h = packet_headers(valid).filter(F.col("t0_ns").isNotNull())
-    late = F.unix_micros(F.col("landed_at")) - F.floor(F.col("t0_ns") / 1000).cast("bigint")
+    late = F.unix_micros(F.col("landed_at")) - floor_div(F.col("t0_ns"), 1000).cast("bigint")
     return h.select("recording_id", "system_id", "channel", "packet_id", "t0_ns", "landed_at", late.alias("lateness_us"))
 
 
