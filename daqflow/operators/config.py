@@ -77,18 +77,15 @@ def _order():
     return F.struct(F.col("packet_id"), F.col("pos"), F.col("system_id"))
 
 
-def config_state(valid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(lines, eos, state): parsed lines, eos per recording, and the last value of
-    every (recording, cmd, channel) among counted lines with its (packet_id, pos)."""
-    lcs = lcs_packets(valid)
-    lines = parse_lines(lcs)
-    eos = eos_packets(lcs)
+def config_state_of(lines: DataFrame, eos: DataFrame) -> DataFrame:
+    """Last value of every (recording, cmd, channel) among counted lines, with the
+    (packet_id, pos) of that line and the recording's eos packet id."""
     counted = counted_lines(lines, eos)
     state = counted.groupBy("recording_id", "cmd", "channel").agg(
         F.max_by(F.struct("value", "value_num", "packet_id", "pos"), _order()).alias("last"),
         F.first("eos_packet_id").alias("eos_packet_id"),
     )
-    state = state.select(
+    return state.select(
         "recording_id",
         "cmd",
         "channel",
@@ -98,7 +95,14 @@ def config_state(valid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.col("last.packet_id").alias("last_packet_id"),
         F.col("last.pos").alias("last_pos"),
     )
-    return lines, eos, state
+
+
+def config_state(valid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(lines, eos, state) of the valid packets' command packets."""
+    lcs = lcs_packets(valid)
+    lines = parse_lines(lcs)
+    eos = eos_packets(lcs)
+    return lines, eos, config_state_of(lines, eos)
 
 
 def config_at_eos(valid: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from ..functions.constants import BLOCK_SIZE, ERR_SIZE_GT_SAMPLES, N_CHANNELS, N
 from .decode import zero_filled
 from .landing import DATA_KEY, data_packets
 from .scale import eu_expr
+from .sequence import running_sum
 from .summary import CHANNEL_KEY, SYS_KEY, aligned_limits, channel_totals, packet_headers, series_index
 
 BLOCK_KEY = ["recording_id", "system_id", "channel", "block_id"]
@@ -45,18 +46,9 @@ def _limit_plan(plan: DataFrame, limits: DataFrame | None, block_size: int) -> D
     return p.filter(F.col("start_idx") < F.col("max_blocks") * block_size)
 
 
-def block_pieces(
-    valid: DataFrame,
-    plan: DataFrame,
-    block_size: int,
-    scale: DataFrame | None = None,
-) -> DataFrame:
-    """Pieces of packets cut at block edges: BLOCK_KEY, ``off`` in block and ``piece``.
-
-    ``plan`` carries DATA_KEY, start_idx, n, n_samples, decode_error and an
-    optional ``max_blocks`` bound; with ``scale`` (a channel config) the pieces
-    hold float32 engineering units instead of counts.
-    """
+def decoded_plan(valid: DataFrame, plan: DataFrame, scale: DataFrame | None = None) -> DataFrame:
+    """Planned packets joined to their payloads and decoded: DATA_KEY, start_idx, n,
+    max_blocks and ``samples`` (counts, or float32 engineering units with ``scale``)."""
     p = plan
     if scale is not None:
         c = scale.select("recording_id", "channel", "mu_per_volt")
@@ -68,7 +60,12 @@ def block_pieces(
     samples = zero_filled(F.when(decodable, decode_samples(F.col("payload"))), F.col("decode_error"), F.col("n_samples"))
     if scale is not None:
         samples = eu_expr(samples, F.col("mu_per_volt"))
-    d = wide.select(*DATA_KEY, "start_idx", "n", "max_blocks", samples.alias("samples"))
+    return wide.select(*DATA_KEY, "start_idx", "n", "max_blocks", samples.alias("samples"))
+
+
+def series_pieces(d: DataFrame, block_size: int) -> DataFrame:
+    """Cut packets (DATA_KEY, start_idx, n, max_blocks, samples) at block edges into
+    pieces: BLOCK_KEY, ``off`` (position in the block) and ``piece``."""
     s, e = F.col("start_idx"), F.col("start_idx") + F.col("n")
     first = floor_div(s, block_size)
     last = floor_div(e - 1, block_size)
@@ -83,6 +80,26 @@ def block_pieces(
     )
 
 
+def block_pieces(
+    valid: DataFrame,
+    plan: DataFrame,
+    block_size: int,
+    scale: DataFrame | None = None,
+) -> DataFrame:
+    """Pieces of planned packets cut at block edges (see ``series_pieces``)."""
+    return series_pieces(decoded_plan(valid, plan, scale), block_size)
+
+
+def reblock_series(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Complete blocks from already decoded packets (DATA_KEY, ``samples``)."""
+    s = series.withColumn("n", F.coalesce(F.size("samples"), F.lit(0)))
+    idx = running_sum(s, CHANNEL_KEY, "packet_id", "n", "start_idx").filter(F.col("n") > 0)
+    idx = idx.withColumn("max_blocks", F.lit(None).cast("bigint"))
+    return assemble_blocks(series_pieces(idx, block_size), block_size, "counts").select(
+        "recording_id", "system_id", "channel", "block_id", "counts"
+    )
+
+
 def assemble_blocks(pieces: DataFrame, block_size: int, out: str) -> DataFrame:
     """Concatenate the pieces of each block in order; keep complete blocks only."""
     g = pieces.groupBy(*BLOCK_KEY).agg(F.collect_list(F.struct("off", "piece")).alias("parts"))

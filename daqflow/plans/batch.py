@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.constants import BLOCK_SIZE
 from ..operators import config as C
 from ..operators import decode as D
+from ..operators import dumps as DU
 from ..operators import events as E
 from ..operators import files as FI
 from ..operators import landing as L
@@ -347,3 +348,14 @@ def validate_recordings(spark, base):
         read_from(spark, base, "header_packets"),
         read_from(spark, base, "footer_packets"),
     )
+
+
+# ---------------------------------------------------------------- text dumps
+
+
+def csv_dump(spark, base):
+    return DU.volts_rows(valid_packets(spark, base))
+
+
+def wide_capture(spark, base):
+    return DU.wide_lines(valid_packets(spark, base))
