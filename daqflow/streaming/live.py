@@ -315,26 +315,40 @@ def start_reblock(
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    w = blocks.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", tables.path("blocks"))
+    w = blocks.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    w = w.option("path", tables.path("blocks_stream"))
     w = w.partitionBy("recording_id").outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
 def complete_blocks(spark: SparkSession, tables: LiveTables, block_size: int = BLOCK_SIZE, max_blocks: int | None = None) -> DataFrame:
-    """Once input is exhausted: blocks still held behind gaps, computed from the
-    decoded table, appended to the block table; returns the whole block table."""
+    """Once input is exhausted: the final block table, equal to batch reblock over
+    the kept packets.
+
+    The stream emits each block once, as soon as it is complete; blocks held
+    behind gaps (lost packets) are only known at the end, and a packet that
+    lands late with an id below what a channel already consumed shifts that
+    channel's series.  The final table is therefore cut once more from the
+    decoded table; ``revised_blocks`` lists the streamed blocks it replaced.
+    """
     series = spark.read.parquet(tables.path("decoded")).select(*L.DATA_KEY, "samples")
     full = R.reblock_series(series, block_size)
     if max_blocks is not None:
         full = full.filter(F.col("block_id") < max_blocks)
-    done = _read(spark, tables.path("blocks"), BLOCK_SCHEMA)
-    if done is not None:
-        full = full.join(done.select("recording_id", "system_id", "channel", "block_id"), ["recording_id", "system_id", "channel", "block_id"], "left_anti")
-    full.write.mode("append").partitionBy("recording_id").parquet(tables.path("blocks"))
+    full.write.mode("overwrite").partitionBy("recording_id").parquet(tables.path("blocks"))
     return spark.read.schema(BLOCK_SCHEMA).parquet(tables.path("blocks"))
 
 
+def revised_blocks(spark: SparkSession, tables: LiveTables) -> DataFrame:
+    """Streamed blocks that the final block table does not hold as streamed."""
+    streamed = _read(spark, tables.path("blocks_stream"), BLOCK_SCHEMA)
+    final = spark.read.schema(BLOCK_SCHEMA).parquet(tables.path("blocks"))
+    if streamed is None:
+        return final.limit(0)
+    return streamed.exceptAll(final)
+
+
 def chunks(spark: SparkSession, tables: LiveTables, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Aligned engineering-unit chunks from the block table: a block is kept when
     all 16 channels of its recording and system have it."""
