@@ -24,7 +24,7 @@ def packet_time(valid: DataFrame) -> DataFrame:
     h = header_columns("payload")
     return data_packets(valid).select(
         *DATA_KEY,
-        h["t0_ns"].alias("t0_ns"),
+        h["t0_ns"].alias("t_ns"),
         B.ns_to_seconds(h["t0_ns"]).alias("t_s"),
         h["time_error"].alias("time_error"),
     )
