@@ -55,7 +55,10 @@ def decoded_plan(valid: DataFrame, plan: DataFrame, scale: DataFrame | None = No
         p = p.join(c, ["recording_id", "channel"], "left").withColumn(
             "mu_per_volt", F.coalesce(F.col("mu_per_volt"), F.lit(1.0))
         )
-    wide = data_packets(valid).select(*DATA_KEY, "payload").join(p, DATA_KEY)
+    # Sort-merge join: the payload side is never broadcast, and when it is
+    # already hash-partitioned on the packet key (landed packets are) only the
+    # narrow plan side moves.
+    wide = data_packets(valid).select(*DATA_KEY, "payload").join(p.hint("merge"), DATA_KEY)
     decodable = F.col("decode_error").isin(NO_ERROR, ERR_SIZE_GT_SAMPLES)
     samples = zero_filled(F.when(decodable, decode_samples(F.col("payload"))), F.col("decode_error"), F.col("n_samples"))
     if scale is not None:

@@ -96,7 +96,10 @@ def block_overview_of(chunks: DataFrame) -> DataFrame:
 def explode_samples_of(series: DataFrame, indexed: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per sample: series index, count and nominal time."""
     idx = indexed.select("recording_id", "system_id", "channel", "packet_id", "start_idx")
-    d = series.filter(F.col("samples").isNotNull()).join(idx, ["recording_id", "system_id", "channel", "packet_id"])
+    # The sample arrays are never broadcast: sort-merge join on the packet key.
+    d = series.filter(F.col("samples").isNotNull()).join(
+        idx.hint("merge"), ["recording_id", "system_id", "channel", "packet_id"]
+    )
     d = d.join(rates.select("recording_id", "sample_rate"), "recording_id", "left")
     e = d.select(
         *CHANNEL_KEY,

@@ -31,8 +31,30 @@ def raw_packets(spark: SparkSession, base: str) -> DataFrame:
     return read_from(spark, base, "packets")
 
 
+_LANDED: dict[tuple, DataFrame] = {}
+
+
 def valid_packets(spark: SparkSession, base: str) -> DataFrame:
-    return L.land_packets(raw_packets(spark, base))
+    """Valid packets of a folder's packet table, landed once per session.
+
+    Most reports use the valid packets in several branches of one plan (packet
+    headers, series positions, block limits, configuration), and successive
+    reports read the same folder.  Landing is a shuffle of every payload, so it
+    runs once: the landed rows are written as a reliable checkpoint below
+    ``spark.checkpoint.dir`` (still hash-partitioned on the channel packet key,
+    which later joins on that key reuse) and every report reads that copy.  A
+    folder whose files change is landed again.  Without a checkpoint folder the
+    landing stays part of each plan.
+    """
+    raw = raw_packets(spark, base)
+    if not spark.sparkContext.getCheckpointDir():
+        return L.land_packets(raw)
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), tuple(sorted(raw.inputFiles())))
+    landed = _LANDED.get(key)
+    if landed is None:
+        landed = L.land_packets(raw).checkpoint(eager=True)
+        _LANDED[key] = landed
+    return landed
 
 
 # ---------------------------------------------------------------- landing
@@ -340,10 +362,9 @@ def catalog_recordings(spark, base):
 
 
 def validate_recordings(spark, base):
-    raw = raw_packets(spark, base)
     return FI.validate_recordings(
-        raw,
-        L.land_packets(raw),
+        raw_packets(spark, base),
+        valid_packets(spark, base),
         read_from(spark, base, "recording_files"),
         read_from(spark, base, "header_packets"),
         read_from(spark, base, "footer_packets"),
