@@ -18,3 +18,15 @@ def test_report_matches_reference_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     df = getattr(batch, name)(spark, base)
     assert_same(df, base, SQL[name])
+
+
+BLOCK_REPORTS = ["reblock", "reblock_aligned", "export_recording", "bounded_export", "block_overview"]
+
+
+@pytest.mark.parametrize("name", BLOCK_REPORTS)
+def test_block_reports_match_reference_sql_where_blocks_complete(spark, data_root, name):
+    # With the default block size of 8192 samples only the sf0.1 tables hold
+    # complete blocks, so the block reports are also compared there.
+    base = os.path.join(data_root, "sf0.1")
+    df = getattr(batch, name)(spark, base)
+    assert_same(df, base, SQL[name])
