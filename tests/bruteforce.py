@@ -166,3 +166,37 @@ def config_at_eos(base: str) -> dict:
         ch = None if pd.isna(r.channel) else int(r.channel)
         out[(r.recording_id, r.cmd, ch)] = (r.value, r.value_num, e)
     return out
+
+
+def overwrite_one(p: bytes, samples) -> tuple[bytes, int]:
+    """Payload with its first samples replaced, and how many were replaced."""
+    pack, n, info, _, _, _ = decode_one(p)
+    if samples is None or len(samples) == 0 or any(s is None for s in samples) or info != 0:
+        return p, 0
+    out = bytearray(p)
+    k = min(len(samples), max(n, 0))
+    for i in range(k):
+        v = int(samples[i])
+        if pack == 0:
+            out[12 + 4 * i : 16 + 4 * i] = (v & 0xFFFFFF).to_bytes(4, "little")
+        elif pack == 1:
+            out[12 + 3 * i : 15 + 3 * i] = (v & 0xFFFFFF).to_bytes(3, "little")
+        else:
+            q = abs(v) // 256 * (1 if v >= 0 else -1)
+            out[12 + 2 * i : 14 + 2 * i] = (q & 0xFFFF).to_bytes(2, "little")
+    return bytes(out), k
+
+
+def overwrite(base: str) -> dict:
+    """(packet key) -> (override_id, payload, replaced) for every matched channel packet."""
+    v = valid_packets(base)
+    d = v[v.payload_type == 2].set_index(["recording_id", "system_id", "channel", "packet_id"])["payload"].to_dict()
+    latest = {}
+    for r in sorted(pq.read_table(f"{base}/sample_overrides.parquet").to_pylist(), key=lambda r: r["override_id"]):
+        latest[(r["recording_id"], r["system_id"], r["channel"], r["packet_id"])] = r
+    out = {}
+    for key, r in latest.items():
+        if key in d:
+            payload, k = overwrite_one(d[key], r["samples"])
+            out[key] = (r["override_id"], payload, k)
+    return out

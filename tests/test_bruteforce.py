@@ -126,3 +126,51 @@ def test_strict_decode_report_fails_on_fatal(spark, data_root):
     valid = batch.valid_packets(spark, os.path.join(data_root, "odd"))
     with pytest.raises(Exception):
         D.decode_error_report(valid, strict=True).collect()
+
+
+def test_overwrite_samples(spark, base):
+    ref = BF.overwrite(base)
+    got = {
+        (r.recording_id, r.system_id, r.channel, r.packet_id): (r.override_id, bytes(r.payload), r.replaced)
+        for r in batch.overwrite_samples(spark, base).collect()
+    }
+    assert got == ref
+
+
+def _rank_ok(sorted_vals, q, value):
+    n = len(sorted_vals)
+    lo = max(1, int(np.floor((q - 0.01) * n)))
+    hi = min(n, int(np.ceil((q + 0.01) * n)))
+    return value in set(sorted_vals[lo - 1 : hi])
+
+
+def test_volts_quantiles_within_rank_tolerance(spark, base):
+    ref = BF.decoded(base)
+    series = {}
+    for r in ref.itertuples(index=False):
+        if r.filled is not None:
+            series.setdefault((r.recording_id, r.system_id, r.channel), []).extend(
+                c / BF.COUNTS_PER_VOLT for c in r.filled
+            )
+    got = batch.volts_quantiles(spark, base).collect()
+    assert len(got) == len([k for k, v in series.items() if v])
+    for r in got:
+        vals = sorted(series[(r.recording_id, r.system_id, r.channel)])
+        assert r.n == len(vals)
+        for q, value in [(0.01, r.p01), (0.5, r.p50), (0.99, r.p99)]:
+            assert _rank_ok(vals, q, value)
+
+
+def test_ptp_offset_quantiles_within_rank_tolerance(spark, base):
+    v = BF.valid_packets(base)
+    offsets = {}
+    for r in v[v.payload_type == 3].itertuples(index=False):
+        if len(r.payload) >= 20:
+            off = int.from_bytes(r.payload[8:12], "little", signed=True)
+            offsets.setdefault((r.recording_id, r.system_id), []).append(abs(off))
+    got = batch.ptp_offset_quantiles(spark, base).collect()
+    assert len(got) == len(offsets)
+    for r in got:
+        vals = sorted(offsets[(r.recording_id, r.system_id)])
+        assert r.n == len(vals)
+        assert _rank_ok(vals, 0.5, r.p50) and _rank_ok(vals, 0.99, r.p99)
