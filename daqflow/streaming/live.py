@@ -77,7 +77,8 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str])
     """Append rows whose key is not yet in the table at ``path``; return them."""
     old = _read(spark, path)
     if old is not None:
-        rows = rows.join(old.select(*key), key, "left_anti")
+        recs = rows.select("recording_id").distinct()
+        rows = rows.join(old.join(recs, "recording_id", "left_semi").select(*key), key, "left_anti")
     rows = rows.persist()
     rows.write.mode("append").partitionBy("recording_id").parquet(path)
     return rows
@@ -103,7 +104,12 @@ def land_batch(spark: SparkSession, raw: DataFrame, tables: LiveTables, batch_id
     if old is None:
         batch_valid.write.mode("append").partitionBy("recording_id").parquet(path)
         return batch_valid
-    o = old.select(*L.PACKET_KEY, F.col("landed_at").alias("__old_at"), F.col("payload").alias("__old_p"))
+    # Only the recordings present in this micro-batch are compared (a semi join
+    # on the partition column, so the stored table is pruned, not scanned whole).
+    recs = batch_valid.select("recording_id").distinct()
+    o = old.join(recs, "recording_id", "left_semi").select(
+        *L.PACKET_KEY, F.col("landed_at").alias("__old_at"), F.col("payload").alias("__old_p")
+    )
     cmp = batch_valid.join(o, L.PACKET_KEY, "left").checkpoint(eager=True)
     fresh = cmp.filter(F.col("__old_at").isNull()).select(*batch_valid.columns)
     better = cmp.filter(
