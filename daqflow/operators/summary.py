@@ -192,8 +192,10 @@ def recording_summary(valid: DataFrame, block_size: int = 8192) -> DataFrame:
     _, eos, state = config_state(valid)
     rates = sample_rate_config_of(eos, state).select("recording_id", F.col("sample_rate").alias("sample_rate_config"))
     series = sample_rate_series(headers)
-    measured = (
-        mark_last(series).filter("is_last").select(*SYS_KEY, F.col("sr_measured").alias("sr_measured"))
+    # The recording's measured rate is the last packet's (largest packet id with
+    # a rate): one aggregate, no join back to the series.
+    measured = series.groupBy(*SYS_KEY).agg(
+        F.max_by("sr_measured", F.when(F.col("sr_measured").isNotNull(), F.col("packet_id"))).alias("sr_measured")
     )
     changes = sample_rate_changes_of(series).select(*SYS_KEY, F.col("changes").alias("sr_changes"))
     counts = headers.groupBy(*CHANNEL_KEY).agg(F.sum("n").cast("bigint").alias("total"))
