@@ -13,11 +13,12 @@ the command is the value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.constants import CMD_CHANNEL_NAME, CMD_MU_NAME, CMD_MU_PER_VOLT, CMD_SAMPLE_RATE, EOS_TEXT, N_CHANNELS
 from .meta import lcs_packets
+from .sequence import previous_values
 
 WS = "[ \\t\\n\\x0B\\f\\r]"
 NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
@@ -190,18 +191,26 @@ def config_after_eos(valid: DataFrame) -> DataFrame:
 
 
 def box_config_history(valid: DataFrame, files: DataFrame) -> DataFrame:
-    """Channel names per box across its recordings, flagging renamed channels."""
+    """Channel names per box across its recordings, flagging renamed channels.
+
+    The previous recording of a (box, channel) comes from a two-level lag over
+    opening times cut into weeks, so a box with a large share of all
+    recordings is not ordered in one task.
+    """
     cc = channel_config(valid)
-    j = cc.join(files.select("recording_id", "system_id", "opened_at"), "recording_id")
-    w = Window.partitionBy("system_id", "channel").orderBy("opened_at", "recording_id")
-    prev = F.lag("name").over(w)
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
-    return j.select(
+    j = cc.join(files.select("recording_id", "system_id", "opened_at"), "recording_id").withColumn(
+        "opened_us", F.unix_micros(F.col("opened_at"))
+    )
+    p = previous_values(
+        j, ["system_id", "channel"], ["opened_us", "recording_id"], ["name"], bucket=7 * 86_400 * 1_000_000
+    )
+    has_prev = F.col("prev_recording_id").isNotNull()
+    return p.select(
         "recording_id",
         "system_id",
         "channel",
         "opened_at",
         "name",
-        prev.alias("prev_name"),
-        (has_prev & ~F.col("name").eqNullSafe(prev)).alias("renamed"),
+        "prev_name",
+        (has_prev & ~F.col("name").eqNullSafe(F.col("prev_name"))).alias("renamed"),
     )
