@@ -6,11 +6,16 @@ version), the 5121-byte header packet (type byte 172), then packets of a
 size, u64 packet id) followed by the payload, and a 672-byte footer packet
 (type byte 171) at the end when the file was closed.
 
-Two Spark stages, no driver-side loop over files or packets:
-
-1. ``index_ranges``: one task per file hops from header to header (reading 16
-   bytes per packet) and emits byte ranges cut on packet boundaries, about
-   ``range_bytes`` long each.
+Spark stages, no driver-side loop over files or packets:
+
+1. ``index_ranges`` cuts the packet area of every file into fixed chunks of
+   ``range_bytes``.  One task per chunk reads it once and follows the packet
+   chain from every byte that could start a packet near the chunk start
+   (type byte 170), recording where each chain leaves the chunk.  A second,
+   narrow pass per file links the chunks from the first packet on: the exit
+   of one chunk is the entry of the next.  The result is one byte range per
+   chunk cut on true packet boundaries, so a file holding a large share of
+   all data is indexed by many tasks, not hopped through by one.
 2. ``read_ranges``: one task per range (``mapInPandas``) reads its bytes once
    and yields packet rows as Arrow batches.
 
@@ -25,6 +30,7 @@ from __future__ import annotations
 import os
 import struct
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,39 +94,145 @@ def _data_end(f, size: int) -> int:
     return size
 
 
-def _index_file(path: str, range_bytes: int):
-    size = os.path.getsize(path)
-    mtime_us = int(os.path.getmtime(path) * 1_000_000)
+def _chunk_chains(path: str, lo: int, hi: int, data_end: int, max_packet: int):
+    """Packet chains through the chunk [lo, hi) of a file's packet area.
+
+    For every offset p in [lo, lo + max_packet) whose byte is 170 (a possible
+    packet start), follow packet sizes until the chain reaches an offset at or
+    past ``hi``; that offset is p's exit.  The exit is -1 when the chain meets a
+    byte that is not a packet start, a header cut by ``data_end``, or a size
+    running past ``data_end``.  Returns (entries, exits).
+    """
+    with open(path, "rb") as f:
+        f.seek(lo)
+        buf = f.read(min(hi + BASE_PACKET_BYTES, data_end) - lo)
+    a = np.frombuffer(buf, dtype=np.uint8)
+    span = hi - lo
+    pos = np.nonzero(a[:span] == PACKET_START)[0].astype(np.int64)
+    pos = pos[pos + BASE_PACKET_BYTES <= len(a)]
+    size = (
+        a[pos + 4].astype(np.int64)
+        | (a[pos + 5].astype(np.int64) << 8)
+        | (a[pos + 6].astype(np.int64) << 16)
+        | (a[pos + 7].astype(np.int64) << 24)
+    )
+    nxt = pos + BASE_PACKET_BYTES + size
+    fits = lo + nxt <= data_end
+    exits = np.full(len(pos), -1, dtype=np.int64)
+    slot = {int(p): i for i, p in enumerate(pos.tolist())}
+    nxt_l, fits_l = nxt.tolist(), fits.tolist()
+    for i in range(len(pos) - 1, -1, -1):
+        if not fits_l[i]:
+            continue
+        q = nxt_l[i]
+        if q >= span:
+            exits[i] = lo + q
+        else:
+            j = slot.get(q)
+            if j is not None:
+                exits[i] = exits[j]
+    keep = pos < max_packet
+    return (lo + pos[keep]).tolist(), exits[keep].tolist()
+
+
+def _hop(f, pos: int, hi: int, data_end: int) -> int:
+    """Follow packet headers from ``pos`` to the first boundary at or past ``hi``
+    (-1 on a framing error); used when a packet is longer than ``max_packet``."""
+    while pos < hi:
+        if pos + BASE_PACKET_BYTES > data_end:
+            return -1
+        f.seek(pos)
+        head = f.read(BASE_PACKET_BYTES)
+        if head[0] != PACKET_START:
+            return -1
+        pos = pos + BASE_PACKET_BYTES + BASE.unpack(head)[4]
+        if pos > data_end:
+            return -1
+    return pos
+
+
+CHUNK_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("data_start", T.LongType()),
+        T.StructField("data_end", T.LongType()),
+        T.StructField("mtime_us", T.LongType()),
+        T.StructField("lo", T.LongType()),
+        T.StructField("hi", T.LongType()),
+        T.StructField("entries", T.ArrayType(T.LongType())),
+        T.StructField("exits", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def _link_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Byte ranges of one file: chunks linked from the first packet on."""
+    pdf = pdf.sort_values("lo")
+    path = pdf["file_path"].iloc[0]
+    data_end = int(pdf["data_end"].iloc[0])
+    mtime_us = int(pdf["mtime_us"].iloc[0])
     rec = recording_id_of(path)
+    entry = int(pdf["data_start"].iloc[0])
+    rows = []
     with open(path, "rb") as f:
-        end = _data_end(f, size)
-        pos = 1 + HEADER_PACKET_BYTES
-        start = pos
-        while pos + BASE_PACKET_BYTES <= end:
-            f.seek(pos)
-            head = f.read(BASE_PACKET_BYTES)
-            if head[0] != PACKET_START:
+        for r in pdf.itertuples(index=False):
+            lo, hi = int(r.lo), int(r.hi)
+            if entry >= hi:
+                continue
+            chains = dict(zip(r.entries, r.exits))
+            exit_ = chains.get(entry)
+            if exit_ is None:
+                exit_ = _hop(f, entry, hi, data_end)
+            if exit_ < 0:
+                rows.append((path, rec, entry, data_end, mtime_us))
                 break
-            nxt = pos + BASE_PACKET_BYTES + BASE.unpack(head)[4]
-            if nxt > end:
-                break
-            pos = nxt
-            if pos - start >= range_bytes:
-                yield (path, rec, start, pos, mtime_us)
-                start = pos
-        if end > start:
-            yield (path, rec, start, end, mtime_us)
+            rows.append((path, rec, entry, int(exit_), mtime_us))
+            entry = int(exit_)
+    return pd.DataFrame(rows, columns=[f.name for f in RANGE_SCHEMA.fields])
 
 
-def index_ranges(files: DataFrame, range_bytes: int = 64 << 20) -> DataFrame:
-    """Byte ranges of the packet area of each file in column ``file_path``."""
+def index_ranges(files: DataFrame, range_bytes: int = 256 << 20, max_packet: int = 1 << 17) -> DataFrame:
+    """Byte ranges of the packet area of each file in column ``file_path``,
+    about ``range_bytes`` long and cut on packet boundaries.
 
-    def run(batches):
+    ``max_packet`` bounds the packet length the chunk scan looks back over; a
+    longer packet crossing a chunk start is followed header by header instead,
+    so the ranges are exact either way.
+    """
+
+    def bounds(batches):
         for pdf in batches:
-            rows = [r for p in pdf["file_path"].tolist() for r in _index_file(p, range_bytes)]
-            yield pd.DataFrame(rows, columns=[f.name for f in RANGE_SCHEMA.fields])
+            rows = []
+            for p in pdf["file_path"].tolist():
+                size = os.path.getsize(p)
+                with open(p, "rb") as f:
+                    end = _data_end(f, size)
+                start = min(1 + HEADER_PACKET_BYTES, end)
+                mtime_us = int(os.path.getmtime(p) * 1_000_000)
+                rows.append((p, start, end, mtime_us))
+            yield pd.DataFrame(rows, columns=["file_path", "data_start", "data_end", "mtime_us"])
+
+    spans = files.select("file_path").repartition("file_path").mapInPandas(
+        bounds, "file_path string, data_start bigint, data_end bigint, mtime_us bigint"
+    )
+    n_chunks = F.greatest(F.ceil((F.col("data_end") - F.col("data_start")) / F.lit(range_bytes)), F.lit(1))
+    chunks = spans.withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), (n_chunks - 1).cast("bigint"))))
+    chunks = chunks.select(
+        "file_path", "data_start", "data_end", "mtime_us",
+        (F.col("data_start") + F.col("k") * range_bytes).alias("lo"),
+        F.least(F.col("data_start") + (F.col("k") + 1) * range_bytes, F.col("data_end")).alias("hi"),
+    )
+
+    def scan(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                e, x = _chunk_chains(r.file_path, int(r.lo), int(r.hi), int(r.data_end), max_packet)
+                out.append((r.file_path, r.data_start, r.data_end, r.mtime_us, r.lo, r.hi, e, x))
+            yield pd.DataFrame(out, columns=[f.name for f in CHUNK_SCHEMA.fields])
 
-    return files.select("file_path").repartition("file_path").mapInPandas(run, RANGE_SCHEMA)
+    scanned = chunks.repartition("file_path", "lo").mapInPandas(scan, CHUNK_SCHEMA)
+    return scanned.groupBy("file_path").applyInPandas(_link_chunks, RANGE_SCHEMA)
 
 
 def _parse_range(path: str, rec: str, start: int, end: int, mtime_us: int):
@@ -181,11 +293,13 @@ def read_file_parts(files: DataFrame) -> DataFrame:
     return files.select("file_path").mapInPandas(run, FILE_PARTS_SCHEMA)
 
 
-def scan_recording_files(spark: SparkSession, paths: list[str] | DataFrame, range_bytes: int = 64 << 20) -> DataFrame:
+def scan_recording_files(
+    spark: SparkSession, paths: list[str] | DataFrame, range_bytes: int = 256 << 20, max_packet: int = 1 << 17
+) -> DataFrame:
     """Packet rows of recording files, read in parallel byte ranges.
 
     ``paths`` is a DataFrame with a ``file_path`` column (e.g. the file
     register) or a list of paths.
     """
     files = paths if isinstance(paths, DataFrame) else spark.createDataFrame([(p,) for p in paths], "file_path string")
-    return read_ranges(index_ranges(files.select(F.col("file_path")), range_bytes))
+    return read_ranges(index_ranges(files.select(F.col("file_path")), range_bytes, max_packet))
