@@ -22,6 +22,7 @@ queries turn them into tables:
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -50,13 +51,24 @@ META_TABLES = {
 META_KEY = ["recording_id", "system_id", "packet_id"]
 
 
+BLOCK_TABLES = ("blocks", "blocks_stream")
+
+
 @dataclass(frozen=True)
 class LiveTables:
-    """Folders of the live tables below one root folder."""
+    """Folders of the live tables below one root folder.
+
+    ``blocks_root``, when set, holds the block tables instead, so several
+    reblock streams (other block sizes or block limits) can share one landing
+    stream's packet, metadata and decoded tables.
+    """
 
     root: str
+    blocks_root: str | None = None
 
     def path(self, name: str) -> str:
+        if self.blocks_root is not None and name in BLOCK_TABLES:
+            return os.path.join(self.blocks_root, name)
         return os.path.join(self.root, name)
 
 
@@ -79,7 +91,6 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str])
     if old is not None:
         recs = rows.select("recording_id").distinct()
         rows = rows.join(old.join(recs, "recording_id", "left_semi").select(*key), key, "left_anti")
-    rows = rows.persist()
     rows.write.mode("append").partitionBy("recording_id").parquet(path)
     return rows
 
@@ -133,12 +144,17 @@ def metadata_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTabl
     Returns the recordings whose ``state eos`` packet arrived in this batch.
     """
     meta = L.meta_packets(batch_valid)
-    _append_new(spark, M.metadata_index(meta), tables.path("metadata"), ["recording_id", "system_id", "payload_type", "packet_id"])
+    writes = [(M.metadata_index(meta), "metadata", ["recording_id", "system_id", "payload_type", "packet_id"])]
     for name, fn in META_TABLES.items():
         rows = fn(meta)
         if name == "lcs":
             rows = rows.join(meta.filter(F.col("payload_type") == LCS_CMD).select(*META_KEY, "landed_at"), META_KEY)
-        _append_new(spark, rows, tables.path(name), META_KEY)
+        writes.append((rows, name, META_KEY))
+    # The typed tables are independent: their small write jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        done = [pool.submit(_append_new, spark, rows, tables.path(name), key) for rows, name, key in writes]
+        for d in done:
+            d.result()
     touched = meta.filter(F.col("payload_type") == LCS_CMD).select("recording_id").distinct()
     if not touched.take(1):
         return touched
@@ -153,7 +169,6 @@ def metadata_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTabl
     if before is not None:
         before = before.join(touched, "recording_id", "left_semi").filter(F.col("eos_packet_id").isNotNull())
         before = before.select("recording_id").checkpoint(eager=True)
-    eos_at = eos_at.checkpoint(eager=True)
     state = C.config_state_of(C.parse_lines(lcs), eos)
     config = C.channel_config_of(eos, state)
     dyn = {"partitionOverwriteMode": "dynamic"}
@@ -162,7 +177,10 @@ def metadata_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTabl
     now = eos_at.filter(F.col("eos_packet_id").isNotNull()).select("recording_id")
     if before is not None:
         now = now.join(before, "recording_id", "left_anti")
-    return now.checkpoint(eager=True)
+    # ``before`` was materialised ahead of the eos table's overwrite, and the
+    # command table does not change again in this micro-batch, so ``now`` can
+    # stay lazy.
+    return now
 
 
 def decode_batch(spark: SparkSession, batch_valid: DataFrame, newly: DataFrame, tables: LiveTables) -> None:
