@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codec import encode_samples
+from ..functions.constants import CH_DATA
 from .landing import DATA_KEY, data_packets
 
 
@@ -37,8 +38,9 @@ def unmatched_overrides(valid: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def apply_overrides(valid: DataFrame, overrides: DataFrame) -> DataFrame:
     """The valid packet table with rewritten payloads upserted by packet key."""
-    new = overwrite_samples(valid, overrides).select(*DATA_KEY, F.lit(2).alias("__pt"), F.col("payload").alias("__new"))
-    cond = [valid[c] == new[c] for c in DATA_KEY] + [valid["payload_type"] == new["__pt"]]
-    j = valid.join(new, cond, "left")
-    cols = [F.coalesce(new["__new"], valid["payload"]).alias("payload") if c == "payload" else valid[c] for c in valid.columns]
+    new = overwrite_samples(valid, overrides).select(
+        *DATA_KEY, F.lit(CH_DATA).alias("payload_type"), F.col("payload").alias("__new")
+    )
+    j = valid.join(new, [*DATA_KEY, "payload_type"], "left")
+    cols = [F.coalesce(F.col("__new"), F.col("payload")).alias("payload") if c == "payload" else F.col(c) for c in valid.columns]
     return j.select(*cols)
