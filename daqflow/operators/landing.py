@@ -37,22 +37,37 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def dedup_packets(framed: DataFrame) -> DataFrame:
     """One row per packet key: the copy that landed first, then the smallest payload.
 
-    An aggregate, not a window: partial aggregation drops repeats inside each
-    input partition before the shuffle, and each group is one packet key, so
-    no group can grow with a hot recording.
-
-    The rows are first hash-partitioned on the channel packet key (which
-    includes the packet counter, so it spreads evenly); the aggregate on the
-    wider packet key reuses that partitioning, and so do later joins of the
-    valid packets with per-packet index tables on the same key.
+    Payload rows are shuffled once, hash-partitioned on the packet key (it
+    includes the packet counter, so it spreads evenly however large a recording
+    is), and never sorted:
+
+    * copies per packet key are counted with a hash aggregate over the narrow
+      key columns only;
+    * rows whose key occurs once (nearly all) pass through a shuffled hash join
+      with those counts;
+    * only the rows of repeated keys are reduced to their best copy by an
+      aggregate.
+
+    Both branches read the same payload shuffle (the exchange is reused), and
+    each group is one packet key, so no group grows with a hot recording.
     """
+    part = framed.repartition(*DATA_KEY)
+    copies = part.groupBy(*PACKET_KEY).agg(F.count(F.lit(1)).alias("__copies"))
+    tagged = part.join(copies.hint("shuffle_hash"), PACKET_KEY)
+    single = tagged.filter(F.col("__copies") == 1).select(*PACKET_KEY, "payload_size", "payload", "landed_at")
     best = F.min(F.struct("landed_at", "payload", "payload_size")).alias("best")
-    return framed.repartition(*DATA_KEY).groupBy(*PACKET_KEY).agg(best).select(
-        *PACKET_KEY,
-        F.col("best.payload_size").alias("payload_size"),
-        F.col("best.payload").alias("payload"),
-        F.col("best.landed_at").alias("landed_at"),
+    repeated = (
+        tagged.filter(F.col("__copies") > 1)
+        .groupBy(*PACKET_KEY)
+        .agg(best)
+        .select(
+            *PACKET_KEY,
+            F.col("best.payload_size").alias("payload_size"),
+            F.col("best.payload").alias("payload"),
+            F.col("best.landed_at").alias("landed_at"),
+        )
     )
+    return single.unionByName(repeated)
 
 
 def with_landing_flags(df: DataFrame) -> DataFrame:
