@@ -1,6 +1,6 @@
 """Reblock: cut each channel's continuous sample series into fixed-size blocks.
 
-Plan, chosen so that only one shuffle moves sample data:
+Plan, chosen so that payloads move once and decoded samples move once:
 
 1. Narrow planning from packet headers only (native expressions): series
    length per packet, position of its first sample (two-level running sum),
@@ -8,7 +8,7 @@ Plan, chosen so that only one shuffle moves sample data:
    all 16 channels hold.  Packets whose samples fall past the last wanted
    block are dropped here, before anything is decoded.
 2. The narrow per-packet plan is joined to the packets on the channel packet
-   key (the valid packets are already hash-partitioned on it by landing).
+   key (a sort-merge join: payloads are shuffled once, never broadcast).
 3. Each packet is decoded, optionally scaled, and split at block edges into
    pieces on the map side.
 4. Pieces are grouped by (recording, system, channel, block): each group holds
@@ -55,9 +55,8 @@ def decoded_plan(valid: DataFrame, plan: DataFrame, scale: DataFrame | None = No
         p = p.join(c, ["recording_id", "channel"], "left").withColumn(
             "mu_per_volt", F.coalesce(F.col("mu_per_volt"), F.lit(1.0))
         )
-    # Sort-merge join: the payload side is never broadcast, and when it is
-    # already hash-partitioned on the packet key (landed packets are) only the
-    # narrow plan side moves.
+    # Sort-merge join: the payload side is never broadcast, and no payload is
+    # held in a hash table.
     wide = data_packets(valid).select(*DATA_KEY, "payload").join(p.hint("merge"), DATA_KEY)
     decodable = F.col("decode_error").isin(NO_ERROR, ERR_SIZE_GT_SAMPLES)
     samples = zero_filled(F.when(decodable, decode_samples(F.col("payload"))), F.col("decode_error"), F.col("n_samples"))

@@ -41,10 +41,9 @@ def valid_packets(spark: SparkSession, base: str) -> DataFrame:
     headers, series positions, block limits, configuration), and successive
     reports read the same folder.  Landing is a shuffle of every payload, so it
     runs once: the landed rows are written as a reliable checkpoint below
-    ``spark.checkpoint.dir`` (still hash-partitioned on the channel packet key,
-    which later joins on that key reuse) and every report reads that copy.  A
-    folder whose files change is landed again.  Without a checkpoint folder the
-    landing stays part of each plan.
+    ``spark.checkpoint.dir`` and every report reads that copy.  A folder whose
+    files change is landed again.  Without a checkpoint folder the landing
+    stays part of each plan.
     """
     raw = raw_packets(spark, base)
     if not spark.sparkContext.getCheckpointDir():

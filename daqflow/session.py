@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time (timestamps are read as UTC
 # instants), adaptive execution (runtime broadcast of small join sides, skew
-# splitting, partition coalescing) and Arrow transfer for the decode UDFs.
+# splitting, partition coalescing), Arrow transfer for the decode UDFs, and
+# co-partitioning on a subset of the join keys: packets are hash-partitioned
+# once on the channel packet key, and joins on wider keys (the packet key with
+# its payload type) reuse that partitioning instead of shuffling payloads again.
 RECOMMENDED_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
