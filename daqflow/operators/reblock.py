@@ -172,7 +172,8 @@ def export_blocks(
 def usable_blocks(lengths: DataFrame, block_size: int, compat: bool = False) -> DataFrame:
     """Block limit per (recording, system) from an export length.
 
-    ``compat`` reproduces the recording tool, which drops one complete block.
+    ``compat`` keeps one complete block fewer, the usable length of datasets
+    sized that way.
     """
     blocks = floor_div(F.col("length"), block_size).cast("bigint")
     if compat:

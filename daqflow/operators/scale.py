@@ -1,7 +1,7 @@
 """Counts to volts and engineering units.
 
-Two precisions, as the recording tools use them: double volts (text dumps),
-and single-precision volts exactly as the dataset writer computes them (the
+Two precisions: double volts for text dumps, and single-precision volts as
+the exported chunks hold them (the
 counts-per-volt constant rounded to float32, the division done in double, the
 result rounded to float32).  Engineering units multiply float32 volts by the
 channel's units-per-volt in double and round to float32.

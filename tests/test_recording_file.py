@@ -40,7 +40,7 @@ def _write(folder, name, junk_at=None, with_footer=True, tail=b""):
 
 
 def _sequential(path):
-    """Packet rows by hopping from header to header (the reference reading)."""
+    """Packet rows by hopping from header to header (one task, in file order)."""
     data = open(path, "rb").read()
     end = len(data)
     if end >= 1 + 5121 + 672 and data[end - 672] == 171:
