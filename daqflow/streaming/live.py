@@ -326,8 +326,14 @@ def start_reblock(
     max_buffer: int = 4096,
     max_blocks: int | None = None,
     available_now: bool = True,
+    processing_time: str = "10 seconds",
 ):
-    """Start the stateful reblock stream over the decoded table; returns the query."""
+    """Start the stateful reblock stream over the decoded table; returns the query.
+
+    With ``available_now`` the query consumes what is there and ends; otherwise
+    it runs on a ``processing_time`` trigger until stopped (see
+    ``stop_when_bounded`` for a capture with a block limit).
+    """
     schema = spark.read.parquet(tables.path("decoded")).schema
     src = spark.readStream.schema(schema).parquet(tables.path("decoded")).select(
         "recording_id", "system_id", "channel", "packet_id", "samples"
@@ -342,7 +348,7 @@ def start_reblock(
     w = blocks.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     w = w.option("path", tables.path("blocks_stream"))
     w = w.partitionBy("recording_id").outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start()
 
 
@@ -386,6 +392,55 @@ def chunks(spark: SparkSession, tables: LiveTables, block_size: int = BLOCK_SIZE
     return k.select("recording_id", "system_id", "block_id", "channel", eu_expr(F.col("counts"), F.col("mu_per_volt")).alias("v"))
 
 
+def bounded_recordings_pending(spark: SparkSession, tables: LiveTables, max_blocks: int) -> DataFrame:
+    """Configured (recording, system) pairs whose streamed blocks do not yet hold
+    ``max_blocks`` blocks on all 16 channels."""
+    eos = _read(spark, tables.path("eos"))
+    decoded = _read(spark, tables.path("decoded"))
+    if eos is None or decoded is None:
+        return spark.createDataFrame([], "recording_id string, system_id int")
+    configured = eos.filter(F.col("eos_packet_id").isNotNull()).select("recording_id")
+    pairs = decoded.select("recording_id", "system_id").distinct().join(configured, "recording_id", "left_semi")
+    blocks = _read(spark, tables.path("blocks_stream"), BLOCK_SCHEMA)
+    if blocks is None:
+        return pairs
+    full = (
+        blocks.filter(F.col("channel").between(0, N_CHANNELS - 1) & (F.col("block_id") < max_blocks))
+        .groupBy("recording_id", "system_id", "block_id")
+        .agg(F.count_distinct("channel").alias("__ch"))
+        .filter(F.col("__ch") == N_CHANNELS)
+        .groupBy("recording_id", "system_id")
+        .agg(F.count(F.lit(1)).alias("__blocks"))
+        .filter(F.col("__blocks") >= max_blocks)
+    )
+    return pairs.join(full, ["recording_id", "system_id"], "left_anti")
+
+
+def stop_when_bounded(
+    spark: SparkSession, query, tables: LiveTables, max_blocks: int, poll_seconds: float = 10.0, idle_polls: int = 3
+) -> None:
+    """Stop a running reblock query once every configured recording and system
+    holds ``max_blocks`` aligned blocks, or once its input is exhausted (no new
+    rows for ``idle_polls`` consecutive polls).  Only a small count is read per
+    poll; the data stays in the tables."""
+    idle = 0
+    while query.isActive:
+        query.awaitTermination(poll_seconds)
+        if not query.isActive:
+            break
+        if bounded_recordings_pending(spark, tables, max_blocks).isEmpty():
+            query.stop()
+            break
+        progress = query.recentProgress
+        rows = progress[-1].get("numInputRows", 0) if progress else 0
+        idle = idle + 1 if rows == 0 else 0
+        if idle >= idle_polls:
+            query.stop()
+            break
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def wait(query) -> None:
     """Block until a started query has consumed its input (availableNow) or stopped."""
     query.awaitTermination()
