@@ -120,3 +120,59 @@ def asof_last(
     )
     both = matched.unionByName(nulls)
     return both.select(*part, *[F.col("__l").getField(c).alias(c) for c in lcols], out)
+
+
+def previous_two(
+    df: DataFrame,
+    part: list[str],
+    order: str,
+    values: list[str],
+    bucket: int = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Add ``prev_<c>`` and ``prev2_<c>`` for ``order`` and each of ``values``: the
+    values one and two rows earlier by ``order`` within ``part`` (null where no
+    such row exists).
+
+    Two levels as in ``previous_values``, in one pass: a window inside each
+    bucket gives both lags and marks the bucket's last two rows; those rows,
+    taken from the windowed rows without another shuffle, carry the lags
+    across bucket edges through a small window over one row per bucket.
+    ``order`` must be unique within ``part`` and not null.
+    """
+    b = "__bucket"
+    cols = [order, *[v for v in values if v != order]]
+    row = F.struct(*cols)
+    d = df.withColumn(b, floor_div(F.col(order), bucket))
+    wi = Window.partitionBy(*part, b).orderBy(order)
+    inner = d.withColumns(
+        {
+            "__p1": F.lag(row, 1).over(wi),
+            "__p2": F.lag(row, 2).over(wi),
+            "__n1": F.lead(F.col(order), 1).over(wi),
+            "__n2": F.lead(F.col(order), 2).over(wi),
+        }
+    )
+    ends = inner.groupBy(*part, b).agg(
+        F.max_by(row, F.when(F.col("__n1").isNull(), F.col(order))).alias("__last"),
+        F.max_by(row, F.when(F.col("__n1").isNotNull() & F.col("__n2").isNull(), F.col(order))).alias("__second"),
+    )
+    wb = Window.partitionBy(*part).orderBy(b)
+    before_second = F.lag("__second", 1).over(wb)
+    carry = ends.select(
+        *part,
+        b,
+        F.lag("__last", 1).over(wb).alias("__c1"),
+        F.when(before_second.isNotNull(), before_second).otherwise(F.lag("__last", 2).over(wb)).alias("__c2"),
+    )
+    j = inner.join(carry, [*part, b], "left")
+    p1 = F.coalesce(F.col("__p1"), F.col("__c1"))
+    p2 = (
+        F.when(F.col("__p1").isNull(), F.col("__c2"))
+        .when(F.col("__p2").isNull(), F.col("__c1"))
+        .otherwise(F.col("__p2"))
+    )
+    out = {}
+    for c in cols:
+        out["prev_" + c] = p1.getField(c)
+        out["prev2_" + c] = p2.getField(c)
+    return j.withColumns(out).drop(b, "__p1", "__p2", "__n1", "__n2", "__c1", "__c2")

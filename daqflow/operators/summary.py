@@ -15,7 +15,7 @@ from ..functions.constants import BASE_PACKET_BYTES, CH_DATA, N_CHANNELS, USABLE
 from .config import config_state, sample_rate_config_of
 from .decode import with_header
 from .landing import DATA_KEY, data_packets
-from .sequence import previous_values, running_sum
+from .sequence import previous_two, previous_values, running_sum
 
 SYS_KEY = ["recording_id", "system_id"]
 CHANNEL_KEY = ["recording_id", "system_id", "channel"]
@@ -102,9 +102,15 @@ def sample_rate_series(headers: DataFrame) -> DataFrame:
     ch0 = headers.filter((F.col("channel") == 0) & F.col("t0_ns").isNotNull()).select(
         *SYS_KEY, "packet_id", "t0_ns", "n"
     )
-    p = previous_values(ch0, SYS_KEY, "packet_id", ["t0_ns", "n"])
-    dt = F.col("t0_ns") - F.col("prev_t0_ns")
-    p = p.withColumn("dt_ns", dt)
+    # One pass gives the two previous packets, so the previous interval (for
+    # change counts) needs no second ordering of the series.
+    p = previous_two(ch0, SYS_KEY, "packet_id", ["t0_ns", "n"])
+    p = p.withColumns(
+        {
+            "dt_ns": F.col("t0_ns") - F.col("prev_t0_ns"),
+            "prev_dt_ns": F.col("prev_t0_ns") - F.col("prev2_t0_ns"),
+        }
+    )
     good = F.col("dt_ns") > 0
     return p.select(
         *SYS_KEY,
@@ -112,6 +118,7 @@ def sample_rate_series(headers: DataFrame) -> DataFrame:
         "dt_ns",
         F.when(good, F.col("n") / F.col("dt_ns") * F.lit(1e9)).alias("sr_measured"),
         F.when(good, F.col("prev_n") / F.col("dt_ns") * F.lit(1e9)).alias("sr_interval"),
+        "prev_dt_ns",
     )
 
 
@@ -127,11 +134,15 @@ def mark_last(series: DataFrame) -> DataFrame:
 
 def sample_rate_measured(valid: DataFrame) -> DataFrame:
     """Measured sample rate of channel 0: per-packet series, the last one marked."""
-    return mark_last(sample_rate_series(packet_headers(valid)))
+    return mark_last(sample_rate_series(packet_headers(valid))).select(
+        *SYS_KEY, "packet_id", "dt_ns", "sr_measured", "sr_interval", "is_last"
+    )
 
 
 def sample_rate_changes_of(series: DataFrame) -> DataFrame:
-    p = previous_values(series.select(*SYS_KEY, "packet_id", "dt_ns"), SYS_KEY, "packet_id", ["dt_ns"])
+    """Interval changes per recording and system from a rate series that carries
+    each packet's previous interval (``prev_dt_ns``)."""
+    p = series
     changed = F.col("dt_ns").isNotNull() & F.col("prev_dt_ns").isNotNull() & (F.col("dt_ns") != F.col("prev_dt_ns"))
     return p.groupBy(*SYS_KEY).agg(
         F.count_if(changed).alias("changes"), F.count(F.col("dt_ns")).alias("intervals")
