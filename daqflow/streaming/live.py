@@ -78,6 +78,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a table folder (and parents) if it is missing, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
+# The decoded table as the landing stream writes it (partitioned by recording_id).
+DECODED_SCHEMA = T.StructType(
+    [
+        T.StructField("system_id", T.IntegerType()),
+        T.StructField("channel", T.IntegerType()),
+        T.StructField("packet_id", T.LongType()),
+        T.StructField("t0_ns", T.LongType()),
+        T.StructField("decode_error", T.IntegerType()),
+        T.StructField("muted", T.BooleanType()),
+        T.StructField("eu", T.ArrayType(T.FloatType())),
+        T.StructField("samples", T.ArrayType(T.IntegerType())),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("recording_id", T.StringType()),
+    ]
+)
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     if not _exists(spark, path):
         return None
@@ -334,8 +358,8 @@ def start_reblock(
     it runs on a ``processing_time`` trigger until stopped (see
     ``stop_when_bounded`` for a capture with a block limit).
     """
-    schema = spark.read.parquet(tables.path("decoded")).schema
-    src = spark.readStream.schema(schema).parquet(tables.path("decoded")).select(
+    _mkdirs(spark, tables.path("decoded"))
+    src = spark.readStream.schema(DECODED_SCHEMA).parquet(tables.path("decoded")).select(
         "recording_id", "system_id", "channel", "packet_id", "samples"
     )
     blocks = src.groupBy("recording_id", "system_id", "channel").applyInPandasWithState(
