@@ -18,6 +18,8 @@ CANDIDATE = r"((?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,})()"
 #: Characters of the models, each a state; all others share state 0.
 STATES = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 WIDTH = len(STATES) + 1
+#: Weight, in observed transitions, of how common a character is anywhere when it follows a given one.
+PRIOR = 10.0
 
 
 def transitions(value: Column) -> Column:
@@ -29,8 +31,7 @@ def transitions(value: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every transition from labelled samples (``value``, ``secret``).
 
-    Counts over all samples, plus a half for each transition; the driver gets two counts for each pair of states. Values
-    under two characters teach nothing. Without samples of both kinds every ratio is 0, so nothing looks random.
+    The driver gets two counts for each pair of states. Values under two characters teach nothing. Without samples of both kinds every ratio is 0, so nothing looks random.
     """
     pairs = samples.where(F.length("value") > 1).select("secret", F.explode(transitions(F.col("value"))).alias("t"))
     counts = {(r.secret, r.t): r.n for r in pairs.where("secret is not null").groupBy("secret", "t").agg(F.count("t").alias("n")).collect()}
@@ -38,8 +39,10 @@ def train(samples: DataFrame) -> list[float]:
         return [0.0] * WIDTH * WIDTH
 
     def logs(secret: bool) -> list[float]:
-        rows = [[counts.get((secret, a * WIDTH + b), 0) + 0.5 for b in range(WIDTH)] for a in range(WIDTH)]
-        return [math.log(n / sum(row)) for row in rows for n in row]
+        rows = [[counts.get((secret, a * WIDTH + b), 0) for b in range(WIDTH)] for a in range(WIDTH)]
+        total = sum(map(sum, rows))
+        single = [(sum(column) + 0.5) / (total + 0.5 * WIDTH) for column in zip(*rows)]
+        return [math.log((n + PRIOR * p) / (sum(row) + PRIOR)) for row in rows for n, p in zip(row, single)]
 
     return [a - b for a, b in zip(logs(True), logs(False))]
 
