@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import bytes as B
@@ -52,8 +52,7 @@ def with_header(data: DataFrame) -> DataFrame:
 def decode(data: DataFrame) -> DataFrame:
     """Header columns plus ``samples`` for channel packets (payload_type already 2).
 
-    The Arrow UDF runs only on payloads that decode (code 0 or -3); all other
-    rows get null samples without reaching the Python worker.
+    Rows whose payload doesn't decode (any code but 0 and -3) get null samples.
     """
     decodable = F.col("decode_error").isin(NO_ERROR, ERR_SIZE_GT_SAMPLES)
     return with_header(data).withColumn(
@@ -61,6 +60,15 @@ def decode(data: DataFrame) -> DataFrame:
     )
 
 
+def has_samples(zero_filled: bool = True) -> Column:
+    """Whether a packet has samples, told from its decode code, so that filters never decode a payload.
+
+    Muted packets count only where their samples are filled with zeros.
+    """
+    codes = [NO_ERROR, ERR_SIZE_GT_SAMPLES] + [ERR_SIZE_LT_SAMPLES] * zero_filled
+    return F.col("decode_error").isin(*codes)
+
+
 def unpack_samples(valid: DataFrame) -> DataFrame:
     """Decoded signed 24-bit counts of every channel packet, with its decode code."""
     return decode(data_packets(valid)).select(

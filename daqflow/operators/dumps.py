@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.constants import COUNTS_PER_VOLT
-from .decode import decoded_series, unpack_samples
+from .decode import decoded_series, has_samples, unpack_samples
 from .landing import DATA_KEY
 
 
 def volts_rows(valid: DataFrame) -> DataFrame:
     """One row per decoded sample: packet key, position and double volts."""
-    d = decoded_series(valid).filter(F.col("samples").isNotNull())
-    e = d.select(*DATA_KEY, F.posexplode("samples").alias("pos", "c"))
+    d = decoded_series(valid).filter(has_samples() & (F.col("n") > 0))
+    # The outer form spares the check for empty arrays, which would decode every packet twice.
+    e = d.select(*DATA_KEY, F.posexplode_outer("samples").alias("pos", "c"))
     return e.select(*DATA_KEY, F.col("pos").cast("int").alias("pos"), (F.col("c") / F.lit(COUNTS_PER_VOLT)).alias("volts"))
 
 

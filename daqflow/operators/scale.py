@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.constants import COUNTS_PER_VOLT
 from .config import channel_config
-from .decode import decoded_series
+from .decode import decoded_series, has_samples
 from .landing import DATA_KEY
 
 # The counts-per-volt constant rounded to float32, held as a double.
@@ -43,13 +43,13 @@ def eu_expr(samples: Column, mu_per_volt: Column) -> Column:
 
 def volts_double(valid: DataFrame) -> DataFrame:
     """Double volts per packet with samples (muted packets zero-filled)."""
-    d = decoded_series(valid).filter(F.col("samples").isNotNull())
+    d = decoded_series(valid).filter(has_samples())
     return d.select(*DATA_KEY, volts_double_expr(F.col("samples")).alias("volts"))
 
 
 def volts_float(valid: DataFrame) -> DataFrame:
     """Single-precision volts per packet with samples, as the dataset writer does."""
-    d = decoded_series(valid).filter(F.col("samples").isNotNull())
+    d = decoded_series(valid).filter(has_samples())
     return d.select(*DATA_KEY, volts_float_expr(F.col("samples")).alias("v"))
 
 
@@ -66,7 +66,7 @@ def with_channel_scale(df: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def engineering_units_of(series: DataFrame, config: DataFrame) -> DataFrame:
-    d = with_channel_scale(series.filter(F.col("samples").isNotNull()), config)
+    d = with_channel_scale(series.filter(has_samples()), config)
     return d.select(*DATA_KEY, "mu_name", eu_expr(F.col("samples"), F.col("mu_per_volt")).alias("eu"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.constants import COUNTS_PER_VOLT, SAMPLE_MAX, SAMPLE_MAX_PACK16, SAMPLE_MIN
-from .decode import decoded_series, unpack_samples, with_header
+from .decode import decoded_series, has_samples, unpack_samples, with_header
 from .landing import data_packets
 from .summary import CHANNEL_KEY
 
@@ -30,7 +30,7 @@ def channel_signal_stats(valid: DataFrame) -> DataFrame:
     Per-packet partial sums are computed on the map side with array
     expressions, so only one small struct per packet reaches the aggregate.
     """
-    d = decoded_series(valid).filter(F.col("samples").isNotNull() & (F.size("samples") > 0))
+    d = decoded_series(valid).filter(has_samples() & (F.col("n") > 0))
     st = d.select(*CHANNEL_KEY, _packet_sums(F.col("samples"), lambda x: x.cast("double") / F.lit(COUNTS_PER_VOLT)).alias("p"))
     g = st.groupBy(*CHANNEL_KEY).agg(
         F.sum("p.n").alias("n"),
@@ -51,7 +51,7 @@ def channel_signal_stats(valid: DataFrame) -> DataFrame:
 
 def clipping_report(valid: DataFrame) -> DataFrame:
     """Samples at the converter's full scale per channel (muted packets excluded)."""
-    d = unpack_samples(valid).filter(F.col("samples").isNotNull() & ~F.col("muted"))
+    d = unpack_samples(valid).filter(has_samples(zero_filled=False))
     top = F.when(F.col("pack") == 2, F.lit(SAMPLE_MAX_PACK16)).otherwise(F.lit(SAMPLE_MAX))
     clipped = F.size(F.filter(F.col("samples"), lambda x: (x == F.lit(SAMPLE_MIN)) | (x == top)))
     g = d.groupBy(*CHANNEL_KEY).agg(
@@ -68,8 +68,9 @@ def volts_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     error about 1/accuracy), so a hot channel never gathers its samples in
     one place.
     """
-    d = decoded_series(valid).filter(F.col("samples").isNotNull())
-    v = d.select(*CHANNEL_KEY, F.explode("samples").alias("c")).select(
+    # The outer form spares the check for empty arrays, which would decode every packet twice.
+    d = decoded_series(valid).filter(has_samples() & (F.col("n") > 0))
+    v = d.select(*CHANNEL_KEY, F.explode_outer("samples").alias("c")).select(
         *CHANNEL_KEY, (F.col("c").cast("double") / F.lit(COUNTS_PER_VOLT)).alias("v")
     )
     g = v.groupBy(*CHANNEL_KEY).agg(
@@ -97,7 +98,7 @@ def explode_samples_of(series: DataFrame, indexed: DataFrame, rates: DataFrame)
     """One row per sample: series index, count and nominal time."""
     idx = indexed.select("recording_id", "system_id", "channel", "packet_id", "start_idx")
     # The sample arrays are never broadcast: sort-merge join on the packet key.
-    d = series.filter(F.col("samples").isNotNull()).join(
+    d = series.filter(has_samples() & (F.col("n") > 0)).join(
         idx.hint("merge"), ["recording_id", "system_id", "channel", "packet_id"]
     )
     d = d.join(rates.select("recording_id", "sample_rate"), "recording_id", "left")
@@ -107,7 +108,7 @@ def explode_samples_of(series: DataFrame, indexed: DataFrame, rates: DataFrame)
         "start_idx",
         "t0_ns",
         "sample_rate",
-        F.posexplode("samples").alias("i", "count"),
+        F.posexplode_outer("samples").alias("i", "count"),
     )
     ok = (F.col("sample_rate") > 0) & F.col("t0_ns").isNotNull()
     rate = F.col("sample_rate")

@@ -18,6 +18,9 @@ NS_PER_SEC = 1_000_000_000
 NS_PER_MIN = 60 * NS_PER_SEC
 
 
+DAY = 86_400
+
+
 def stats_per_second_of(times: DataFrame) -> DataFrame:
     t = times.filter(F.col("payload_type").isin(*STATS_TYPES) & F.col("t_ns").isNotNull())
     sec = floor_div(F.col("t_ns"), NS_PER_SEC).cast("bigint")
@@ -37,8 +40,10 @@ def stats_gaps_of(per_second: DataFrame) -> DataFrame:
     """
     p = previous_values(per_second.select(*STATS_KEY, "sec"), STATS_KEY, "sec", [])
     holes = p.filter(F.col("sec") - F.col("prev_sec") > 1)
-    seq = F.sequence(F.col("prev_sec") + 1, F.col("sec") - 1)
-    return holes.select(*STATS_KEY, F.explode(seq).alias("missing_sec"))
+    # Day by day: a clock that jumps by decades never makes one array of all seconds between.
+    days = holes.select(*STATS_KEY, "sec", F.explode(F.sequence(F.col("prev_sec") + 1, F.col("sec") - 1, F.lit(DAY))).alias("lo"))
+    seq = F.sequence(F.col("lo"), F.least(F.col("lo") + DAY, F.col("sec")) - 1)
+    return days.select(*STATS_KEY, F.explode(seq).alias("missing_sec"))
 
 
 def stats_gaps(valid: DataFrame) -> DataFrame:

@@ -52,7 +52,12 @@ def land(spark: SparkSession, raw_path: str, table_path: str, quarantine_path: s
     it was.  Only recordings present in the new input are rewritten.
     """
     raw = read_packets(spark, raw_path)
-    L.quarantine(raw).write.mode("append").partitionBy("recording_id").parquet(quarantine_path)
+    bad = L.quarantine(raw)
+    if _exists(spark, quarantine_path):
+        # Rows that an earlier run of the same input has written stay as they are.
+        old = spark.read.schema(bad.schema).parquet(quarantine_path)
+        bad = bad.exceptAll(old.select(*bad.columns)).checkpoint(eager=True)
+    bad.write.mode("append").partitionBy("recording_id").parquet(quarantine_path)
     framed = L.well_framed(raw).select(*L.LANDED_COLUMNS, "packet_type")
     if _exists(spark, table_path):
         touched = framed.select("recording_id").distinct()
@@ -128,8 +133,12 @@ def merge_footers(spark: SparkSession, footer_table: str, footers: DataFrame, pa
         F.lit(True).alias("rebuilt"),
     )
     decoded = FI.recording_footer(footers).withColumn("rebuilt", F.lit(False))
-    good = decoded.filter("footer_ok")
-    _overwrite_partitions(good.unionByName(rebuilt), footer_table)
+    merged = decoded.filter("footer_ok").unionByName(rebuilt)
+    if _exists(spark, footer_table):
+        kept = spark.read.schema(merged.schema).parquet(footer_table).filter("footer_ok").select("recording_id")
+        merged = merged.filter("footer_ok").unionByName(merged.filter("NOT footer_ok").join(kept, "recording_id", "left_anti"))
+        merged = merged.checkpoint(eager=True)
+    _overwrite_partitions(merged, footer_table)
 
 
 # ---------------------------------------------------------------- dumps

@@ -26,6 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,12 +107,17 @@ def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
     if not _exists(spark, path):
         return None
     r = spark.read.schema(schema) if schema is not None else spark.read
-    return r.parquet(path)
+    try:
+        return r.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None  # the folder exists, but no row has been written yet
+        raise
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append rows whose key is not yet in the table at ``path``; return them."""
-    old = _read(spark, path)
+    old = _read(spark, path, rows.schema)
     if old is not None:
         recs = rows.select("recording_id").distinct()
         rows = rows.join(old.join(recs, "recording_id", "left_semi").select(*key), key, "left_anti")
@@ -135,7 +141,7 @@ def land_batch(spark: SparkSession, raw: DataFrame, tables: LiveTables, batch_id
     L.quarantine(raw).write.mode("overwrite").parquet(os.path.join(tables.path("quarantine"), f"batch={batch_id}"))
     batch_valid = L.land_packets(raw).persist()
     path = tables.path("packets")
-    old = _read(spark, path)
+    old = _read(spark, path, batch_valid.schema)
     if old is None:
         batch_valid.write.mode("append").partitionBy("recording_id").parquet(path)
         return batch_valid
@@ -420,7 +426,7 @@ def bounded_recordings_pending(spark: SparkSession, tables: LiveTables, max_bloc
     """Configured (recording, system) pairs whose streamed blocks do not yet hold
     ``max_blocks`` blocks on all 16 channels."""
     eos = _read(spark, tables.path("eos"))
-    decoded = _read(spark, tables.path("decoded"))
+    decoded = _read(spark, tables.path("decoded"), DECODED_SCHEMA)
     if eos is None or decoded is None:
         return spark.createDataFrame([], "recording_id string, system_id int")
     configured = eos.filter(F.col("eos_packet_id").isNotNull()).select("recording_id")

@@ -152,3 +152,41 @@ def test_wide_dump_writes_one_folder_per_recording(spark, landed):
     assert back.count() == batch.DU.wide_lines(spark.read.parquet(table)).count()
     recs = {r[0] for r in back.select("recording_id").distinct().collect()}
     assert recs == {r[0] for r in batch.DU.wide_lines(spark.read.parquet(table)).select("recording_id").distinct().collect()}
+
+
+def test_decode_runs_once_where_samples_are_filtered(spark, base):
+    for report in (batch.volts_double, batch.channel_signal_stats, batch.clipping_report, batch.volts_quantiles, batch.csv_dump):
+        plan = report(spark, base)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("+- ArrowEvalPython") + plan.count(") ArrowEvalPython") == 1, report.__name__
+
+
+def test_a_clock_jump_makes_gaps_day_by_day(spark):
+    from daqflow.operators import timing
+
+    seconds = [5, 7, 7 + 3 * 86_400]
+    table = spark.createDataFrame([("r", 1, 3, s) for s in seconds], "recording_id string, system_id int, payload_type int, sec long")
+    missing = [r.missing_sec for r in timing.stats_gaps_of(table).collect()]
+    assert sorted(missing) == [s for s in range(5, seconds[-1]) if s not in seconds]
+
+
+def test_quarantine_and_footers_survive_reruns(spark, base, landed):
+    out, raw = fresh(), os.path.join(base, "packets.parquet")
+    table, quarantine, footers = (os.path.join(out, n) for n in ("packets", "quarantine", "footers"))
+    jobs.land(spark, raw, table, quarantine)
+    first = spark.read.parquet(quarantine).count()
+    jobs.land(spark, raw, table, quarantine)
+    assert spark.read.parquet(quarantine).count() == first > 0
+    every = spark.read.parquet(os.path.join(base, "footer_packets.parquet"))
+    jobs.merge_footers(spark, footers, every, table)
+    good = spark.read.parquet(footers).filter("footer_ok").count()
+    jobs.merge_footers(spark, footers, every.limit(3), table)
+    assert spark.read.parquet(footers).filter("footer_ok").count() == good
+
+
+def test_live_tables_start_without_some_packet_types(spark):
+    from daqflow.streaming import live
+
+    path, kind = os.path.join(fresh(), "events"), "recording_id string, packet_id long"
+    live._append_new(spark, spark.createDataFrame([], kind), path, ["packet_id"])
+    live._append_new(spark, spark.createDataFrame([("r", 1)], kind), path, ["packet_id"])
+    assert spark.read.parquet(path).count() == 1
