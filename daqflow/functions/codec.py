@@ -200,17 +200,23 @@ def encode_samples_np(payload: pa.Array, samples: pa.Array) -> tuple[pa.Array, p
     offsets, data, valid = _binary_parts(payload)
     start, size, pack, n, err = decode_header_np(offsets, data, valid)
     # err above is the decode code; an info code of 0 equals a decode code of 0.
-    lists = samples.to_pylist() if not isinstance(samples, list) else samples
+    if isinstance(samples, pa.ChunkedArray):
+        samples = samples.combine_chunks()
+    edge, given = np.asarray(samples.offsets), np.asarray(samples.is_valid())
+    flat = samples.values.fill_null(0).to_numpy(zero_copy_only=False)
+    nulls = np.concatenate([[0], np.cumsum(np.asarray(samples.values.is_null()))])
+    complete = given & (nulls[edge[1:]] == nulls[edge[:-1]]) & (edge[1:] > edge[:-1])
     out = []
-    replaced = np.zeros(len(lists), np.int32)
-    for r, values in enumerate(lists):
+    replaced = np.zeros(len(samples), np.int32)
+    for r in range(len(samples)):
         if not valid[r]:
             out.append(None)
             continue
         raw = data[start[r] : start[r] + size[r]]
-        if err[r] != NO_ERROR or not values or any(v is None for v in values):
+        if err[r] != NO_ERROR or not complete[r]:
             out.append(raw.tobytes())
             continue
+        values = flat[edge[r] : edge[r + 1]]
         m = int(min(len(values), n[r]))
         buf = bytearray(raw.tobytes())
         if m > 0:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codec import encode_samples
-from ..functions.constants import CH_DATA
+from ..functions.bytes import trunc_div
+from ..functions.codec import decode_samples, encode_samples
+from ..functions.constants import CH_DATA, NO_ERROR
+from .decode import decode, has_samples
 from .landing import DATA_KEY, data_packets
 
 
@@ -44,3 +46,22 @@ def apply_overrides(valid: DataFrame, overrides: DataFrame) -> DataFrame:
     j = valid.join(new, [*DATA_KEY, "payload_type"], "left")
     cols = [F.coalesce(F.col("__new"), F.col("payload")).alias("payload") if c == "payload" else F.col(c) for c in valid.columns]
     return j.select(*cols)
+
+
+def overwrite_roundtrip(valid: DataFrame) -> DataFrame:
+    """Write inverted samples into every channel packet, decode them again and tell whether they survived (``ok``).
+
+    16-bit packing keeps multiples of 256. Packets whose header reports an error must stay as they are.
+    """
+    before = decode(data_packets(valid))
+    inverted = F.transform("samples", lambda s: -1 - s)
+    written = before.withColumn("inverted", inverted).withColumn("new", encode_samples("payload", "inverted"))
+    again = written.withColumn("again", F.when(has_samples(zero_filled=False), decode_samples("new.payload")))
+
+    kept = F.when(F.col("pack") == 2, F.transform("inverted", lambda x: (trunc_div(x, 256) * 256).cast("int"))).otherwise(F.col("inverted"))
+    expected = F.when(F.col("info_error") == NO_ERROR, kept).otherwise(F.col("samples"))
+    width = F.when(F.col("pack") == 0, 4).when(F.col("pack") == 1, 3).otherwise(2)
+    behind = F.lit(13) + F.coalesce(width * F.col("new.replaced"), F.lit(0))
+    rest = lambda payload: F.struct(F.octet_length(payload), F.substring(payload, 1, 12), F.substring(payload, behind, F.octet_length(payload)))
+    ok = F.col("again").eqNullSafe(expected) & (rest(F.col("payload")) == rest(F.col("new.payload")))
+    return again.select(*DATA_KEY, "pack", F.col("new.replaced").alias("replaced"), F.col("again").alias("samples"), ok.alias("ok"))

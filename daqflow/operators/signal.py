@@ -3,7 +3,11 @@ sample-level rows, muted channels."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.constants import COUNTS_PER_VOLT, SAMPLE_MAX, SAMPLE_MAX_PACK16, SAMPLE_MIN
@@ -94,6 +98,14 @@ def block_overview_of(chunks: DataFrame) -> DataFrame:
     )
 
 
+def sample_offset_ns(i: Column, rate: Column) -> Column:
+    """floor(i * 1e9 / rate) for a positive rate, exactly: both divisions are whole and never round."""
+    ns = i.cast("bigint") * 1_000_000_000
+    whole = F.call_function("div", ns, rate.cast("bigint"))
+    part = F.call_function("div", ns.cast("decimal(20,0)"), rate.cast("decimal(38,12)"))
+    return F.when((rate == F.floor(rate)) & (rate < F.lit(2.0**62)), whole).otherwise(part)
+
+
 def explode_samples_of(series: DataFrame, indexed: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per sample: series index, count and nominal time."""
     idx = indexed.select("recording_id", "system_id", "channel", "packet_id", "start_idx")
@@ -111,15 +123,7 @@ def explode_samples_of(series: DataFrame, indexed: DataFrame, rates: DataFrame)
         F.posexplode_outer("samples").alias("i", "count"),
     )
     ok = (F.col("sample_rate") > 0) & F.col("t0_ns").isNotNull()
-    rate = F.col("sample_rate")
-    integral = (rate == F.floor(rate)) & (rate < F.lit(2.0**62))
-    # floor(i * 1e9 / rate) exactly: integer division for whole rates, decimal
-    # arithmetic otherwise (never a double product).
-    whole = F.expr("(i * 1000000000L) div cast(sample_rate as bigint)")
-    frac = F.floor(
-        F.col("i").cast("decimal(38,0)") * F.lit(1_000_000_000).cast("decimal(38,0)") / rate.cast("decimal(38,12)")
-    ).cast("bigint")
-    step = F.when(integral, whole).otherwise(frac)
+    step = sample_offset_ns(F.col("i"), F.col("sample_rate"))
     return e.select(
         *CHANNEL_KEY,
         (F.col("start_idx") + F.col("i")).alias("sample_idx"),
@@ -146,3 +150,36 @@ def muted_channels(valid: DataFrame) -> DataFrame:
         (F.col("muted_packets") == F.col("__all")).alias("all_muted"),
     )
 
+
+
+def channel_spectrum(blocks: DataFrame, rates: DataFrame, size: int = 256) -> DataFrame:
+    """Average power spectrum (V²/Hz) of every channel over its blocks of ``size`` counts, under a Hann window.
+
+    Each batch of blocks is summed for each channel before anything is shuffled, so a long recording sends few rows.
+    """
+    window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(size) / size)
+
+    def power(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            volts = np.stack(part["counts"].to_numpy()) / COUNTS_PER_VOLT
+            spectra = np.abs(np.fft.rfft(volts * window)) ** 2
+            groups = part.reset_index(drop=True).groupby(CHANNEL_KEY).indices
+            rows = [(*key, len(at), spectra[at].sum(0)) for key, at in groups.items()]
+            yield pd.DataFrame(rows, columns=[*CHANNEL_KEY, "segments", "power"])
+
+    summed = blocks.select(*CHANNEL_KEY, "counts").mapInPandas(
+        power, "recording_id string, system_id int, channel int, segments long, power array<double>"
+    )
+    lines = summed.select(*CHANNEL_KEY, "segments", F.posexplode("power").alias("j", "power"))
+    lines = lines.groupBy(*CHANNEL_KEY, "j").agg(F.sum("segments").alias("segments"), F.sum("power").alias("power"))
+    whole = lines.groupBy(*CHANNEL_KEY).agg(F.max("segments").alias("segments"), F.array_sort(F.collect_list(F.struct("j", "power"))).alias("lines"))
+    fs = F.col("sample_rate")
+
+    def density(line: Column) -> Column:
+        sides = F.when(line["j"].isin(0, size // 2), 1.0).otherwise(2.0)
+        value = sides * line["power"] / F.col("segments") / (fs * float((window**2).sum()))
+        return F.when(value < 1e-20, 0.0).otherwise(value)
+
+    return whole.join(rates.where("sample_rate > 0").select("recording_id", "sample_rate"), "recording_id").select(
+        *CHANNEL_KEY, "segments", (fs / size).alias("step_hz"), F.transform("lines", density).alias("psd")
+    )

@@ -9,6 +9,7 @@ the declared schema and landed (framing check, repeats dropped) on the way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.constants import BLOCK_SIZE
 from ..operators import config as C
@@ -24,36 +25,36 @@ from ..operators import scale as S
 from ..operators import signal as G
 from ..operators import summary as Y
 from ..operators import timing as TM
-from ..sources.tables import read_from
+from ..session import scratch_path
+from ..sources import recording_file as RF
+from ..sources.tables import read_from, table_path
+from . import jobs
 
 
 def raw_packets(spark: SparkSession, base: str) -> DataFrame:
     return read_from(spark, base, "packets")
 
 
-_LANDED: dict[tuple, DataFrame] = {}
+_LANDED: dict[tuple, str] = {}
 
 
 def valid_packets(spark: SparkSession, base: str) -> DataFrame:
-    """Valid packets of a folder's packet table, landed once per session.
-
-    Most reports use the valid packets in several branches of one plan (packet
-    headers, series positions, block limits, configuration), and successive
-    reports read the same folder.  Landing is a shuffle of every payload, so it
-    runs once: the landed rows are written as a reliable checkpoint below
-    ``spark.checkpoint.dir`` and every report reads that copy.  A folder whose
-    files change is landed again.  Without a checkpoint folder the landing
-    stays part of each plan.
+    """Valid packets of a folder's packet table, landed once per session and state of that table.
+
+    Most reports use the valid packets in several branches of one plan, and successive reports read the same folder. So
+    landing, a shuffle of every payload, runs once and writes a Parquet table to the shared folder: later scans read only
+    the columns and payload types they need. Without a shared folder landing stays part of each plan.
     """
     raw = raw_packets(spark, base)
-    if not spark.sparkContext.getCheckpointDir():
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         return L.land_packets(raw)
-    key = (spark.sparkContext.applicationId, base.rstrip("/"), tuple(sorted(raw.inputFiles())))
-    landed = _LANDED.get(key)
-    if landed is None:
-        landed = L.land_packets(raw).checkpoint(eager=True)
-        _LANDED[key] = landed
-    return landed
+    key = (spark.sparkContext.applicationId, table_path(base, "packets"), jobs.state_of(spark, table_path(base, "packets")))
+    landed = L.land_packets(raw)
+    if key not in _LANDED:
+        path = scratch_path(spark, "landed-packets")
+        landed.write.parquet(path)
+        _LANDED[key] = path
+    return spark.read.schema(landed.schema).parquet(_LANDED[key])
 
 
 # ---------------------------------------------------------------- landing
@@ -285,6 +286,19 @@ def overwrite_samples(spark, base):
     return O.overwrite_samples(valid_packets(spark, base), read_from(spark, base, "sample_overrides"))
 
 
+def event_windows(spark, base):
+    return E.event_windows(valid_packets(spark, base))
+
+
+def channel_spectrum(spark, base, size: int = 256):
+    valid = valid_packets(spark, base)
+    return G.channel_spectrum(R.reblock(valid, size), C.sample_rate_config(valid), size)
+
+
+def overwrite_roundtrip(spark, base):
+    return O.overwrite_roundtrip(valid_packets(spark, base))
+
+
 # ---------------------------------------------------------------- timing
 
 
@@ -327,6 +341,48 @@ def landing_throughput(spark, base):
 # ---------------------------------------------------------------- files
 
 
+def scan_recording_files(spark, base):
+    """Packets and skipped byte ranges (no packet type) of whole recording files, kept as a table for later readers."""
+    found = RF.packets(RF.pieces_of_table(read_from(spark, base, "raw_files"), "file_id", "content"))
+    path = scratch_path(spark, "scanned-files")
+    found.withColumn("skipped", F.col("packet_type").isNull()).write.partitionBy("skipped").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).withColumn("file_id", F.col("file").cast("long"))
+
+
+def recover_packets(spark, base):
+    """Every readable packet of whole recording files, also behind damaged bytes."""
+    names = ["file_id", "byte_offset", "payload_type", "system_id", "channel", "payload_size", "packet_id", "payload"]
+    return scan_recording_files(spark, base).where("packet_type IS NOT NULL").select(*names)
+
+
+def scan_packets_index(spark, base, range_bytes: int = 1 << 16):
+    """A plan for reading the files again in ranges that begin and end with a packet, written as a table."""
+    ranges = RF.packet_ranges(scan_recording_files(spark, base), range_bytes)
+    ranges = ranges.select(F.col("file").cast("long").alias("file_id"), *ranges.columns[1:])
+    path = scratch_path(spark, "packet-ranges")
+    ranges.write.parquet(path)
+    return spark.read.schema(ranges.schema).parquet(path)
+
+
+def export_recording_files(spark, base, block_size: int = BLOCK_SIZE):
+    """From whole recording files to the dataset's chunks, with all tables in between."""
+    files = read_from(spark, base, "raw_files")
+    chunks = jobs.export_files(files, "file_id", "content", scratch_path(spark, "exported-files"), block_size)
+    return chunks.select(F.col("recording_id").cast("long").alias("file_id"), "system_id", "block_id", "channel", "v")
+
+
+def export_chunks_roundtrip(spark, base):
+    """Datasets of long and of short blocks, written, read back and compared with values computed afresh."""
+    valid, path = valid_packets(spark, base), scratch_path(spark, "export-check")
+    return jobs.check_export(valid, f"{path}/long").union(jobs.check_export(valid, f"{path}/short", 256))
+
+
+def build_recording_tables(spark, base):
+    """All typed tables of the recordings, and a manifest of what they hold."""
+    tables = [read_from(spark, base, name) for name in ("packets", "header_packets", "footer_packets")]
+    return jobs.build_tables(*tables, scratch_path(spark, "recording-tables"))
+
+
 def recording_header(spark, base):
     return FI.recording_header(read_from(spark, base, "header_packets"))
 

@@ -8,24 +8,40 @@ appends a second copy; and each job only removes what it wrote itself.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.constants import BLOCK_SIZE
+from ..functions.constants import BLOCK_SIZE, PACKET_START
+from ..session import scratch_path
 from ..operators import config as C
+from ..operators import decode as D
 from ..operators import dumps as DU
 from ..operators import files as FI
 from ..operators import landing as L
+from ..operators import meta as M
 from ..operators import overwrite as O
 from ..operators import reblock as R
+from ..operators import scale as S
 from ..operators import summary as Y
-from ..sources.tables import read_packets
+from ..sources import recording_file as RF
+from ..sources.tables import PACKETS_SCHEMA, read_packets
 
 
-def _overwrite_partitions(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+#: Rows of one recording that go to one file: packets by their id, chunks by their block.
+PACKETS_A_FILE, BLOCKS_A_FILE = 1 << 15, 1 << 6
+
+
+def _overwrite_partitions(df: DataFrame, path: str, fmt: str = "parquet", spread: Column | None = None, **options) -> None:
+    """Replace the recordings that ``df`` holds.
+
+    The rows of a recording meet in one file, or in one for each value of ``spread``, so the number of files follows the
+    data and not the number of tasks.
+    """
+    keys = [F.col("recording_id")] + ([spread] if spread is not None else [])
     w = (
-        df.write.mode("overwrite")
+        df.repartition(*keys).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("recording_id")
     )
@@ -41,6 +57,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def state_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Files, bytes and last change of a table, which tell whether it was written anew; no list of its files is made."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = store.getContentSummary(p)
+    return held.getFileCount(), held.getLength(), store.getFileStatus(p).getModificationTime()
+
+
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """A landed packet table. Its schema is declared, so recordings named by numbers keep their names."""
+    schema = L.land_packets(spark.createDataFrame([], PACKETS_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(path)
+
+
+def _by_packet() -> Column:
+    return F.floor(F.col("packet_id") / PACKETS_A_FILE)
+
+
 # ---------------------------------------------------------------- landing
 
 
@@ -61,24 +95,24 @@ def land(spark: SparkSession, raw_path: str, table_path: str, quarantine_path: s
     framed = L.well_framed(raw).select(*L.LANDED_COLUMNS, "packet_type")
     if _exists(spark, table_path):
         touched = framed.select("recording_id").distinct()
-        old = spark.read.parquet(table_path).join(touched, "recording_id", "left_semi")
-        old = old.select(*L.LANDED_COLUMNS, F.lit(170).alias("packet_type"))
+        old = read_landed(spark, table_path).join(touched, "recording_id", "left_semi")
+        old = old.select(*L.LANDED_COLUMNS, F.lit(PACKET_START).alias("packet_type"))
         framed = framed.unionByName(old)
     valid = L.land_packets(framed)
     # Materialise before overwriting partitions that the plan also reads.
     valid = valid.checkpoint(eager=True) if _exists(spark, table_path) else valid
-    _overwrite_partitions(valid, table_path)
+    _overwrite_partitions(valid, table_path, spread=_by_packet())
 
 
 def upsert_overrides(spark: SparkSession, table_path: str, overrides: DataFrame, report_path: str) -> None:
     """Rewrite overridden channel payloads in the landed packet table by key, and
     write the overrides that match no packet to ``report_path``."""
-    valid = spark.read.parquet(table_path)
+    valid = read_landed(spark, table_path)
     O.unmatched_overrides(valid, overrides).write.mode("overwrite").parquet(report_path)
     touched = O.latest_overrides(overrides).select("recording_id").distinct()
     part = valid.join(touched, "recording_id", "left_semi")
     updated = O.apply_overrides(part, overrides).checkpoint(eager=True)
-    _overwrite_partitions(updated.select(*valid.columns), table_path)
+    _overwrite_partitions(updated.select(*valid.columns), table_path, spread=_by_packet())
 
 
 # ---------------------------------------------------------------- export
@@ -99,24 +133,143 @@ def export(
     recordings whose summary is already written (the summary is written last,
     so it marks a complete recording) are skipped.
     """
-    valid = spark.read.parquet(packets_path)
+    valid = read_landed(spark, packets_path)
     if recordings is not None:
         valid = valid.filter(F.col("recording_id").isin(list(recordings)))
-    summary_path = os.path.join(out_path, "recording_summary")
-    if resume and _exists(spark, summary_path):
-        done = spark.read.parquet(summary_path).select("recording_id").distinct()
-        valid = valid.join(done, "recording_id", "left_anti")
+    if resume:
+        valid = _not_in(valid, os.path.join(out_path, "recording_summary"))
+    export_packets(valid, out_path, block_size)
+
+
+def _not_in(rows: DataFrame, path: str) -> DataFrame:
+    """Rows of recordings that the table at ``path`` lacks."""
+    if not _exists(rows.sparkSession, path):
+        return rows
+    done = rows.sparkSession.read.schema("recording_id string").parquet(path).distinct()
+    return rows.join(done, "recording_id", "left_anti")
+
+
+def export_packets(valid: DataFrame, out_path: str, block_size: int = BLOCK_SIZE) -> None:
+    """Write channel_config, chunks and, last, recording_summary of landed packets."""
     _, eos, state = C.config_state(valid)
     config = C.channel_config_of(eos, state)
-    config.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("recording_id").parquet(
-        os.path.join(out_path, "channel_config")
-    )
+    _overwrite_partitions(config, os.path.join(out_path, "channel_config"))
     chunks = R.export_blocks(valid, config, block_size)
     _overwrite_partitions(
-        chunks.sortWithinPartitions("recording_id", "system_id", "block_id", "channel"),
+        chunks,
         os.path.join(out_path, "chunks"),
+        spread=F.floor(F.col("block_id") / BLOCKS_A_FILE),
     )
-    _overwrite_partitions(Y.recording_summary(valid, block_size), summary_path)
+    _overwrite_partitions(Y.recording_summary(valid, block_size), os.path.join(out_path, "recording_summary"))
+
+
+def export_files(files: DataFrame, file: str, content: str, out_path: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """From whole recording files to the dataset; returns the chunks of ``files`` as written.
+
+    Writes header_packets, footer_packets, skipped_bytes (what no packet could be read from), packets, channel_config,
+    chunks and recording_summary. Of packets written twice, the first in the file counts. The summary is written last: a
+    rerun skips the files that have one and replaces what a stopped run has left of the others.
+    """
+    spark, table = files.sparkSession, lambda name: os.path.join(out_path, name)
+    todo = _not_in(files.withColumn("recording_id", F.col(file).cast("string")), table("recording_summary"))
+    parts = RF.file_parts(todo, "recording_id", content).withColumnRenamed("file", "recording_id")
+    _overwrite_partitions(parts.select("recording_id", "stream_byte", F.col("header_raw").alias("raw")), table("header_packets"))
+    closed = parts.where("footer_raw IS NOT NULL")
+    _overwrite_partitions(closed.select("recording_id", F.col("footer_raw").alias("raw")), table("footer_packets"))
+
+    found = RF.packets(RF.pieces_of_table(todo, "recording_id", content)).withColumnRenamed("file", "recording_id")
+    scanned = scratch_path(spark, "scanned-files")
+    found.write.parquet(scanned)
+    found = spark.read.schema(found.schema).parquet(scanned)
+    skipped = L.quarantine(found).select("recording_id", "byte_offset", F.col("payload").alias("bytes"))
+    _overwrite_partitions(skipped, table("skipped_bytes"))
+    # The place in the file stands for the time of landing, so that the first copy of a packet wins.
+    valid = L.land_packets(found.withColumn("landed_at", F.timestamp_micros("byte_offset")))
+    _overwrite_partitions(valid, table("packets"), spread=_by_packet())
+
+    landed = read_landed(spark, table("packets")).join(todo.select("recording_id"), "recording_id", "left_semi")
+    export_packets(landed, out_path, block_size)
+    return read_chunks(spark, out_path).join(files.select(F.col(file).cast("string").alias("recording_id")), "recording_id", "left_semi")
+
+
+def read_chunks(spark: SparkSession, out_path: str) -> DataFrame:
+    """The chunks of a written dataset."""
+    schema = "recording_id string, system_id int, block_id long, channel int, v array<float>"
+    return spark.read.schema(schema).parquet(os.path.join(out_path, "chunks"))
+
+
+def check_export(valid: DataFrame, out_path: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Write the dataset of landed packets, read it back and compare it with values computed afresh.
+
+    One row for each recording and box of the summary, with the missing, extra and wrong chunks.
+    """
+    spark, box = valid.sparkSession, ["recording_id", "system_id"]
+    export_packets(valid, out_path, block_size)
+    key = [*box, "block_id", "channel"]
+    total = F.aggregate("v", F.lit(0.0), lambda a, x: a + F.abs(x.cast("double")))
+    stored = read_chunks(spark, out_path).groupBy(*key).agg(
+        F.count("v").alias("copies"), F.min("v").alias("low"), F.max("v").alias("high"), F.sum(total).alias("sum_abs")
+    )
+    config = C.channel_config(valid)
+    counts = S.with_channel_scale(R.reblock_aligned(valid, block_size), config)
+    expected = counts.select(*key, S.eu_expr(F.col("counts"), F.col("mu_per_volt")).alias("expected"))
+    both = F.col("expected").isNotNull() & F.col("copies").isNotNull()
+    chunks = expected.join(stored, key, "full").groupBy(*box).agg(
+        F.count_distinct(F.when(F.col("copies") > 0, F.col("block_id"))).alias("blocks"),
+        F.count_if(F.col("copies").isNull()).alias("missing"),
+        F.sum(F.coalesce("copies", F.lit(0)) - F.when(both, 1).otherwise(0)).alias("extra"),
+        F.count_if(both & ((F.col("low") != F.col("expected")) | (F.col("high") != F.col("expected")))).alias("wrong"),
+        F.coalesce(F.sum("sum_abs"), F.lit(0.0)).alias("sum_abs"),
+    )
+
+    def differing(fresh: DataFrame, name: str, by: list[str]) -> DataFrame:
+        back = spark.read.schema(fresh.schema).parquet(os.path.join(out_path, name)).select(*fresh.columns)
+        return fresh.exceptAll(back).union(back.exceptAll(fresh)).select(*by, F.lit(False).alias(f"{name}_ok")).distinct()
+
+    summary = Y.recording_summary(valid, block_size)
+    rows = summary.select(*box).join(chunks, box, "left")
+    rows = rows.join(differing(config, "channel_config", box[:1]), "recording_id", "left").join(differing(summary, "recording_summary", box), box, "left")
+    fine = [F.coalesce(f"{name}_ok", F.lit(True)) for name in ("channel_config", "recording_summary")]
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("blocks", "missing", "extra", "wrong")]
+    out = rows.select(
+        *box, F.lit(block_size).alias("block_size"), *numbers, F.coalesce("sum_abs", F.lit(0.0)).alias("sum_abs"), fine[0].alias("config_ok"), fine[1].alias("summary_ok")
+    )
+    return out.withColumn("ok", F.col("config_ok") & F.col("summary_ok") & (F.col("missing") + F.col("extra") + F.col("wrong") == 0))
+
+
+# ---------------------------------------------------------------- typed tables
+
+
+def build_tables(raw: DataFrame, headers: DataFrame, footers: DataFrame, out_path: str) -> DataFrame:
+    """Write every typed table of the recordings, each partitioned by recording, and return what they hold.
+
+    The manifest has rows and first and last packet id of every table and recording, taken from the written tables. A
+    rerun replaces the recordings it touches, quarantined rows (bad framing) included.
+    """
+    spark, landed = raw.sparkSession, os.path.join(out_path, "packets")
+    _overwrite_partitions(L.quarantine(raw).distinct(), os.path.join(out_path, "quarantine"))
+    _overwrite_partitions(L.land_packets(raw), landed, spread=_by_packet())
+    valid = read_landed(spark, landed)
+    tables = {
+        "lcs": C.lcs_parse(valid),
+        "ptp4l": M.ptp4l_stats(valid),
+        "phc2sys": M.phc2sys_stats(valid),
+        "pps_sync": M.pps_sync_stats(valid),
+        "time_stamps": M.time_stamps(valid),
+        "record_events": M.record_events(valid),
+        "recording_header": FI.recording_header(headers),
+        "recording_footer": FI.recording_footer(footers),
+        "channel_config": C.channel_config(valid),
+        "blocks": D.unpack_samples(valid),
+    }
+    manifest = []
+    for name, rows in tables.items():
+        path, counted = os.path.join(out_path, name), "packet_id" in rows.columns
+        _overwrite_partitions(rows, path, spread=_by_packet() if counted else None)
+        ids = F.col("packet_id") if counted else F.lit(None).cast("long")
+        back = spark.read.schema(rows.schema).parquet(path).groupBy(F.lit(name).alias("table_name"), "recording_id")
+        manifest.append(back.agg(F.count("recording_id").alias("n_rows"), F.min(ids).alias("first_packet_id"), F.max(ids).alias("last_packet_id")))
+    return reduce(DataFrame.union, manifest)
 
 
 def merge_footers(spark: SparkSession, footer_table: str, footers: DataFrame, packets_path: str) -> None:
@@ -146,24 +299,20 @@ def merge_footers(spark: SparkSession, footer_table: str, footers: DataFrame, pa
 
 def dump_csv(spark: SparkSession, packets_path: str, out_path: str) -> None:
     """Long CSV of volts, one line per sample, one folder per recording."""
-    rows = DU.volts_rows(spark.read.parquet(packets_path))
-    _overwrite_partitions(rows, out_path, "csv", header="true")
+    rows = DU.volts_rows(read_landed(spark, packets_path))
+    _overwrite_partitions(rows, out_path, "csv", spread=F.floor(F.col("packet_id") / 1024), header="true")
 
 
 def dump_wide(spark: SparkSession, packets_path: str, out_path: str) -> None:
-    """Wide capture text: per packet id a header line of indices, then one line
-    per channel; one folder of text files per recording.
+    """Wide capture text: per packet id one header line of sample indices, then one comma-separated line per channel.
 
-    Rows are range-partitioned on (recording, system, packet id), so a long
-    recording is written by many tasks, each file holding a contiguous range.
+    One folder of text files per recording; a packet's lines stay together, and each file holds its packets in order.
     """
-    w = DU.wide_lines(spark.read.parquet(packets_path))
-    text = F.concat_ws(
-        "\t", F.col("system_id").cast("string"), F.col("packet_id").cast("string"), F.col("channel").cast("string"),
-        F.col("header"), F.col("line"),
-    )
-    out = w.select("recording_id", "system_id", "packet_id", "channel", text.alias("value"))
-    out = out.repartitionByRange("recording_id", "system_id", "packet_id").sortWithinPartitions(
-        "recording_id", "system_id", "packet_id", "channel"
-    )
-    _overwrite_partitions(out.select("recording_id", "value"), out_path, "text")
+    packet = ["recording_id", "system_id", "packet_id"]
+    lines = F.transform(F.array_sort(F.collect_list(F.struct("channel", "line"))), lambda x: x["line"])
+    texts = DU.wide_lines(read_landed(spark, packets_path)).groupBy(*packet).agg(F.first("header").alias("header"), lines.alias("lines"))
+    texts = texts.withColumn("value", F.concat_ws("\n", "header", "lines"))
+    spread = F.floor(F.col("packet_id") / 1024)
+    ordered = texts.repartition("recording_id", spread).sortWithinPartitions(*packet)
+    w = ordered.select("recording_id", "value").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w.partitionBy("recording_id").text(out_path)

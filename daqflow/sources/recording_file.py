@@ -1,305 +1,273 @@
-"""Read raw recording files into packet rows, in parallel byte ranges.
-
-Assumed file layout (little-endian): one stream byte (99, or 100 for the file
-version), the 5121-byte header packet (type byte 172), then packets of a
-16-byte base header (type 170, payload type, system, channel, u32 payload
-size, u64 packet id) followed by the payload, and a 672-byte footer packet
-(type byte 171) at the end when the file was closed.
-
-Spark stages, no driver-side loop over files or packets:
-
-1. ``index_ranges`` cuts the packet area of every file into fixed chunks of
-   ``range_bytes``.  One task per chunk reads it once and follows the packet
-   chain from every byte that could start a packet near the chunk start
-   (type byte 170), recording where each chain leaves the chunk.  A second,
-   narrow pass per file links the chunks from the first packet on: the exit
-   of one chunk is the entry of the next.  The result is one byte range per
-   chunk cut on true packet boundaries, so a file holding a large share of
-   all data is indexed by many tasks, not hopped through by one.
-2. ``read_ranges``: one task per range (``mapInPandas``) reads its bytes once
-   and yields packet rows as Arrow batches.
-
-Files must be reachable at the same path from every executor (a shared file
-system or mount).  A start byte other than 170 where a packet should begin is
-a framing error: the rest of that range becomes one row with that start byte,
-which ``landing.quarantine`` sets aside.
+"""Read raw recording files into packet rows, many tasks to a file, and go on behind damaged bytes.
+
+A file (little-endian) holds one stream byte, the header packet, packets and, if it was closed, the footer packet. A
+packet is a 16-byte header (start byte, payload type, box, channel, payload size, packet id) and its payload.
+
+A position is good if a plausible packet header stands there and the whole packet fits into the file. Reading follows
+the packets from the first on. Where none begins, bytes are skipped up to the next good position whose packet is followed
+by another one, the footer or the end of the file.
+
+Files are cut into pieces of a fixed length:
+
+1. ``chains`` reads each piece and notes, for every packet at which reading may enter it, where reading leaves it.
+2. ``entries`` links these few numbers for each file, which tells where reading really enters each piece.
+3. ``packets`` reads each piece from there.
 """
 
 from __future__ import annotations
 
-import os
-import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.constants import (
     BASE_PACKET_BYTES,
+    CH_DATA,
     FOOTER_PACKET_BYTES,
     FOOTER_TYPE,
     HEADER_PACKET_BYTES,
+    META_TYPES,
+    N_CHANNELS,
     PACKET_START,
 )
 
-RANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("recording_id", T.StringType()),
-        T.StructField("start", T.LongType()),
-        T.StructField("end", T.LongType()),
-        T.StructField("mtime_us", T.LongType()),
-    ]
+#: A header that announces a longer payload than this is damage.
+MAX_PAYLOAD = 65547
+MAX_PACKET = BASE_PACKET_BYTES + MAX_PAYLOAD
+#: Where packets begin: behind the stream byte and the header packet.
+FIRST_PACKET = 1 + HEADER_PACKET_BYTES
+PIECE_BYTES = 4 << 20
+
+PIECE = "file string, file_end long, lo long, hi long, piece binary"
+PACKET = (
+    "file string, packet_type int, payload_type int, system_id int, channel int, payload_size long, packet_id long, "
+    "payload binary, byte_offset long"
 )
 
-SCANNED_SCHEMA = T.StructType(
-    [
-        T.StructField("recording_id", T.StringType()),
-        T.StructField("packet_type", T.IntegerType()),
-        T.StructField("payload_type", T.IntegerType()),
-        T.StructField("system_id", T.IntegerType()),
-        T.StructField("channel", T.IntegerType()),
-        T.StructField("payload_size", T.LongType()),
-        T.StructField("packet_id", T.LongType()),
-        T.StructField("payload", T.BinaryType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("file_offset", T.LongType()),
-    ]
-)
 
-FILE_PARTS_SCHEMA = T.StructType(
-    [
-        T.StructField("recording_id", T.StringType()),
-        T.StructField("stream_byte", T.IntegerType()),
-        T.StructField("header_raw", T.BinaryType()),
-        T.StructField("footer_raw", T.BinaryType()),
-    ]
-)
+# ---------------------------------------------------------------- cutting files into pieces
 
-BASE = struct.Struct("<BBBBIQ")
 
+def file_end(content: Column) -> Column:
+    """End of a file's packets: where its footer begins, or else its last byte."""
+    size = F.octet_length(content)
+    mark = F.substring(content, size - FOOTER_PACKET_BYTES + 1, F.lit(1))
+    closed = (size >= FOOTER_PACKET_BYTES) & (F.hex(mark) == f"{FOOTER_TYPE:X}")
+    return F.when(closed, size - FOOTER_PACKET_BYTES).otherwise(size).cast("long")
 
-def recording_id_of(path: str) -> str:
-    return os.path.splitext(os.path.basename(path))[0]
 
+def _bounds(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """One row for each piece of each file, from ``file_end``."""
+    count = F.ceil((F.col("file_end") - FIRST_PACKET) / piece_bytes)
+    cut = files.where(F.col("file_end") > FIRST_PACKET).withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    lo = F.lit(FIRST_PACKET) + F.col("k") * piece_bytes
+    return cut.withColumns({"lo": lo, "hi": F.least(lo + piece_bytes, "file_end")}).drop("k")
 
-def _data_end(f, size: int) -> int:
-    """End of the packet area: before the footer when one is present."""
-    if size >= 1 + HEADER_PACKET_BYTES + FOOTER_PACKET_BYTES:
-        f.seek(size - FOOTER_PACKET_BYTES)
-        if f.read(1) == bytes([FOOTER_TYPE]):
-            return size - FOOTER_PACKET_BYTES
-    return size
 
+def pieces_of_table(files: DataFrame, file: str, content: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Pieces of files that a table holds whole, one in each row; ``file`` names them."""
+    whole = files.select(F.col(file).cast("string").alias("file"), F.col(content).alias("content"), file_end(F.col(content)).alias("file_end"))
+    length = F.least(F.col("file_end") - F.col("lo"), F.lit(piece_bytes + MAX_PACKET + BASE_PACKET_BYTES)).cast("int")
+    piece = F.substring("content", (F.col("lo") + 1).cast("int"), length)
+    return _bounds(whole, piece_bytes).select("file", "file_end", "lo", "hi", piece.alias("piece")).repartition("file", "lo")
 
-def _chunk_chains(path: str, lo: int, hi: int, data_end: int, max_packet: int):
-    """Packet chains through the chunk [lo, hi) of a file's packet area.
 
-    For every offset p in [lo, lo + max_packet) whose byte is 170 (a possible
-    packet start), follow packet sizes until the chain reaches an offset at or
-    past ``hi``; that offset is p's exit.  The exit is -1 when the chain meets a
-    byte that is not a packet start, a header cut by ``data_end``, or a size
-    running past ``data_end``.  Returns (entries, exits).
-    """
-    with open(path, "rb") as f:
-        f.seek(lo)
-        buf = f.read(min(hi + BASE_PACKET_BYTES, data_end) - lo)
-    a = np.frombuffer(buf, dtype=np.uint8)
-    span = hi - lo
-    pos = np.nonzero(a[:span] == PACKET_START)[0].astype(np.int64)
-    pos = pos[pos + BASE_PACKET_BYTES <= len(a)]
-    size = (
-        a[pos + 4].astype(np.int64)
-        | (a[pos + 5].astype(np.int64) << 8)
-        | (a[pos + 6].astype(np.int64) << 16)
-        | (a[pos + 7].astype(np.int64) << 24)
-    )
-    nxt = pos + BASE_PACKET_BYTES + size
-    fits = lo + nxt <= data_end
-    exits = np.full(len(pos), -1, dtype=np.int64)
-    slot = {int(p): i for i, p in enumerate(pos.tolist())}
-    nxt_l, fits_l = nxt.tolist(), fits.tolist()
-    for i in range(len(pos) - 1, -1, -1):
-        if not fits_l[i]:
-            continue
-        q = nxt_l[i]
-        if q >= span:
-            exits[i] = lo + q
-        else:
-            j = slot.get(q)
-            if j is not None:
-                exits[i] = exits[j]
-    keep = pos < max_packet
-    return (lo + pos[keep]).tolist(), exits[keep].tolist()
-
-
-def _hop(f, pos: int, hi: int, data_end: int) -> int:
-    """Follow packet headers from ``pos`` to the first boundary at or past ``hi``
-    (-1 on a framing error); used when a packet is longer than ``max_packet``."""
-    while pos < hi:
-        if pos + BASE_PACKET_BYTES > data_end:
-            return -1
-        f.seek(pos)
-        head = f.read(BASE_PACKET_BYTES)
-        if head[0] != PACKET_START:
-            return -1
-        pos = pos + BASE_PACKET_BYTES + BASE.unpack(head)[4]
-        if pos > data_end:
-            return -1
-    return pos
-
-
-CHUNK_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("data_start", T.LongType()),
-        T.StructField("data_end", T.LongType()),
-        T.StructField("mtime_us", T.LongType()),
-        T.StructField("lo", T.LongType()),
-        T.StructField("hi", T.LongType()),
-        T.StructField("entries", T.ArrayType(T.LongType())),
-        T.StructField("exits", T.ArrayType(T.LongType())),
-    ]
-)
+def pieces_of_paths(paths: DataFrame, path: str = "file_path", piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Pieces of files in any store that pyarrow opens by address (local or mounted folders, HDFS, object stores)."""
 
+    def ends(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield pd.DataFrame([(p, _open_end(p)) for p in part["file"]], columns=["file", "file_end"])
 
-def _link_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Byte ranges of one file: chunks linked from the first packet on."""
-    pdf = pdf.sort_values("lo")
-    path = pdf["file_path"].iloc[0]
-    data_end = int(pdf["data_end"].iloc[0])
-    mtime_us = int(pdf["mtime_us"].iloc[0])
-    rec = recording_id_of(path)
-    entry = int(pdf["data_start"].iloc[0])
-    rows = []
-    with open(path, "rb") as f:
-        for r in pdf.itertuples(index=False):
-            lo, hi = int(r.lo), int(r.hi)
-            if entry >= hi:
-                continue
-            chains = dict(zip(r.entries, r.exits))
-            exit_ = chains.get(entry)
-            if exit_ is None:
-                exit_ = _hop(f, entry, hi, data_end)
-            if exit_ < 0:
-                rows.append((path, rec, entry, data_end, mtime_us))
+    def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for row in part.itertuples(index=False):
+                length = min(row.file_end, row.hi + MAX_PACKET + BASE_PACKET_BYTES) - row.lo
+                with _opened(row.file) as f:
+                    yield pd.DataFrame([(*row, f.read_at(length, row.lo))], columns=["file", "file_end", "lo", "hi", "piece"])
+
+    files = paths.select(F.col(path).alias("file")).repartition("file").mapInPandas(ends, "file string, file_end long")
+    return _bounds(files, piece_bytes).repartition("file", "lo").mapInPandas(read, PIECE)
+
+
+def _opened(path: str) -> pa.NativeFile:
+    from pyarrow.fs import FileSystem
+
+    store, inside = FileSystem.from_uri(path)
+    return store.open_input_file(inside)
+
+
+def _open_end(path: str) -> int:
+    with _opened(path) as f:
+        size = f.size()
+        closed = size >= FOOTER_PACKET_BYTES and f.read_at(1, size - FOOTER_PACKET_BYTES)[0] == FOOTER_TYPE
+    return size - FOOTER_PACKET_BYTES * closed
+
+
+# ---------------------------------------------------------------- packets of one piece
+
+
+class Piece:
+    """Good positions of one piece of a file, in file offsets, and the way reading takes through them."""
+
+    def __init__(self, piece: bytes, lo: int, hi: int, file_end: int):
+        self.raw, self.lo, self.hi = piece, lo, hi
+        data = np.frombuffer(piece, np.uint8)
+        at = np.flatnonzero(data[: max(0, len(data) - BASE_PACKET_BYTES + 1)] == PACKET_START)
+        at = at[np.isin(data[at + 1], (CH_DATA, *META_TYPES)) & (data[at + 3] < N_CHANNELS)]
+        size = sum(data[at + 4 + k].astype(np.int64) << (8 * k) for k in range(4))
+        good = (size <= MAX_PAYLOAD) & (lo + at + BASE_PACKET_BYTES + size <= file_end)
+        start, after = lo + at[good], lo + at[good] + BASE_PACKET_BYTES + size[good]
+        followed = np.isin(after, start) | (after == file_end)
+        inside = start < hi
+        self.start, self.after, self.followed = start[inside], after[inside], np.flatnonzero(followed[inside])
+
+    def packet_from(self, offset: int, searching: bool) -> int:
+        """Number of the packet that reading takes at ``offset`` or, past damage, behind it; -1 if this piece has none."""
+        k = int(np.searchsorted(self.start, offset))
+        if not searching and k < len(self.start) and self.start[k] == offset:
+            return k
+        at = int(np.searchsorted(self.followed, k))
+        return int(self.followed[at]) if at < len(self.followed) else -1
+
+    def exits(self) -> np.ndarray:
+        """Where reading leaves the piece after each packet; -1 if it is still searching there."""
+        out = np.full(len(self.start), -1, np.int64)
+        for k in range(len(out) - 1, -1, -1):
+            if self.after[k] >= self.hi:
+                out[k] = self.after[k]
+            elif (follower := self.packet_from(self.after[k], False)) >= 0:
+                out[k] = out[follower]
+        return out
+
+    def read(self, offset: int, searching: bool) -> tuple[list[int], list[tuple[int, int]]]:
+        """Numbers of the packets read from ``offset`` on, and the byte ranges skipped."""
+        taken, skipped = [], []
+        while offset < self.hi:
+            k = self.packet_from(offset, searching)
+            start = int(self.start[k]) if k >= 0 else self.hi
+            if start > offset:
+                skipped.append((offset, start))
+            if k < 0:
                 break
-            rows.append((path, rec, entry, int(exit_), mtime_us))
-            entry = int(exit_)
-    return pd.DataFrame(rows, columns=[f.name for f in RANGE_SCHEMA.fields])
+            taken.append(k)
+            offset, searching = int(self.after[k]), False
+        return taken, skipped
 
 
-def index_ranges(files: DataFrame, range_bytes: int = 256 << 20, max_packet: int = 1 << 17) -> DataFrame:
-    """Byte ranges of the packet area of each file in column ``file_path``,
-    about ``range_bytes`` long and cut on packet boundaries.
+# ---------------------------------------------------------------- the three steps
 
-    ``max_packet`` bounds the packet length the chunk scan looks back over; a
-    longer packet crossing a chunk start is followed header by header instead,
-    so the ranges are exact either way.
+
+def chains(pieces: DataFrame) -> DataFrame:
+    """For each piece, the packets at which reading may enter it, and where it then leaves.
+
+    Reading enters within one packet's length, or at the first packet behind it that another one follows.
     """
 
-    def bounds(batches):
-        for pdf in batches:
+    def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
             rows = []
-            for p in pdf["file_path"].tolist():
-                size = os.path.getsize(p)
-                with open(p, "rb") as f:
-                    end = _data_end(f, size)
-                start = min(1 + HEADER_PACKET_BYTES, end)
-                mtime_us = int(os.path.getmtime(p) * 1_000_000)
-                rows.append((p, start, end, mtime_us))
-            yield pd.DataFrame(rows, columns=["file_path", "data_start", "data_end", "mtime_us"])
-
-    spans = files.select("file_path").repartition("file_path").mapInPandas(
-        bounds, "file_path string, data_start bigint, data_end bigint, mtime_us bigint"
+            for r in part.itertuples(index=False):
+                p = Piece(r.piece, r.lo, r.hi, r.file_end)
+                near = int(np.searchsorted(p.start, r.lo + MAX_PACKET))
+                later = p.followed[p.followed >= near][:1]
+                keep = np.concatenate([np.arange(near), later]).astype(np.int64)
+                rows.append((r.file, r.lo, r.hi, p.start[keep], np.isin(keep, p.followed), p.exits()[keep]))
+            yield pd.DataFrame(rows, columns=["file", "lo", "hi", "start", "followed", "leaves"])
+
+    return pieces.mapInPandas(scan, "file string, lo long, hi long, start array<long>, followed array<boolean>, leaves array<long>")
+
+
+def entries(chained: DataFrame) -> DataFrame:
+    """Where reading enters each piece (``offset``) and whether it is ``searching`` for a packet there.
+
+    One small row for each piece of a file meets in a task; the files' bytes do not.
+    """
+
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        offset, searching, rows = FIRST_PACKET, False, []
+        for r in part.sort_values("lo").itertuples(index=False):
+            if offset >= r.hi:
+                continue
+            rows.append((r.file, r.lo, offset, searching))
+            k = int(np.searchsorted(r.start, offset))
+            if searching or k == len(r.start) or r.start[k] != offset:
+                later = np.flatnonzero(np.asarray(r.followed, bool)[k:])
+                k = k + int(later[0]) if len(later) else -1
+            leaves = int(r.leaves[k]) if k >= 0 else -1
+            offset, searching = (r.hi, True) if leaves < 0 else (leaves, False)
+        return pd.DataFrame(rows, columns=["file", "lo", "offset", "searching"])
+
+    return chained.groupBy("file").applyInPandas(link, "file string, lo long, offset long, searching boolean")
+
+
+def packets(pieces: DataFrame) -> DataFrame:
+    """Every packet of the files, and every skipped byte range as a row without packet type whose payload is its bytes.
+
+    A range that goes on in the next piece gives one row for each. Packets written twice give two rows. Files that end
+    inside their header, and null files, give none.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                p = Piece(r["piece"], r["lo"], r["hi"], r["file_end"])
+                taken, skipped = p.read(r["offset"], r["searching"])
+                yield _rows(r["file"], p, np.asarray(taken, np.int64), skipped)
+
+    entered = pieces.join(entries(chains(pieces)), ["file", "lo"])
+    return entered.mapInArrow(read, PACKET)
+
+
+def _rows(file: str, p: Piece, taken: np.ndarray, skipped: list[tuple[int, int]]) -> pa.RecordBatch:
+    data, start, after = np.frombuffer(p.raw, np.uint8), p.start[taken] - p.lo, p.after[taken] - p.lo
+    head = data[start[:, None] + np.arange(BASE_PACKET_BYTES)]
+    none = [None] * len(skipped)
+    column = lambda values, kind: pa.array([*values.tolist(), *none], kind)
+    bodies = [p.raw[a + BASE_PACKET_BYTES : b] for a, b in zip(start, after)] + [p.raw[a - p.lo : b - p.lo] for a, b in skipped]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([file] * len(bodies), pa.string()),
+            *[column(head[:, k], pa.int32()) for k in range(4)],
+            column(after - start - BASE_PACKET_BYTES, pa.int64()),
+            column(np.ascontiguousarray(head[:, 8:]).view("<i8").ravel(), pa.int64()),
+            pa.array(bodies, pa.binary()),
+            pa.array([*p.start[taken].tolist(), *[a for a, _ in skipped]], pa.int64()),
+        ],
+        names=[name.split()[0] for name in PACKET.split(", ")],
     )
-    n_chunks = F.greatest(F.ceil((F.col("data_end") - F.col("data_start")) / F.lit(range_bytes)), F.lit(1))
-    chunks = spans.withColumn("k", F.explode(F.sequence(F.lit(0).cast("bigint"), (n_chunks - 1).cast("bigint"))))
-    chunks = chunks.select(
-        "file_path", "data_start", "data_end", "mtime_us",
-        (F.col("data_start") + F.col("k") * range_bytes).alias("lo"),
-        F.least(F.col("data_start") + (F.col("k") + 1) * range_bytes, F.col("data_end")).alias("hi"),
+
+
+# ---------------------------------------------------------------- whole files
+
+
+def file_parts(files: DataFrame, file: str, content: str) -> DataFrame:
+    """``file``, ``stream_byte``, ``header_raw`` and ``footer_raw`` (null if the file was not closed) of whole files."""
+    c = F.col(content)
+    end = file_end(c).cast("int")
+    return files.select(
+        F.col(file).cast("string").alias("file"),
+        F.conv(F.hex(F.substring(c, 1, 1)), 16, 10).cast("int").alias("stream_byte"),
+        F.substring(c, 2, HEADER_PACKET_BYTES).alias("header_raw"),
+        F.when(end < F.octet_length(c), F.substring(c, end + 1, F.lit(FOOTER_PACKET_BYTES))).alias("footer_raw"),
     )
 
-    def scan(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                e, x = _chunk_chains(r.file_path, int(r.lo), int(r.hi), int(r.data_end), max_packet)
-                out.append((r.file_path, r.data_start, r.data_end, r.mtime_us, r.lo, r.hi, e, x))
-            yield pd.DataFrame(out, columns=[f.name for f in CHUNK_SCHEMA.fields])
-
-    scanned = chunks.repartition("file_path", "lo").mapInPandas(scan, CHUNK_SCHEMA)
-    return scanned.groupBy("file_path").applyInPandas(_link_chunks, RANGE_SCHEMA)
-
-
-def _parse_range(path: str, rec: str, start: int, end: int, mtime_us: int):
-    with open(path, "rb") as f:
-        f.seek(start)
-        buf = f.read(end - start)
-    landed = pd.Timestamp(mtime_us, unit="us", tz="UTC")
-    pos = 0
-    while pos < len(buf):
-        if pos + BASE_PACKET_BYTES > len(buf) or buf[pos] != PACKET_START:
-            yield (rec, int(buf[pos]), None, None, None, None, None, bytes(buf[pos:]), landed, start + pos)
-            return
-        ptype, pltype, system, channel, size, pid = BASE.unpack_from(buf, pos)
-        body = bytes(buf[pos + BASE_PACKET_BYTES : pos + BASE_PACKET_BYTES + size])
-        yield (rec, ptype, pltype, system, channel, size, pid, body, landed, start + pos)
-        pos += BASE_PACKET_BYTES + size
-
-
-def read_ranges(ranges: DataFrame) -> DataFrame:
-    """Packet rows of the given byte ranges, one task per range."""
-
-    def run(batches):
-        cols = [f.name for f in SCANNED_SCHEMA.fields]
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                rows = list(_parse_range(r.file_path, r.recording_id, int(r.start), int(r.end), int(r.mtime_us)))
-                if rows:
-                    out = pd.DataFrame(rows, columns=cols)
-                    for c in ("packet_type", "payload_type", "system_id", "channel"):
-                        out[c] = out[c].astype("Int32")
-                    for c in ("payload_size", "packet_id"):
-                        out[c] = out[c].astype("Int64")
-                    yield out
-
-    return ranges.repartition("file_path", "start").mapInPandas(run, SCANNED_SCHEMA)
-
-
-def read_file_parts(files: DataFrame) -> DataFrame:
-    """Stream byte, header packet and footer packet (null without one) of each file."""
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for p in pdf["file_path"].tolist():
-                size = os.path.getsize(p)
-                with open(p, "rb") as f:
-                    first = f.read(1 + HEADER_PACKET_BYTES)
-                    end = _data_end(f, size)
-                    footer = None
-                    if end < size:
-                        f.seek(end)
-                        footer = f.read(FOOTER_PACKET_BYTES)
-                rows.append((recording_id_of(p), first[0] if first else None, first[1:], footer))
-            out = pd.DataFrame(rows, columns=[f.name for f in FILE_PARTS_SCHEMA.fields])
-            out["stream_byte"] = out["stream_byte"].astype("Int32")
-            yield out
-
-    return files.select("file_path").mapInPandas(run, FILE_PARTS_SCHEMA)
-
-
-def scan_recording_files(
-    spark: SparkSession, paths: list[str] | DataFrame, range_bytes: int = 256 << 20, max_packet: int = 1 << 17
-) -> DataFrame:
-    """Packet rows of recording files, read in parallel byte ranges.
-
-    ``paths`` is a DataFrame with a ``file_path`` column (e.g. the file
-    register) or a list of paths.
-    """
-    files = paths if isinstance(paths, DataFrame) else spark.createDataFrame([(p,) for p in paths], "file_path string")
-    return read_ranges(index_ranges(files.select(F.col("file_path")), range_bytes, max_packet))
+
+def packet_ranges(found: DataFrame, range_bytes: int = 1 << 16) -> DataFrame:
+    """A plan for reading packets again: byte ranges of about ``range_bytes`` that begin and end with a packet."""
+    end = F.col("byte_offset") + BASE_PACKET_BYTES + F.col("payload_size")
+    ranges = (
+        found.where("packet_type IS NOT NULL")
+        .groupBy("file", F.floor(F.col("byte_offset") / range_bytes).alias("range_no"))
+        .agg(
+            F.min("byte_offset").alias("start_offset"),
+            F.max(end).alias("end_offset"),
+            F.count("byte_offset").alias("packets"),
+            F.sum(F.col("payload_size") + BASE_PACKET_BYTES).alias("held"),
+        )
+    )
+    return ranges.withColumn("skipped_bytes", F.col("end_offset") - F.col("start_offset") - F.col("held")).drop("held")

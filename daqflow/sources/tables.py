@@ -54,12 +54,21 @@ SAMPLE_OVERRIDES_SCHEMA = T.StructType(
     ]
 )
 
+RAW_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS = {
     "packets": PACKETS_SCHEMA,
     "recording_files": RECORDING_FILES_SCHEMA,
     "header_packets": RAW_PACKET_SCHEMA,
     "footer_packets": RAW_PACKET_SCHEMA,
     "sample_overrides": SAMPLE_OVERRIDES_SCHEMA,
+    "raw_files": RAW_FILES_SCHEMA,
 }
 
 

@@ -144,14 +144,26 @@ def test_csv_dump_reads_back_as_volts(spark, landed):
     assert j.filter(F.abs(F.col("volts") - F.col("want")) > 1e-9).count() == 0
 
 
-def test_wide_dump_writes_one_folder_per_recording(spark, landed):
+def test_wide_dump_writes_one_header_then_one_line_per_channel(spark, landed):
     table, _ = landed
     out = os.path.join(fresh(), "wide")
     jobs.dump_wide(spark, table, out)
-    back = spark.read.text(out)
-    assert back.count() == batch.DU.wide_lines(spark.read.parquet(table)).count()
-    recs = {r[0] for r in back.select("recording_id").distinct().collect()}
-    assert recs == {r[0] for r in batch.DU.wide_lines(spark.read.parquet(table)).select("recording_id").distinct().collect()}
+    packets = {}
+    for r in batch.DU.wide_lines(spark.read.parquet(table)).collect():
+        packets.setdefault((r.recording_id, r.system_id, r.packet_id), {})[r.channel] = (r.header, r.line)
+    want = {}
+    for (recording, _, _), channels in packets.items():
+        text = [next(iter(channels.values()))[0], *[channels[c][1] for c in sorted(channels)]]
+        want.setdefault(recording, []).extend(text)
+    got = {}
+    for r in spark.read.text(out).collect():
+        got.setdefault(r.recording_id, []).append(r.value)
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+    first = min(packets)
+    folder = os.path.join(out, f"recording_id={first[0]}")
+    texts = ["".join(open(os.path.join(folder, f)).read()) for f in os.listdir(folder) if f.endswith(".txt")]
+    block = "\n".join([next(iter(packets[first].values()))[0], *[packets[first][c][1] for c in sorted(packets[first])]])
+    assert any(t.startswith(block) for t in texts)
 
 
 def test_decode_runs_once_where_samples_are_filtered(spark, base):
