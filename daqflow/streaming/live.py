@@ -95,7 +95,6 @@ DECODED_SCHEMA = T.StructType(
         T.StructField("t0_ns", T.LongType()),
         T.StructField("decode_error", T.IntegerType()),
         T.StructField("muted", T.BooleanType()),
-        T.StructField("eu", T.ArrayType(T.FloatType())),
         T.StructField("samples", T.ArrayType(T.IntegerType())),
         T.StructField("landed_at", T.TimestampType()),
         T.StructField("recording_id", T.StringType()),
@@ -137,7 +136,10 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 
 
 def land_batch(spark: SparkSession, raw: DataFrame, tables: LiveTables, batch_id: int) -> DataFrame:
-    """Quarantine and land one micro-batch; returns the batch's valid rows."""
+    """Quarantine and land one micro-batch; returns its valid rows that no stored copy beats.
+
+    Rows that this batch has stored itself, before a failure and a replay, are among them.
+    """
     L.quarantine(raw).write.mode("overwrite").parquet(os.path.join(tables.path("quarantine"), f"batch={batch_id}"))
     batch_valid = L.land_packets(raw).persist()
     path = tables.path("packets")
@@ -165,14 +167,14 @@ def land_batch(spark: SparkSession, raw: DataFrame, tables: LiveTables, batch_id
         part = now.join(recs, "recording_id", "left_semi").join(better.select(*L.PACKET_KEY), L.PACKET_KEY, "left_anti")
         merged = part.unionByName(better.select(*now.columns)).checkpoint(eager=True)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("recording_id").parquet(path)
-    return batch_valid
-
+    beaten = (F.col("landed_at") > F.col("__old_at")) | (
+        (F.col("landed_at") == F.col("__old_at")) & (F.col("payload") > F.col("__old_p"))
+    )
+    return cmp.filter(~F.coalesce(beaten, F.lit(False))).select(*batch_valid.columns)
 
-def metadata_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTables) -> DataFrame:
-    """Route metadata rows into the typed tables; update configuration state.
 
-    Returns the recordings whose ``state eos`` packet arrived in this batch.
-    """
+def metadata_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTables) -> None:
+    """Route metadata rows into the typed tables; update configuration state."""
     meta = L.meta_packets(batch_valid)
     writes = [(M.metadata_index(meta), "metadata", ["recording_id", "system_id", "payload_type", "packet_id"])]
     for name, fn in META_TABLES.items():
@@ -187,7 +189,7 @@ def metadata_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTabl
             d.result()
     touched = meta.filter(F.col("payload_type") == LCS_CMD).select("recording_id").distinct()
     if not touched.take(1):
-        return touched
+        return
     lcs = spark.read.parquet(tables.path("lcs")).join(touched, "recording_id", "left_semi")
     eos = C.eos_packets(lcs)
     eos_at = eos.join(
@@ -195,32 +197,29 @@ def metadata_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTabl
         ["recording_id", "eos_packet_id"],
         "left",
     ).groupBy("recording_id", "eos_packet_id").agg(F.min("eos_landed_at").alias("eos_landed_at"))
-    before = _read(spark, tables.path("eos"))
-    if before is not None:
-        before = before.join(touched, "recording_id", "left_semi").filter(F.col("eos_packet_id").isNotNull())
-        before = before.select("recording_id").checkpoint(eager=True)
     state = C.config_state_of(C.parse_lines(lcs), eos)
     config = C.channel_config_of(eos, state)
     dyn = {"partitionOverwriteMode": "dynamic"}
     config.write.mode("overwrite").options(**dyn).partitionBy("recording_id").parquet(tables.path("channel_config"))
     eos_at.write.mode("overwrite").options(**dyn).partitionBy("recording_id").parquet(tables.path("eos"))
-    now = eos_at.filter(F.col("eos_packet_id").isNotNull()).select("recording_id")
-    if before is not None:
-        now = now.join(before, "recording_id", "left_anti")
-    # ``before`` was materialised ahead of the eos table's overwrite, and the
-    # command table does not change again in this micro-batch, so ``now`` can
-    # stay lazy.
-    return now
-
-
-def decode_batch(spark: SparkSession, batch_valid: DataFrame, newly: DataFrame, tables: LiveTables) -> None:
-    """Decode and scale the channel packets of configured recordings landed no
-    earlier than their ``state eos`` packet; a recording configured in this
-    batch also gets its packets landed before this batch."""
+
+
+def decode_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTables) -> None:
+    """Decode the channel packets of configured recordings landed no earlier than
+    their ``state eos`` packet; a newly configured recording also gets its packets
+    landed before this batch.
+
+    The ``backlog`` table names recordings whose earlier packets are decoded.  It
+    is written last, so a replay after a failure decodes them again."""
     eos = _read(spark, tables.path("eos"))
     if eos is None:
         return
     eos = eos.filter(F.col("eos_packet_id").isNotNull()).select("recording_id", "eos_landed_at")
+    caught_up = _read(spark, tables.path("backlog"), T.StructType([T.StructField("recording_id", T.StringType())]))
+    newly = eos.select("recording_id").distinct()
+    if caught_up is not None:
+        newly = newly.join(caught_up, "recording_id", "left_anti")
+    newly = newly.checkpoint(eager=True)
     data = L.data_packets(batch_valid).select(*L.LANDED_COLUMNS)
     backlog = L.data_packets(spark.read.parquet(tables.path("packets"))).join(newly, "recording_id", "left_semi")
     cand = data.unionByName(backlog.select(*L.LANDED_COLUMNS)).dropDuplicates(L.DATA_KEY)
@@ -228,18 +227,18 @@ def decode_batch(spark: SparkSession, batch_valid: DataFrame, newly: DataFrame,
     d = decode(kept.drop("eos_landed_at"))
     zero = F.array_repeat(F.lit(0), F.greatest(F.col("n_samples"), F.lit(0)).cast("int"))
     d = d.withColumn("samples", F.when(F.col("muted"), zero).otherwise(F.col("samples")))
-    config = spark.read.parquet(tables.path("channel_config"))
-    d = with_channel_scale(d, config)
-    out = d.select(
-        *L.DATA_KEY,
-        "t0_ns",
-        "decode_error",
-        "muted",
-        eu_expr(F.col("samples"), F.col("mu_per_volt")).alias("eu"),
-        "samples",
-        "landed_at",
-    )
+    out = d.select(*L.DATA_KEY, "t0_ns", "decode_error", "muted", "samples", "landed_at")
     _append_new(spark, out, tables.path("decoded"), L.DATA_KEY)
+    newly.write.mode("append").parquet(tables.path("backlog"))
+
+
+def decoded_units(spark: SparkSession, tables: LiveTables) -> DataFrame:
+    """The decoded table with engineering units (``eu``) by each recording's latest
+    configuration, so that a units line that lands late counts for all packets."""
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(tables.path("decoded"))
+    config = spark.read.schema("recording_id string, channel int, mu_name string, mu_per_volt double")
+    scaled = with_channel_scale(decoded, config.parquet(tables.path("channel_config")))
+    return scaled.select(*decoded.columns, eu_expr(F.col("samples"), F.col("mu_per_volt")).alias("eu"))
 
 
 def start_landing(
@@ -256,8 +255,8 @@ def start_landing(
         s = batch.sparkSession
         raw = batch.persist()
         valid = land_batch(s, raw, tables, batch_id)
-        newly = metadata_batch(s, valid, tables)
-        decode_batch(s, valid, newly, tables)
+        metadata_batch(s, valid, tables)
+        decode_batch(s, valid, tables)
         valid.unpersist()
         raw.unpersist()
 
@@ -424,13 +423,16 @@ def chunks(spark: SparkSession, tables: LiveTables, block_size: int = BLOCK_SIZE
 
 def bounded_recordings_pending(spark: SparkSession, tables: LiveTables, max_blocks: int) -> DataFrame:
     """Configured (recording, system) pairs whose streamed blocks do not yet hold
-    ``max_blocks`` blocks on all 16 channels."""
+    ``max_blocks`` blocks on all 16 channels.  A recording without decoded packets
+    is pending too, with a null system; so is one null row while none is configured."""
     eos = _read(spark, tables.path("eos"))
+    configured = None if eos is None else eos.filter(F.col("eos_packet_id").isNotNull()).select("recording_id").distinct()
+    if configured is None or configured.isEmpty():
+        return spark.createDataFrame([(None, None)], "recording_id string, system_id int")
     decoded = _read(spark, tables.path("decoded"), DECODED_SCHEMA)
-    if eos is None or decoded is None:
-        return spark.createDataFrame([], "recording_id string, system_id int")
-    configured = eos.filter(F.col("eos_packet_id").isNotNull()).select("recording_id")
-    pairs = decoded.select("recording_id", "system_id").distinct().join(configured, "recording_id", "left_semi")
+    if decoded is None:
+        return configured.withColumn("system_id", F.lit(None).cast("int"))
+    pairs = configured.join(decoded.select("recording_id", "system_id").distinct(), "recording_id", "left")
     blocks = _read(spark, tables.path("blocks_stream"), BLOCK_SCHEMA)
     if blocks is None:
         return pairs
@@ -447,13 +449,20 @@ def bounded_recordings_pending(spark: SparkSession, tables: LiveTables, max_bloc
 
 
 def stop_when_bounded(
-    spark: SparkSession, query, tables: LiveTables, max_blocks: int, poll_seconds: float = 10.0, idle_polls: int = 3
+    spark: SparkSession,
+    query,
+    tables: LiveTables,
+    max_blocks: int,
+    poll_seconds: float = 10.0,
+    idle_polls: int = 3,
+    all_landed: bool = False,
 ) -> None:
     """Stop a running reblock query once every configured recording and system
     holds ``max_blocks`` aligned blocks, or once its input is exhausted (no new
-    rows for ``idle_polls`` consecutive polls).  Only a small count is read per
-    poll; the data stays in the tables."""
-    idle = 0
+    rows for ``idle_polls`` consecutive polls after the first rows, or from the
+    start if ``all_landed`` says that no more will come).  Only a small count is
+    read per poll; the data stays in the tables."""
+    idle, begun = 0, all_landed
     while query.isActive:
         query.awaitTermination(poll_seconds)
         if not query.isActive:
@@ -463,7 +472,8 @@ def stop_when_bounded(
             break
         progress = query.recentProgress
         rows = progress[-1].get("numInputRows", 0) if progress else 0
-        idle = idle + 1 if rows == 0 else 0
+        begun = begun or any(p.get("numInputRows", 0) for p in progress)
+        idle = idle + 1 if begun and rows == 0 else 0
         if idle >= idle_polls:
             query.stop()
             break
