@@ -346,7 +346,7 @@ def scan_recording_files(spark, base):
     found = RF.packets(RF.pieces_of_table(read_from(spark, base, "raw_files"), "file_id", "content"))
     path = scratch_path(spark, "scanned-files")
     found.withColumn("skipped", F.col("packet_type").isNull()).write.partitionBy("skipped").parquet(path)
-    return spark.read.schema(found.schema).parquet(path).withColumn("file_id", F.col("file").cast("long"))
+    return spark.read.schema(found.schema).parquet(path).drop("skipped").withColumn("file_id", F.col("file").cast("long"))
 
 
 def recover_packets(spark, base):
