@@ -1,4 +1,8 @@
-"""Suffix order of a byte string by induced sorting, with queues that move to disk when they grow."""
+"""Suffix order of a byte string by induced sorting, with queues that move to disk when they grow.
+
+Each suffix travels with the length of the prefix it shares with the one before it. Where one suffix places another, that
+length is one more than the smallest between the two that did the placing, so no bytes are compared after the seeds.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +12,14 @@ import numpy as np
 
 
 class Queue:
-    """Positions in order of arrival. Beyond ``memory`` numbers they wait in an unnamed file, gone when it is closed."""
+    """Pairs (position, shared prefix) in order of arrival. Beyond ``memory`` pairs they wait in an unnamed file, gone when it is closed."""
 
     def __init__(self, memory: int) -> None:
         self.memory, self.held, self.size, self.file = memory, [], 0, None
 
-    def push(self, positions: np.ndarray) -> None:
-        self.held.append(positions)
-        self.size += len(positions)
+    def push(self, pairs: np.ndarray) -> None:
+        self.held.append(pairs)
+        self.size += len(pairs)
         if self.size > self.memory:
             self.file = self.file or tempfile.TemporaryFile()
             np.concatenate(self.held).tofile(self.file)
@@ -26,10 +30,19 @@ class Queue:
         parts, self.held, self.size = self.held, [], 0
         if self.file:
             self.file.seek(0)
-            parts = [np.fromfile(self.file, np.int64), *parts]
+            parts = [np.fromfile(self.file, np.int64).reshape(-1, 2), *parts]
             self.file.close()
             self.file = None
-        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+        return joined_pairs(parts)
+
+
+def joined_pairs(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate(parts) if parts else np.zeros((0, 2), np.int64)
+
+
+def reversed_pairs(pairs: np.ndarray) -> np.ndarray:
+    """The same suffixes the other way round; what the first shares with the one before it is left at 0."""
+    return np.stack([pairs[::-1, 0], np.append(0, pairs[:0:-1, 1])[: len(pairs)]], 1)
 
 
 def octets(text: np.ndarray, depth: int) -> np.ndarray:
@@ -59,8 +72,20 @@ def order_seeds(at: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     return at
 
 
-def suffix_order(text: np.ndarray, depth: int, memory: int = 1 << 22) -> np.ndarray:
-    """Positions of ``text`` in the order of the ``depth`` bytes that follow each.
+def shared_prefix(words: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
+    """How many of the ``depth`` bytes from ``a`` and ``b`` on are equal before the first that differs."""
+    length, on = np.zeros(len(a), np.int64), np.arange(len(a))
+    for k in range(0, depth, 8):
+        apart = words[a[on] + k].astype(np.uint64) ^ words[b[on] + k].astype(np.uint64)
+        length[on] += sum((apart >> np.uint64(s) == 0).astype(np.int64) for s in range(56, -1, -8))
+        on = on[apart == 0]
+    return np.minimum(length, depth)
+
+
+def suffix_order(text: np.ndarray, depth: int, memory: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``text`` in the order of the ``depth`` bytes that follow each, and what each shares with the one before.
+
+    Shared lengths are exact below ``depth``; any other number means at least ``depth``.
 
     Suffixes that are smaller than their successor and follow a larger one are the seeds. They are sorted by their bytes.
     A scan upwards through the seeds and what it has placed itself induces all suffixes larger than their successor; a
@@ -68,51 +93,70 @@ def suffix_order(text: np.ndarray, depth: int, memory: int = 1 << 22) -> np.ndar
     """
     n = len(text)
     if n == 0:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     ends = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
     rising = np.append(text[ends[:-1]] < text[ends[:-1] + 1], False)
     small = np.repeat(rising, np.diff(ends, prepend=-1))
     words = octets(text, depth)
-    seeds = order_seeds(np.flatnonzero(small[1:] & ~small[:-1]) + 1, words, depth)
-    bounds = np.searchsorted(text[seeds], np.arange(257))
-
-    def scan(first_bytes: range, wanted: np.ndarray, placed: list, then: list) -> None:
-        queues = [Queue(memory) for _ in range(256)]
-        if not small[-1] and wanted is not small:
-            queues[text[-1]].push(np.array([n - 1]))  # the end of the text is smaller than anything
+    at = order_seeds(np.flatnonzero(small[1:] & ~small[:-1]) + 1, words, depth)
+    seeds = np.stack([at, np.append(np.zeros(min(1, len(at)), np.int64), shared_prefix(words, at[:-1], at[1:], depth))], 1)
+    bounds = np.searchsorted(text[at], np.arange(257))
+
+    def scan(first_bytes: range, wanted: np.ndarray, then: list[np.ndarray]) -> list[np.ndarray]:
+        """Suffixes placed in each queue, given those that follow once a queue is empty."""
+        queues, placed = [Queue(memory) for _ in range(256)], [[] for _ in range(256)]
+        # Smallest shared prefix since the last suffix that went to each queue; -1 before the first.
+        since = np.full(256, -1, np.int64)
+        if wanted[-1]:
+            queues[text[-1]].push(np.array([[n - 1, 0]]))  # the end of the text is smaller than anything
+            since[text[-1]] = 0
 
         def induce(found: np.ndarray) -> None:
-            before = found[found > 0] - 1
-            before = before[wanted[before]]
-            order = np.argsort(text[before], kind="stable")
-            before = before[order]
-            own = text[before]
-            edges = np.flatnonzero(np.diff(own.astype(np.int16), prepend=-1))
-            for piece in np.split(before, edges[1:]) if len(before) else []:
-                queues[text[piece[0]]].push(piece)
+            lengths, earlier = found[:, 1], since.copy()
+            since[:] = np.minimum(since, lengths.min())
+            by = np.flatnonzero(found[:, 0] > 0)
+            by = by[wanted[found[by, 0] - 1]]
+            if not len(by):
+                return
+            by = by[np.argsort(text[found[by, 0] - 1], kind="stable")]
+            own = text[found[by, 0] - 1]
+            first = np.flatnonzero(np.diff(own.astype(np.int16), prepend=-1))
+            last = np.append(first[1:], len(by)) - 1
+            # Between neighbours in one queue: the least of the lengths after the earlier one, up to the later one.
+            edges = np.stack([np.roll(by, 1) + 1, by + 1], 1)
+            edges[first, 0] = 0
+            least = np.minimum.reduceat(np.append(lengths, depth), edges.ravel())[::2]
+            least[first] = np.minimum(least[first], earlier[own[first]])
+            pairs = np.stack([found[by, 0] - 1, least + 1], 1)
+            for a, b in zip(first, last + 1):
+                queues[own[a]].push(pairs[a:b])
+            after = np.append(np.minimum.accumulate(lengths[::-1])[::-1], depth)
+            since[own[first]] = after[by[last] + 1]
 
         for c in first_bytes:
+            end = None
             while len(found := queues[c].take()):
                 placed[c].append(found)
+                end = found[-1:, 0]
                 induce(found)
-            induce(then[c])
+            if len(follow := then[c]):
+                follow = follow.copy()
+                follow[0, 1] = 0 if end is None else shared_prefix(words, end, follow[:1, 0], depth)[0]
+                induce(follow)
+        return [joined_pairs(parts) for parts in placed]
 
-    large = [[] for _ in range(256)]
-    scan(range(256), ~small, large, [seeds[a:b] for a, b in zip(bounds, bounds[1:])])
-    join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    up = [join(parts) for parts in large]
-    rest = [[] for _ in range(256)]
-    scan(range(255, -1, -1), small, rest, [part[::-1] for part in up])
-    return np.concatenate([x for c in range(256) for x in (up[c], join(rest[c])[::-1])])
+    large = scan(range(256), ~small, [seeds[a:b] for a, b in zip(bounds, bounds[1:])])
+    rest = scan(range(255, -1, -1), small, [reversed_pairs(pairs) for pairs in large])
+    pieces = [piece for c in range(256) for piece in (large[c], reversed_pairs(rest[c])) if len(piece)]
+    order, shared = np.concatenate(pieces).T
+    joints = np.cumsum([len(piece) for piece in pieces])[:-1]
+    shared[joints] = shared_prefix(words, order[joints - 1], order[joints], depth)
+    return order, shared
 
 
 def repeated_prefixes(text: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions where ``starts`` holds, in suffix order, and a number that positions with equal ``size`` bytes share."""
-    order = suffix_order(text, size)
-    order = order[starts[order]]
-    words, same = octets(text, size), np.arange(1, len(order))
-    for k in [*range(0, size - 7, 8), size - 8]:
-        same = same[words[order[same] + k] == words[order[same - 1] + k]]
-    new = np.ones(len(order), np.int64)
-    new[same] = 0
-    return order, np.cumsum(new) - 1
+    order, shared = suffix_order(text, size)
+    wanted = starts[order]
+    group = np.cumsum(shared < size)[wanted]
+    return order[wanted], np.cumsum(np.diff(group, prepend=group[:1]) != 0)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Documents that travel together.
 GROUP = 200
+#: Documents whose hashes one part holds, on average, so that parts stay small enough for a task however large the table.
+PART = 50_000
 PACKED = "part int, grp long, packed binary"
 
 
@@ -48,6 +50,19 @@ def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+def layout(docs: DataFrame) -> tuple[int, int]:
+    """Number of document groups, and of parts that hashes are dealt to."""
+    rows = docs.count()
+    return max(1, rows // GROUP), max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // PART)
+
+
+def at_most_twice(hashes: np.ndarray, mark_bits: int = 0) -> np.ndarray:
+    """Up to two of each hash, which is enough to tell that it repeats. Its lowest ``mark_bits`` don't count; marked ones stay first."""
+    ordered = np.sort(hashes)[::-1]
+    plain = ordered >> np.uint64(mark_bits)
+    return ordered[np.append(np.ones(min(2, len(plain)), bool), plain[2:] != plain[:-2])]
+
+
 def deal(hashes: np.ndarray, group: int, parts: int, pack: Callable[[np.ndarray], bytes]) -> pa.Table:
     """Hashes of a group, one row for each part that gets some."""
     to = (hashes >> np.uint64(40)) % np.uint64(parts)
@@ -82,8 +97,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", size
     repeat; null ids are treated like others.
     """
     block = (size + 1) // 2
-    groups = max(1, docs.count() // GROUP)
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups, parts = layout(docs)
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.pmod(F.xxhash64(id), F.lit(groups)).alias("grp"))
 
     def hashed(table: pa.Table) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
@@ -99,7 +113,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", size
         windows = rolling(hashes, block)
         whole = left[: len(windows)] >= block
         keys = (windows | np.uint64(1)) ^ (at[: len(windows)] % block != 0).astype(np.uint64)
-        return deal(keys[whole], table["grp"][0].as_py(), parts, lambda k: k.astype(np.uint32).tobytes())
+        return deal(at_most_twice(keys[whole], 1), table["grp"][0].as_py(), parts, lambda k: k.astype(np.uint32).tobytes())
 
     def look_up(table: pa.Table) -> pa.Table:
         values, rows = joined(table["packed"], np.uint32)
@@ -117,7 +131,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", size
         ahead = np.concatenate([[0], np.cumsum(hit)])
         long = rolling(hashes, size)
         near = ahead[size - block + 1 :][: len(long)] > ahead[: len(long)]
-        return deal(long[near & (left[: len(long)] >= size)], key[0].as_py(), parts, np.ndarray.tobytes)
+        return deal(at_most_twice(long[near & (left[: len(long)] >= size)]), key[0].as_py(), parts, np.ndarray.tobytes)
 
     def match(table: pa.Table) -> pa.Table:
         values, rows = joined(table["packed"], np.uint64)

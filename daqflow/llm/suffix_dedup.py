@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daqflow.llm.induced_sort import repeated_prefixes
-from daqflow.llm.repeated_windows import GROUP, PACKED, answer, deal, joined, rolling
+from daqflow.llm.repeated_windows import PACKED, answer, at_most_twice, deal, joined, layout, rolling
 
 ANCHOR = 16
 PASSAGES = "part int, grp long, ids binary, starts binary, sizes binary, body binary"
@@ -52,8 +52,7 @@ def remove_copied_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
     are UTF-8 and judged as they came in. Null and empty texts have no bytes. Repeated rows have no smaller id than each
     other, so they get equal results. A null id counts as larger than any other.
     """
-    groups = max(1, docs.count() // GROUP)
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups, parts = layout(docs)
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.pmod(F.xxhash64(id), F.lit(groups)).alias("grp"))
 
     def read(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
@@ -62,7 +61,7 @@ def remove_copied_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     def probe(table: pa.Table) -> pa.Table:
         hashes = anchored(read(table)[0], size)[4]
-        return deal(hashes, table["grp"][0].as_py(), parts, lambda k: k.astype(np.uint32).tobytes())
+        return deal(at_most_twice(hashes), table["grp"][0].as_py(), parts, lambda k: k.astype(np.uint32).tobytes())
 
     def look_up(table: pa.Table) -> pa.Table:
         values, rows = joined(table["packed"], np.uint32)
