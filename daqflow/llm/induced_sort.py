@@ -82,6 +82,16 @@ def shared_prefix(words: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -
     return np.minimum(length, depth)
 
 
+def range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Smallest of ``values`` from each ``first`` to its ``last``, from two overlapping spans of a power of two."""
+    level, least = (np.frexp(last - first + 1)[1] - 1).astype(np.int8), np.zeros(len(first), np.int64)
+    for k in range(level.max(initial=-1) + 1):
+        at = np.flatnonzero(level == k)
+        least[at] = np.minimum(values[first[at]], values[last[at] - (1 << k) + 1])
+        values = np.minimum(values[: -1 << k], values[1 << k :])
+    return least
+
+
 def suffix_order(text: np.ndarray, depth: int, memory: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
     """Positions of ``text`` in the order of the ``depth`` bytes that follow each, and what each shares with the one before.
 
@@ -123,9 +133,9 @@ def suffix_order(text: np.ndarray, depth: int, memory: int = 1 << 22) -> tuple[n
             first = np.flatnonzero(np.diff(own.astype(np.int16), prepend=-1))
             last = np.append(first[1:], len(by)) - 1
             # Between neighbours in one queue: the least of the lengths after the earlier one, up to the later one.
-            edges = np.stack([np.roll(by, 1) + 1, by + 1], 1)
-            edges[first, 0] = 0
-            least = np.minimum.reduceat(np.append(lengths, depth), edges.ravel())[::2]
+            after_last = np.roll(by, 1) + 1
+            after_last[first] = 0
+            least = range_minima(lengths, after_last, by)
             least[first] = np.minimum(least[first], earlier[own[first]])
             pairs = np.stack([found[by, 0] - 1, least + 1], 1)
             for a, b in zip(first, last + 1):
