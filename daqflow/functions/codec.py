@@ -145,6 +145,23 @@ def decode_header_np(offsets: np.ndarray, data: np.ndarray, valid: np.ndarray):
 # ---------------------------------------------------------------- decode UDF
 
 
+#: Samples unpacked at once; the working arrays take about 100 bytes for each.
+SLICE_SAMPLES = 1 << 19
+
+
+def _unpack(data: np.ndarray, first: np.ndarray, pack: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """``k`` samples of each packet, whose sample bytes begin at ``first``, in a row."""
+    i = np.arange(k.sum()) - np.repeat(np.cumsum(k) - k, k)
+    pk = np.repeat(pack, k)
+    pos = np.repeat(first, k) + np.where(pk == 0, 4, np.where(pk == 1, 3, 2)) * i
+    low = data[pos].astype(np.int64) | (data[pos + 1].astype(np.int64) << 8)
+    wide = pk != 2
+    high = np.zeros(len(pos), np.int64)
+    high[wide] = data[pos[wide] + 2]
+    v24 = ((low | (high << 16)) ^ 0x800000) - 0x800000
+    return np.where(wide, v24, ((low ^ 0x8000) - 0x8000) * 256)
+
+
 def decode_samples_np(arr: pa.Array) -> pa.Array:
     """Decode a batch of channel payloads to ``list<int32>`` (null when the
     payload does not decode: codes other than 0 and -3)."""
@@ -155,24 +172,10 @@ def decode_samples_np(arr: pa.Array) -> pa.Array:
     out_off = np.zeros(len(k) + 1, np.int64)
     np.cumsum(k, out=out_off[1:])
     total = int(out_off[-1])
-    if total:
-        row = np.repeat(np.arange(len(k)), k)
-        i = np.arange(total, dtype=np.int64) - out_off[:-1][row]
-        pk = pack[row]
-        width = np.where(pk == 0, 4, np.where(pk == 1, 3, 2))
-        pos = start[row] + CHANNEL_HEADER_BYTES + width * i
-        b0 = data[pos].astype(np.int64)
-        b1 = data[pos + 1].astype(np.int64)
-        wide = pk != 2
-        b2 = np.zeros(total, np.int64)
-        b2[wide] = data[pos[wide] + 2]
-        v24 = b0 | (b1 << 8) | (b2 << 16)
-        v24 = (v24 ^ 0x800000) - 0x800000
-        v16 = b0 | (b1 << 8)
-        v16 = ((v16 ^ 0x8000) - 0x8000) * 256
-        values = np.where(wide, v24, v16).astype(np.int32)
-    else:
-        values = np.zeros(0, np.int32)
+    values = np.empty(total, np.int32)
+    edges = np.unique(np.append(np.searchsorted(out_off, np.arange(0, total, SLICE_SAMPLES)), len(k)))
+    for a, b in zip(edges, edges[1:]):
+        values[out_off[a] : out_off[b]] = _unpack(data, start[a:b] + CHANNEL_HEADER_BYTES, pack[a:b], k[a:b])
     if out_off[-1] > np.iinfo(np.int32).max:
         off_arr = pa.array(out_off, pa.int64())
         return pa.LargeListArray.from_arrays(off_arr, pa.array(values), mask=pa.array(~ok))

@@ -1,5 +1,8 @@
 """Golden byte vectors of the channel payload codec, read with native and numpy code."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +86,20 @@ def test_encode_partial_overwrite():
     out, replaced = encode_samples_np(payloads, pa.array([[9]], pa.list_(pa.int32())))
     assert decode_samples_np(out).to_pylist() == [[9, -1, -8388608, 8388607]]
     assert replaced.to_pylist() == [1]
+
+
+def test_large_batches_decode_in_bounded_memory():
+    """4,000 packets of the largest size, in 3-byte samples: little more than the result itself is held."""
+    n = (4095 - 2) * 4 // 3
+    samples = np.arange(n, dtype="<i4") * 1500 - 4_000_000
+    body = samples.view(np.uint8).reshape(-1, 4)[:, :3].tobytes().ljust((4095 - 2) * 4, b"\0")
+    header = (1 << 30 | 4095 << 8).to_bytes(4, "little") + bytes(8)
+    batch = pa.array([header + body] * 4000, pa.binary())
+    tracemalloc.start()
+    out = decode_samples_np(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    values = np.asarray(out.values).reshape(4000, n)
+    assert (values == samples).all()
+    assert peak < 300e6
+
