@@ -69,9 +69,9 @@ def personal_data(
     """``id``, ``key`` (hash of the text) and ``spans`` (array of start, kind, end) of every row.
 
     Positions are code points, ends exclusive; kinds are places in ``KINDS``. A pattern needs ``min_support`` different
-    known values behind it, and its trust is their number over all its occurrences in the corpus, whatever follows. A
-    value is known if it is a seed or its patterns reach ``min_trust`` together. Null and empty texts have no spans.
-    Repeated rows get equal results but count once in the scores.
+    known values behind it, and its trust is the share of its occurrences that a known value follows. A value is known if
+    it is a seed or its patterns reach ``min_trust`` together. Null and empty texts have no spans. Equal texts get equal
+    results and count once in the scores.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     first = docs.select(F.col(id).alias("id"), F.xxhash64(body).alias("key"), body.alias("body"), fixed_spans(body).alias("fixed"), matches(body, CANDIDATE, 4, "[0-9]").alias("other"))
@@ -80,21 +80,24 @@ def personal_data(
     base = saved(first.select("id", "key", with_context(F.col("body"), F.concat("fixed", other)).alias("all")))
 
     graph = base.select("id", "key", F.explode("all").alias("s")).select("id", "key", "s.*").where("context is not null")
-    links = graph.groupBy("context", "value").agg(F.min("kind").alias("kind"))
+    # An occurrence is a place in a text, so copies of the text add none.
+    once = graph.groupBy("key", "start", "end", "context", "value").agg(F.min("kind").alias("kind"))
+    links = once.groupBy("context", "value").agg(F.min("kind").alias("kind"), F.count("key").alias("uses"))
     tried = links.groupBy("context").agg(F.count("value").alias("n")).where(F.col("n") >= min_support).select("context")
     tried = saved(tried)
     full = F.filter(words(F.col(text)), lambda w: w.rlike(r"[\p{L}\p{N}]"))
     two = bind(full, lambda w: F.transform(w, lambda x, i: context_hash(F.get(w, i - 1), x)))
-    pairs = docs.select(F.explode(two).alias("context"))
-    sizes = pairs.join(small(tried, BROADCAST_ROWS), "context").groupBy("context").agg(F.count("context").alias("size"))
-    links = saved(links.join(sizes, "context").select("context", "value", "size", (F.col("kind") < 4).cast("double").alias("score")))
+    pairs = docs.select(F.xxhash64(body).alias("key"), F.posexplode(two).alias("at", "context"))
+    pairs = pairs.join(small(tried, BROADCAST_ROWS), "context").distinct()
+    sizes = pairs.groupBy("context").agg(F.count("context").alias("size"))
+    links = saved(links.join(sizes, "context").select("context", "value", "uses", "size", (F.col("kind") < 4).cast("double").alias("score")))
     for _ in range(rounds):
-        known = F.sum(F.when(F.col("score") >= min_trust, F.col("score")).otherwise(0.0))
-        trust = links.groupBy("context").agg((known / F.max("size")).alias("trust"), known.alias("known"))
+        score = F.when(F.col("score") >= min_trust, F.col("score")).otherwise(0.0)
+        trust = links.groupBy("context").agg((F.sum(score * F.col("uses")) / F.max("size")).alias("trust"), F.sum(score).alias("known"))
         trust = trust.select("context", F.when(F.col("known") >= min_support, F.least("trust", F.lit(1.0))).otherwise(0.0).alias("trust"))
         doubt = F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999999)))))
         scores = links.join(trust, "context").groupBy("value").agg((1 - doubt).alias("new"))
-        links = saved(links.join(scores, "value").select("context", "value", "size", F.greatest("score", "new").alias("score")))
+        links = saved(links.join(scores, "value").select("context", "value", "uses", "size", F.greatest("score", "new").alias("score")))
     unseen = links.where(F.col("score") >= min_trust).select("context", "value").distinct()
     found = graph.where("kind = 4").join(unseen, ["context", "value"]).groupBy("id", "key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
     found = found.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "more")
