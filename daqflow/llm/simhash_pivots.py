@@ -40,7 +40,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """``id`` and ``fingerprint`` (long) of every row.
+    """``id``, ``key`` (hash of the text) and ``fingerprint`` (long) of every row.
 
     ASCII letters count as lower case and words are parted by ASCII white space. A text of fewer words than a shingle is
     one shingle; a null or empty text has fingerprint 0.
@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingl
         for texts in parts:
             yield pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id).alias("id"), hashed(text).alias("fingerprint"))
+    return docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("key"), hashed(text).alias("fingerprint"))
 
 
 def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -91,24 +91,37 @@ def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return close.union(groups.where(F.size("all") > 1).select("a", F.explode("all").alias("b")).where("a <> b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
+def grouped(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``id``, ``key``, ``fingerprint`` and ``first`` of every row: the row that leads its group, as a struct with ``id`` and ``key``.
+
+    That is the row with the smallest id, then the smallest key. Null ids come last.
+    """
+    found = saved(fingerprints(docs, id, text, shingle))
+    distinct = found.groupBy("fingerprint").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("least"))
+    roots = connected_components(links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    of = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    least = of.groupBy("root").agg(F.min("least").alias("first"))
+    return found.join(of.join(least, "root").select("fingerprint", "first"), "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
     """``id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links, for every row of ``docs``.
 
     Copies meet once, as one fingerprint, so a group of copies of any size costs one row in the search. Rows without
     words are linked like others. Repeated rows get the same result; null ids never name a component unless it has
     no other.
     """
-    found = saved(fingerprints(docs, id, text, shingle))
-    distinct = found.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    roots = connected_components(links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
-    of = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = of.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = of.join(least, "root").select("fingerprint", "component_id")
-    return found.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+    return grouped(docs, id, text, **limits).select("id", "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def first_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id, with all its columns."""
-    groups = near_duplicates(docs, id, text, **limits)
-    copies = groups.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_copy")).distinct()
-    return docs.join(copies, F.col(id).eqNullSafe(F.col("_copy")), "left_anti").dropDuplicates([id])
+    """One document of each group of near-duplicates, the one with the smallest id, with all its columns.
+
+    Rows are told apart by id and text, so different texts under one id, or without an id, are different documents.
+    """
+    groups = grouped(docs, id, text, **limits)
+    leads = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key"))
+    copies = groups.where(~leads).select(F.col("id").alias("_copy"), F.col("key").alias("_copy_key")).distinct()
+    keyed = docs.withColumn("_key", F.xxhash64(text))
+    kept = keyed.join(copies, (F.col("_key") == F.col("_copy_key")) & F.col(id).eqNullSafe(F.col("_copy")), "left_anti")
+    return kept.dropDuplicates([id, "_key"]).drop("_key")

@@ -48,6 +48,11 @@ def window_hashes(template: Column, size: int) -> Column:
     return bind(template, hashed)
 
 
+def row_key(id: str, text: str) -> Column:
+    """A number that tells rows apart by id and text, also rows without an id."""
+    return F.xxhash64(F.col(id).isNull(), F.col(id), F.col(text))
+
+
 def leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -58,11 +63,12 @@ def leaks(
     size: int = 5,
     min_share: float = 0.8,
 ) -> DataFrame:
-    """One row for each document and benchmark item it holds: ``id``, ``item``, ``share`` and ``slots_agree``.
+    """One row for each document and benchmark item it holds: ``id``, ``key``, ``item``, ``share`` and ``slots_agree``.
 
     ``share`` is the part of the item's distinct windows that the document has, ``slots_agree`` the part of the item's
     slot values that always meet the same value of the document; both are ``min_share`` or more. Items shorter than a
-    window and null or empty texts match nothing. Repeated rows give one result.
+    window and null or empty texts match nothing. Repeated rows give one result; different texts under one id are
+    different documents, told apart by their ``row_key``.
     """
     items = benchmark.select(F.col(item).alias("item"), plain_words(F.col(item_text)).alias("item_words"))
     items = items.withColumn("t", template_words(F.col("item_words")))
@@ -71,30 +77,30 @@ def leaks(
     totals = items.groupBy("item").agg(F.count_distinct("h").alias("total"))
     keys = small(items.select("h", "item").distinct(), BROADCAST_ROWS)
 
-    windows = docs.select(F.col(id).alias("id"), F.explode(window_hashes(template_words(plain_words(F.col(text))), size)).alias("h"))
-    shared = windows.join(keys, "h").groupBy("id", "item").agg(F.count_distinct("h").alias("n"))
-    found = saved(shared.join(totals, "item").where(F.col("n") >= min_share * F.col("total")).select("id", "item", (F.col("n") / F.col("total")).alias("share")))
+    windows = docs.select(F.col(id).alias("id"), row_key(id, text).alias("key"), window_hashes(template_words(plain_words(F.col(text))), size).alias("all"))
+    windows = windows.select("id", "key", F.explode("all").alias("h"))
+    shared = windows.join(keys, "h").groupBy("id", "key", "item").agg(F.count_distinct("h").alias("n"))
+    found = saved(shared.join(totals, "item").where(F.col("n") >= min_share * F.col("total")).select("id", "key", "item", (F.col("n") / F.col("total")).alias("share")))
 
     # Slot values, only in the documents found.
-    wanted = small(found.select(F.col("id").alias("_id")).distinct(), BROADCAST_ROWS)
-    again = docs.join(wanted, F.col(id).eqNullSafe(F.col("_id")), "left_semi").select(
-        F.col(id).alias("id"), plain_words(F.col(text)).alias("words")
-    )
+    wanted = small(found.select("key").distinct(), BROADCAST_ROWS)
+    again = docs.select(row_key(id, text).alias("key"), F.col(text).alias("text")).join(wanted, "key", "left_semi")
+    again = again.select("key", plain_words(F.col("text")).alias("words"))
     again = again.withColumn("t", template_words(F.col("words")))
     # Each window takes its own few words along, never the whole text.
     hashes = window_hashes(F.col("t"), size)
     window = lambda h, i: F.struct(i.alias("at"), h.alias("h"), F.slice("words", i + 1, size).alias("words"), F.slice("t", i + 1, size).alias("t"))
-    again = again.select("id", F.explode(F.transform(hashes, window)).alias("w")).select("id", "w.*")
-    pairs = again.join(small(items, BROADCAST_ROWS), "h").join(found.select(F.col("id").alias("_id"), F.col("item").alias("_item")), F.col("id").eqNullSafe(F.col("_id")) & F.col("item").eqNullSafe(F.col("_item")), "left_semi")
-    slots = pairs.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("t", "words", "item_words")).alias("slot"))
-    slots = slots.where(F.col("slot.t").isin(NUMBER, NAME, UNIT)).groupBy("id", "item", "shift", "slot.item_words")
-    agree = slots.agg((F.min("slot.words") == F.max("slot.words")).cast("int").alias("same")).groupBy("id", "item").agg(F.avg("same").alias("slots_agree"))
-    agree = agree.select(F.col("id").alias("_id"), F.col("item").alias("_item"), "slots_agree")
-    both = found.join(agree, F.col("id").eqNullSafe(F.col("_id")) & F.col("item").eqNullSafe(F.col("_item")), "left")
-    return both.select("id", "item", "share", F.coalesce("slots_agree", F.lit(1.0)).alias("slots_agree")).where(F.col("slots_agree") >= min_share)
+    again = again.select("key", F.explode(F.transform(hashes, window)).alias("w")).select("key", "w.*")
+    pairs = again.join(small(items, BROADCAST_ROWS), "h").join(found.select("key", F.col("item").alias("_item")).withColumnRenamed("key", "_key"), (F.col("key") == F.col("_key")) & F.col("item").eqNullSafe(F.col("_item")), "left_semi")
+    slots = pairs.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("t", "words", "item_words")).alias("slot"))
+    slots = slots.where(F.col("slot.t").isin(NUMBER, NAME, UNIT)).groupBy("key", "item", "shift", "slot.item_words")
+    agree = slots.agg((F.min("slot.words") == F.max("slot.words")).cast("int").alias("same")).groupBy("key", "item").agg(F.avg("same").alias("slots_agree"))
+    agree = agree.select(F.col("key").alias("_key"), F.col("item").alias("_item"), "slots_agree")
+    both = found.join(agree, (F.col("key") == F.col("_key")) & F.col("item").eqNullSafe(F.col("_item")), "left")
+    return both.select("id", "key", "item", "share", F.coalesce("slots_agree", F.lit(1.0)).alias("slots_agree")).where(F.col("slots_agree") >= min_share)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", **limits) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", **limits) -> DataFrame:
     """The documents that hold no benchmark item."""
-    found = saved(leaks(docs, benchmark, id, **limits).select(F.col("id").alias("_id")).distinct())
-    return docs.join(small(found, BROADCAST_ROWS), F.col(id).eqNullSafe(F.col("_id")), "left_anti")
+    found = saved(leaks(docs, benchmark, id, text, **limits).select(F.col("key").alias("_key")).distinct())
+    return docs.join(small(found, BROADCAST_ROWS), row_key(id, text) == F.col("_key"), "left_anti")
