@@ -1,7 +1,8 @@
 """Find documents that hold benchmark items, also with other numbers, names and units.
 
 Both sides become templates: numbers, names and units turn into typed placeholders. Windows of template words are joined
-by hash. Where enough of an item's windows meet, the values in its slots must map to the document's values consistently.
+by hash. Where enough of an item's windows meet, the values in its slots must map to the document's values consistently,
+over the whole document or in one stretch of it.
 """
 
 from __future__ import annotations
@@ -53,6 +54,16 @@ def row_key(id: str, text: str) -> Column:
     return F.xxhash64(F.col(id).isNull(), F.col(id), F.col(text))
 
 
+def stretches(shift: Column, width: int) -> Column:
+    """Groups of alignments that are judged together, for an item that starts ``shift`` words into a document.
+
+    All of the document, this alignment alone, and two overlapping ranges of alignments, for copies with a few words more
+    or fewer.
+    """
+    near = [F.floor((shift + start) / (2 * width)) for start in (0, width)]
+    return F.array(*[F.struct(F.lit(k).alias("k"), v.cast("long").alias("v")) for k, v in enumerate([F.lit(0), shift, *near])])
+
+
 def leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -66,7 +77,8 @@ def leaks(
     """One row for each document and benchmark item it holds: ``id``, ``key``, ``item``, ``share`` and ``slots_agree``.
 
     ``share`` is the part of the item's distinct windows that the document has, ``slots_agree`` the part of the item's
-    slot values that always meet the same value of the document; both are ``min_share`` or more. Items shorter than a
+    slot values that always meet the same value of the document, in the best stretch that has enough of the windows; both
+    are ``min_share`` or more. So a copy counts whatever else the document makes of the same template. Items shorter than a
     window and null or empty texts match nothing. Repeated rows give one result; different texts under one id are
     different documents, told apart by their ``row_key``.
     """
@@ -92,9 +104,14 @@ def leaks(
     window = lambda h, i: F.struct(i.alias("at"), h.alias("h"), F.slice("words", i + 1, size).alias("words"), F.slice("t", i + 1, size).alias("t"))
     again = again.select("key", F.explode(F.transform(hashes, window)).alias("w")).select("key", "w.*")
     pairs = again.join(small(items, BROADCAST_ROWS), "h").join(found.select("key", F.col("item").alias("_item")).withColumnRenamed("key", "_key"), (F.col("key") == F.col("_key")) & F.col("item").eqNullSafe(F.col("_item")), "left_semi")
-    slots = pairs.select("key", "item", (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("t", "words", "item_words")).alias("slot"))
+    pairs = saved(pairs.select("key", "item", "h", (F.col("at") - F.col("item_at")).alias("shift"), F.arrays_zip("t", "words", "item_words").alias("slots")))
+    held = pairs.select("key", "item", "h", F.explode(stretches(F.col("shift"), size)).alias("stretch"))
+    held = held.groupBy("key", "item", "stretch").agg(F.count_distinct("h").alias("n")).join(totals, "item").where(F.col("n") >= min_share * F.col("total"))
+    slots = pairs.select("key", "item", "shift", F.explode("slots").alias("slot"))
     slots = slots.where(F.col("slot.t").isin(NUMBER, NAME, UNIT)).groupBy("key", "item", "shift", "slot.item_words")
-    agree = slots.agg((F.min("slot.words") == F.max("slot.words")).cast("int").alias("same")).groupBy("key", "item").agg(F.avg("same").alias("slots_agree"))
+    agree = slots.agg((F.min("slot.words") == F.max("slot.words")).cast("int").alias("same"))
+    agree = agree.select("key", "item", "same", F.explode(stretches(F.col("shift"), size)).alias("stretch")).groupBy("key", "item", "stretch").agg(F.avg("same").alias("agree"))
+    agree = held.join(agree, ["key", "item", "stretch"], "left").groupBy("key", "item").agg(F.max(F.coalesce("agree", F.lit(1.0))).alias("slots_agree"))
     agree = agree.select(F.col("key").alias("_key"), F.col("item").alias("_item"), "slots_agree")
     both = found.join(agree, (F.col("key") == F.col("_key")) & F.col("item").eqNullSafe(F.col("_item")), "left")
     return both.select("id", "key", "item", "share", F.coalesce("slots_agree", F.lit(1.0)).alias("slots_agree")).where(F.col("slots_agree") >= min_share)
