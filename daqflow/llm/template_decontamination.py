@@ -14,9 +14,16 @@ from daqflow.llm.columns import bind, saved, small, words
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 UNITS = (
-    "mm cm km mg kg ml mph kmh percent dollar dollars euro euros cent cents meter meters metre metres mile miles gram grams "
-    "pound pounds liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
-    "month months year years degree degrees"
+    "mm cm dm km mg kg ml cl dl oz lb lbs ft yd mi mph kph kmh kwh hz khz mhz ghz kb mb gb tb percent dollar dollars euro euros "
+    "cent cents penny pennies pence pound pounds yen rupee rupees peso pesos franc francs dime dimes nickel nickels "
+    "millimeter millimeters millimetre millimetres centimeter centimeters centimetre centimetres meter meters metre metres "
+    "kilometer kilometers kilometre kilometres inch inches foot feet yard yards mile miles acre acres hectare hectares "
+    "milligram milligrams gram grams kilogram kilograms kilo kilos ounce ounces stone stones ton tons tonne tonnes "
+    "milliliter milliliters millilitre millilitres liter liters litre litres pint pints quart quarts gallon gallons cup cups "
+    "teaspoon teaspoons tablespoon tablespoons barrel barrels millisecond milliseconds second seconds sec secs minute minutes min mins "
+    "hour hours hr hrs day days week weeks fortnight fortnights month months quarter quarters year years decade decades century centuries "
+    "degree degrees celsius fahrenheit kelvin watt watts kilowatt kilowatts volt volts amp amps ampere amperes ohm ohms joule joules "
+    "calorie calories newton newtons pascal pascals hertz knot knots byte bytes kilobyte kilobytes megabyte megabytes gigabyte gigabytes"
 ).split()
 PUNCTUATION = r"[\p{Punct}¡¿«»“”‘’…–—]+"
 #: Rows of benchmark windows, or of candidate documents, up to which they are broadcast: some tens of megabytes.
@@ -29,11 +36,11 @@ def plain_words(text: Column) -> Column:
 
 
 def template_words(plain: Column) -> Column:
-    """Words with placeholders for numbers (first a digit), names (only the first letter a capital) and units."""
+    """Words with placeholders for numbers (first a digit), names (first a capital, and not all capitals) and units."""
 
     def template(w: Column) -> Column:
-        rest = F.substring(w, 2, 1 << 30)
-        slot = F.when(w.between("0", ":"), NUMBER).when((w != F.lower(w)) & (rest == F.lower(rest)), NAME)
+        first = F.substring(w, 1, 1)
+        slot = F.when(w.between("0", ":"), NUMBER).when((first != F.lower(first)) & ((w != F.upper(w)) | (F.length(w) == 1)), NAME)
         return slot.when(F.lower(w).isin(UNITS), UNIT).otherwise(F.lower(w))
 
     return F.transform(plain, template)
@@ -49,6 +56,21 @@ def window_hashes(template: Column, size: int) -> Column:
     return bind(template, hashed)
 
 
+def uncased_words(plain: Column, template: Column) -> Column:
+    """Template words with names as lower-case words, which a text in other letter case shares."""
+    return F.zip_with(template, plain, lambda t, w: F.when(t == NAME, F.lower(w)).otherwise(t))
+
+
+def both_hashes(plain: Column, size: int) -> Column:
+    """Hashes of all windows of a text, with names as placeholders and as lower-case words."""
+
+    def hashed(w: Column) -> Column:
+        both = lambda t: F.array_union(window_hashes(t, size), window_hashes(uncased_words(w, t), size))
+        return bind(template_words(w), both)
+
+    return bind(plain, hashed)
+
+
 def row_key(id: str, text: str) -> Column:
     """A number that tells rows apart by id and text, also rows without an id."""
     return F.xxhash64(F.col(id).isNull(), F.col(id), F.col(text))
@@ -76,7 +98,7 @@ def leaks(
 ) -> DataFrame:
     """One row for each document and benchmark item it holds: ``id``, ``key``, ``item``, ``share`` and ``slots_agree``.
 
-    ``share`` is the part of the item's distinct windows that the document has, ``slots_agree`` the part of the item's
+    ``share`` is the part of the item's distinct windows that the document has, in any letter case, ``slots_agree`` the part of the item's
     slot values that always meet the same value of the document, in the best stretch that has enough of the windows; both
     are ``min_share`` or more. So a copy counts whatever else the document makes of the same template. Items shorter than a
     window and null or empty texts match nothing. Repeated rows give one result; different texts under one id are
@@ -84,14 +106,17 @@ def leaks(
     """
     items = benchmark.select(F.col(item).alias("item"), plain_words(F.col(item_text)).alias("item_words"))
     items = items.withColumn("t", template_words(F.col("item_words")))
-    part = lambda h, i: F.struct(i.alias("item_at"), h.alias("h"), F.slice("item_words", i + 1, size).alias("item_words"))
-    items = saved(items.select("item", F.explode(F.transform(window_hashes(F.col("t"), size), part)).alias("w")).select("item", "w.*"))
+    items = items.withColumn("uncased", window_hashes(uncased_words(F.col("item_words"), F.col("t")), size))
+    # A window is named by its hash h, and found by each of its keys.
+    part = lambda h, i: F.struct(i.alias("item_at"), h.alias("h"), F.array_distinct(F.array(h, F.get("uncased", i))).alias("keys"), F.slice("item_words", i + 1, size).alias("item_words"))
+    items = items.select("item", F.explode(F.transform(window_hashes(F.col("t"), size), part)).alias("w")).select("item", "w.*")
+    items = saved(items.select("item", "item_at", "h", F.explode("keys").alias("found_by"), "item_words"))
     totals = items.groupBy("item").agg(F.count_distinct("h").alias("total"))
-    keys = small(items.select("h", "item").distinct(), BROADCAST_ROWS)
+    keys = small(items.select("found_by", "h", "item").distinct(), BROADCAST_ROWS)
 
-    windows = docs.select(F.col(id).alias("id"), row_key(id, text).alias("key"), window_hashes(template_words(plain_words(F.col(text))), size).alias("all"))
-    windows = windows.select("id", "key", F.explode("all").alias("h"))
-    shared = windows.join(keys, "h").groupBy("id", "key", "item").agg(F.count_distinct("h").alias("n"))
+    windows = docs.select(F.col(id).alias("id"), row_key(id, text).alias("key"), both_hashes(plain_words(F.col(text)), size).alias("all"))
+    windows = windows.select("id", "key", F.explode("all").alias("found_by"))
+    shared = windows.join(keys, "found_by").groupBy("id", "key", "item").agg(F.count_distinct("h").alias("n"))
     found = saved(shared.join(totals, "item").where(F.col("n") >= min_share * F.col("total")).select("id", "key", "item", (F.col("n") / F.col("total")).alias("share")))
 
     # Slot values, only in the documents found.
@@ -100,16 +125,18 @@ def leaks(
     again = again.select("key", plain_words(F.col("text")).alias("words"))
     again = again.withColumn("t", template_words(F.col("words")))
     # Each window takes its own few words along, never the whole text.
+    again = again.withColumn("uncased", window_hashes(uncased_words(F.col("words"), F.col("t")), size))
     hashes = window_hashes(F.col("t"), size)
-    window = lambda h, i: F.struct(i.alias("at"), h.alias("h"), F.slice("words", i + 1, size).alias("words"), F.slice("t", i + 1, size).alias("t"))
+    window = lambda h, i: F.struct(i.alias("at"), F.array_distinct(F.array(h, F.get("uncased", i))).alias("keys"), F.slice("words", i + 1, size).alias("words"), F.slice("t", i + 1, size).alias("t"))
     again = again.select("key", F.explode(F.transform(hashes, window)).alias("w")).select("key", "w.*")
-    pairs = again.join(small(items, BROADCAST_ROWS), "h").join(found.select("key", F.col("item").alias("_item")).withColumnRenamed("key", "_key"), (F.col("key") == F.col("_key")) & F.col("item").eqNullSafe(F.col("_item")), "left_semi")
+    again = again.select("key", "at", F.explode("keys").alias("found_by"), "words", "t")
+    pairs = again.join(small(items, BROADCAST_ROWS), "found_by").join(found.select("key", F.col("item").alias("_item")).withColumnRenamed("key", "_key"), (F.col("key") == F.col("_key")) & F.col("item").eqNullSafe(F.col("_item")), "left_semi")
     pairs = saved(pairs.select("key", "item", "h", (F.col("at") - F.col("item_at")).alias("shift"), F.arrays_zip("t", "words", "item_words").alias("slots")))
     held = pairs.select("key", "item", "h", F.explode(stretches(F.col("shift"), size)).alias("stretch"))
     held = held.groupBy("key", "item", "stretch").agg(F.count_distinct("h").alias("n")).join(totals, "item").where(F.col("n") >= min_share * F.col("total"))
     slots = pairs.select("key", "item", "shift", F.explode("slots").alias("slot"))
     slots = slots.where(F.col("slot.t").isin(NUMBER, NAME, UNIT)).groupBy("key", "item", "shift", "slot.item_words")
-    agree = slots.agg((F.min("slot.words") == F.max("slot.words")).cast("int").alias("same"))
+    agree = slots.agg((F.min(F.lower("slot.words")) == F.max(F.lower("slot.words"))).cast("int").alias("same"))
     agree = agree.select("key", "item", "same", F.explode(stretches(F.col("shift"), size)).alias("stretch")).groupBy("key", "item", "stretch").agg(F.avg("same").alias("agree"))
     agree = held.join(agree, ["key", "item", "stretch"], "left").groupBy("key", "item").agg(F.max(F.coalesce("agree", F.lit(1.0))).alias("slots_agree"))
     agree = agree.select(F.col("key").alias("_key"), F.col("item").alias("_item"), "slots_agree")
