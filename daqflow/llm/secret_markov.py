@@ -13,7 +13,7 @@ KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = r"((?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?)([A-Za-z0-9+/_.=-]+)"
 ACCESS = r"(AKIA[A-Z0-9]{16,})()"
 HEX = r"((?<![0-9a-f])[0-9a-f]{24,})()"
-#: Runs that may be secrets; they also need a letter and a digit.
+#: Runs that may be secrets; they also need a letter.
 CANDIDATE = r"((?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,})()"
 #: Characters of the models, each a state; all others share state 0.
 STATES = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
@@ -63,8 +63,8 @@ def secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", sample: int
     body = F.coalesce(F.col(text), F.lit(""))
     assign = F.filter(matches(body, ASSIGN, 0), lambda s: F.length(s["value"]) >= 6)
     fixed = F.concat(assign, matches(body, ACCESS, 1, "AKIA"), matches(body, HEX, 2))
-    mixed = lambda c: c["head"].rlike("[0-9]") & c["head"].rlike("[A-Za-z]")
-    first = docs.select(F.col(id).alias("id"), fixed.alias("fixed"), F.filter(matches(body, CANDIDATE, 3), mixed).alias("other"))
+    lettered = lambda c: c["head"].rlike("[A-Za-z]")
+    first = docs.select(F.col(id).alias("id"), fixed.alias("fixed"), F.filter(matches(body, CANDIDATE, 3), lettered).alias("other"))
     apart = lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     found = saved(first.select("id", "fixed", F.filter("other", apart).alias("other")))
 
