@@ -25,14 +25,15 @@ def bins(text: str) -> np.ndarray:
 
 
 def train(labelled: DataFrame, lang: str = "lang", text: str = "text", id: str = "doc_id", sample: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probabilities of n-gram bins, from about ``sample`` labelled rows.
+    """Languages and their log-probabilities of n-gram bins, from about ``sample`` labelled rows of each.
 
-    Rows without a language or text teach nothing. The sample is chosen by a hash of the id and is the whole table if that
-    has no more rows. What reaches the driver is one row of BINS counts for each language.
+    Rows without a language or text teach nothing. A language with fewer than twice ``sample`` rows is learnt from all of
+    them, a larger one from ``sample`` to twice as many, chosen by a hash of id and text. What reaches the driver is one row
+    of BINS counts for each language.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    share = max(1, rows.count() // sample)
-    rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("lang", "text")
+    shares = rows.groupBy("lang").agg(F.greatest(F.lit(1), F.floor(F.count("lang") / sample)).alias("share"))
+    rows = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("id", "text"), "share") == 0).select("lang", "text")
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
