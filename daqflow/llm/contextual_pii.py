@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daqflow.llm.columns import bind, matches, saved, small, span_text, words
+from daqflow.llm.columns import CLOSE, INNER, NEUTRAL, OPEN, bind, matches, saved, small, span_text
 
 KINDS = ["email", "ip", "card", "phone", "context"]
 #: Pattern and a cheaper test for each kind. Matches never start inside a run that an earlier start has covered, so long
@@ -19,8 +19,10 @@ EMAIL = r"((?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Z
 IP = r"((?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)()"
 CARD = r"((?<![0-9])[0-9](?:[\x20-]?[0-9])++)()"
 PHONE = r"(\+[0-9][\x20().0-9-]+[0-9])()"
-#: A word with a digit in it, without the punctuation around it.
-CANDIDATE = r"((?<![^\s(\"'<\[])[^\s0-9(\"'<\[]*+[0-9](?:\S*[\p{L}\p{N}])?)()"
+#: A label and its sign in front of a value, as in key=value or "key":"value", but no group of an address with colons.
+LABEL = r"(?<![\p{L}\p{N}_.:=/-])((?![0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{0,4}:)[\p{L}_][\p{L}\p{N}_.-]*+[\"']?[:=])(?=[^\s/])"
+#: Places where a text is cut: behind white space, behind an opening sign, and at marks.
+CUT = rf"{OPEN}|(?<=\s)(?=[^\s{OPEN}])|(?<=[(\"<\[])(?=[\p{{L}}\p{{N}}])"
 
 #: Patterns or documents up to this number are broadcast.
 BROADCAST_ROWS = 200_000
@@ -41,21 +43,56 @@ def fixed_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def context_hash(first: Column, second: Column) -> Column:
-    bare = lambda w: F.regexp_replace(F.lower(w), r"[^\p{L}\p{N}]", "")
-    return F.xxhash64(bare(first), bare(second))
+def pieces(text: Column, fixed: Column) -> Column:
+    """The whole text cut into words, each with what follows up to the next.
 
+    Fixed spans are one piece each, with CLOSE in front, and INNER in place of white space and opening signs.
+    """
+    ordered = F.array_sort(F.transform(fixed, lambda s: F.struct(s["start"], s["end"])))
+
+    def marked(plain: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            value = F.translate(F.substring(plain, s["start"] + 1, s["end"] - s["start"]), " (", INNER * 2)
+            out = F.concat(state["out"], F.substring(plain, state["at"] + 1, s["start"] - state["at"]), F.lit(OPEN + CLOSE), value, F.lit(OPEN))
+            return F.when(s["start"] >= state["at"], F.struct(s["end"].alias("at"), out.alias("out"))).otherwise(state)
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        whole = F.aggregate(ordered, start, step, lambda s: F.concat(s["out"], F.substring(plain, s["at"] + 1, F.length(plain))))
+        return F.when(F.size(fixed) > 0, whole).otherwise(plain)
+
+    plain = F.translate(text, OPEN + INNER + CLOSE, NEUTRAL * 3)
+    return F.split(F.regexp_replace(bind(plain, marked), LABEL, f"$1{OPEN}"), CUT)
+
+
+def uses(text: Column, fixed: Column) -> Column:
+    """Every word behind two others: its piece, hashes of the two and of itself, and whether it is a seed or has four digits."""
+    bare = lambda p: F.regexp_replace(F.lower(p), r"[^\p{L}\p{N}]+", "")
+    named = lambda p, i: F.struct(i.alias("at"), bare(p).alias("bare"), F.when(p.startswith(CLOSE), F.lower(p)).alias("seed"))
+
+    def behind(w: Column) -> Column:
+        def one(x: Column, i: Column) -> Column:
+            context = F.when(i >= 2, F.xxhash64(F.get(w, i - 2)["bare"], F.get(w, i - 1)["bare"]))
+            value = F.xxhash64(F.coalesce(x["seed"], x["bare"]))
+            code = x["bare"].rlike("[0-9][^0-9]*[0-9][^0-9]*[0-9][^0-9]*[0-9]")
+            return F.struct(x["at"].alias("at"), context.alias("context"), value.alias("value"), x["seed"].isNotNull().alias("seed"), code.alias("code"))
+
+        return F.filter(F.transform(w, one), lambda u: u["context"].isNotNull())
 
-def with_context(text: Column, spans: Column) -> Column:
-    """Spans as start, kind, end, value and the hash of the two words in front; null without two words."""
+    return bind(F.filter(F.transform(pieces(text, fixed), named), lambda w: w["bare"] != ""), behind)
 
-    def one(s: Column) -> Column:
-        before = F.substring(text, F.greatest(s["start"] - 80, F.lit(0)) + 1, F.least(s["start"], F.lit(80)))
-        near = F.filter(F.split(before, r"\s+"), lambda w: w.rlike(r"[\p{L}\p{N}]"))
-        context = bind(near, lambda w: F.when(F.size(w) >= 2, context_hash(F.get(w, F.size(w) - 2), F.get(w, F.size(w) - 1))))
-        return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.xxhash64(F.lower(s["head"])).alias("value"), context.alias("context"))
 
-    return F.transform(spans, one)
+def places(parts: Column, found: Column) -> Column:
+    """Spans of the words in the pieces ``found``, without the punctuation around them."""
+
+    def one(i: Column) -> Column:
+        before = F.length(F.translate(F.array_join(F.slice(parts, 1, i), ""), CLOSE, ""))
+        piece = F.get(parts, i)
+        core = F.regexp_replace(piece, r"^[(\"'<\[{,;:=]+", "")
+        start = (before + F.length(piece) - F.length(core)).cast("int")
+        end = start + F.length(F.regexp_replace(core, r"[^\p{L}\p{N}]+$", ""))
+        return F.struct(start.alias("start"), F.lit(4).alias("kind"), end.alias("end"))
+
+    return F.transform(found, one)
 
 
 def personal_data(
@@ -70,40 +107,42 @@ def personal_data(
 
     Positions are code points, ends exclusive; kinds are places in ``KINDS``. A pattern needs ``min_support`` different
     known values behind it, and its trust is the share of its occurrences that a known value follows. A value is known if
-    it is a seed or its patterns reach ``min_trust`` together. Null and empty texts have no spans. Equal texts get equal
+    it is a seed, or has four digits or more and its patterns reach ``min_trust`` together. Other words may be ordinary
+    ones, so they are no evidence, but behind a pattern of ``min_trust`` any word is personal data. Null and empty texts have no spans. Equal texts get equal
     results and count once in the scores.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    first = docs.select(F.col(id).alias("id"), F.xxhash64(body).alias("key"), body.alias("body"), fixed_spans(body).alias("fixed"), matches(body, CANDIDATE, 4, "[0-9]").alias("other"))
-    apart = lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    other = F.filter("other", lambda c: apart(c) & (F.length(F.regexp_replace(c["head"], "[^0-9]", "")) >= 4))
-    base = saved(first.select("id", "key", with_context(F.col("body"), F.concat("fixed", other)).alias("all")))
-
-    graph = base.select("id", "key", F.explode("all").alias("s")).select("id", "key", "s.*").where("context is not null")
+    texts = docs.select(F.xxhash64(body).alias("key"), body.alias("body"), fixed_spans(body).alias("fixed"))
+    spans = F.transform(fixed_spans(body), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    first = docs.select(F.col(id).alias("id"), F.xxhash64(body).alias("key"), body.alias("body"), spans.alias("fixed"))
+    telling = F.filter(uses(F.col("body"), F.col("fixed")), lambda u: u["seed"] | u["code"])
+    telling = F.transform(telling, lambda u: F.struct(u["context"].alias("context"), u["value"].alias("value")))
+    none = F.array().cast("array<struct<context:bigint,value:bigint>>")
+    base = saved(first.select("id", "key", "fixed", F.when(F.col("body").rlike("[0-9@]"), telling).otherwise(none).alias("telling")))
+
+    tried = base.select(F.explode("telling").alias("t")).select("t.*").distinct().groupBy("context").agg(F.count("value").alias("n"))
+    tried = saved(tried.where(F.col("n") >= min_support).select("context"))
     # An occurrence is a place in a text, so copies of the text add none.
-    once = graph.groupBy("key", "start", "end", "context", "value").agg(F.min("kind").alias("kind"))
-    links = once.groupBy("context", "value").agg(F.min("kind").alias("kind"), F.count("key").alias("uses"))
-    tried = links.groupBy("context").agg(F.count("value").alias("n")).where(F.col("n") >= min_support).select("context")
-    tried = saved(tried)
-    full = F.filter(words(F.col(text)), lambda w: w.rlike(r"[\p{L}\p{N}]"))
-    two = bind(full, lambda w: F.transform(w, lambda x, i: context_hash(F.get(w, i - 1), x)))
-    pairs = docs.select(F.xxhash64(body).alias("key"), F.posexplode(two).alias("at", "context"))
-    pairs = pairs.join(small(tried, BROADCAST_ROWS), "context").distinct()
-    sizes = pairs.groupBy("context").agg(F.count("context").alias("size"))
-    links = saved(links.join(sizes, "context").select("context", "value", "uses", "size", (F.col("kind") < 4).cast("double").alias("score")))
-    for _ in range(rounds):
+    every = texts.select("key", uses(F.col("body"), F.col("fixed")).alias("all")).select("key", F.explode("all").alias("u")).select("key", "u.*")
+    every = saved(every.join(small(tried, BROADCAST_ROWS), "context").distinct())
+    sizes = every.groupBy("context").agg(F.count("context").alias("size"))
+    links = every.groupBy("context", "value").agg(F.count("value").alias("uses"), F.max("code").alias("code"), F.max("seed").cast("double").alias("score"))
+    links = saved(links.join(sizes, "context"))
+
+    def trusted(links: DataFrame) -> DataFrame:
         score = F.when(F.col("score") >= min_trust, F.col("score")).otherwise(0.0)
         trust = links.groupBy("context").agg((F.sum(score * F.col("uses")) / F.max("size")).alias("trust"), F.sum(score).alias("known"))
-        trust = trust.select("context", F.when(F.col("known") >= min_support, F.least("trust", F.lit(1.0))).otherwise(0.0).alias("trust"))
+        return trust.select("context", F.when(F.col("known") >= min_support, F.least("trust", F.lit(1.0))).otherwise(0.0).alias("trust"))
+
+    for _ in range(rounds):
         doubt = F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999999)))))
-        scores = links.join(trust, "context").groupBy("value").agg((1 - doubt).alias("new"))
-        links = saved(links.join(scores, "value").select("context", "value", "uses", "size", F.greatest("score", "new").alias("score")))
-    unseen = links.where(F.col("score") >= min_trust).select("context", "value").distinct()
-    found = graph.where("kind = 4").join(unseen, ["context", "value"]).groupBy("id", "key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
-    found = found.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "more")
-    joined = base.join(found, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
-    kept = F.transform(F.filter("all", lambda s: s["kind"] < 4), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return joined.select("id", "key", F.when(F.col("more").isNull(), kept).otherwise(F.concat(kept, "more")).alias("spans"))
+        scores = links.where("code").join(trusted(links), "context").groupBy("value").agg((1 - doubt).alias("new"))
+        links = saved(links.join(scores, "value", "left").select("context", "value", "uses", "code", "size", F.greatest("score", "new").alias("score")))
+    unseen = links.join(trusted(links), "context").where((F.col("score") >= min_trust) | (F.col("trust") >= min_trust)).select("context", "value")
+    found = saved(every.where("not seed").join(unseen, ["context", "value"]).groupBy("key").agg(F.collect_set("at").alias("found")))
+    more = texts.join(small(found, BROADCAST_ROWS), "key").select("key", "found", pieces(F.col("body"), F.col("fixed")).alias("parts"))
+    more = more.select("key", places(F.col("parts"), F.col("found")).alias("more")).dropDuplicates(["key"])
+    return base.join(more, "key", "left").select("id", "key", F.when(F.col("more").isNull(), F.col("fixed")).otherwise(F.concat("fixed", "more")).alias("spans"))
 
 
 def redact(docs: DataFrame, id: str = "doc_id", text: str = "text", **limits) -> DataFrame:
