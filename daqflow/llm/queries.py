@@ -18,6 +18,7 @@ from daqflow.llm import (
     suffix_dedup,
     template_decontamination,
     token_counts,
+    toxicity_ftrl,
 )
 from daqflow.llm.columns import span_text
 
@@ -95,3 +96,12 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document inside strings of 50 bytes that an earlier document has, and what is left without them."""
     found = suffix_dedup.remove_copied_bytes(documents(spark, folder), size=50)
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labelled ones; ``held_out`` marks the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs, labels = documents(spark, folder).select("doc_id", "text"), spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity_ftrl.train(docs, labels.where(~held_out))
+    scored = toxicity_ftrl.score(docs, model).select("doc_id", held_out.alias("held_out"), "score")
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
