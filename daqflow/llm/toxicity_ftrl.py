@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 #: Hash buckets, and so the most weights that a model can hold.
 BUCKETS = 1 << 20
 WORD = re.compile(r"\w+")
+STEM = 5
 #: Odd multipliers that mix two word hashes: pairs of neighbours, pairs with one word between them.
 PAIR, SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -34,14 +35,19 @@ class Weights:
 
 
 def features(text: str | None) -> np.ndarray:
-    """Buckets of all words, pairs of neighbouring words and pairs with one word between them, in any letter case."""
+    """Buckets of all words, pairs of neighbouring words and pairs with one word between them, in any letter case.
+
+    A word of more than STEM letters also counts by these, so that its inflections share what one of them teaches.
+    """
     found = WORD.findall((text or "").lower())
+    stems = [w[:STEM] for w in found if len(w) > STEM]
     one = np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in found), np.uint64, len(found)) + np.uint64(1)
-    mixed = [one * PAIR, (one[:-1] * PAIR ^ one[1:]) * PAIR, (one[:-2] * SKIP ^ one[2:]) * SKIP]
+    stem = np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in stems), np.uint64, len(stems)) + np.uint64(1)
+    mixed = [one * PAIR, stem * SKIP, (one[:-1] * PAIR ^ one[1:]) * PAIR, (one[:-2] * SKIP ^ one[2:]) * SKIP]
     return (np.concatenate(mixed) >> np.uint64(44)).astype(np.int32)
 
 
-def fit(texts: list[str | None], labels: list[int], passes: int = 3, alpha: float = 0.2, beta: float = 1.0, l1: float = 0.5, l2: float = 0.1) -> Weights:
+def fit(texts: list[str | None], labels: list[int], passes: int = 3, alpha: float = 1.0, beta: float = 1.0, l1: float = 4.0, l2: float = 0.1) -> Weights:
     """Train on ``texts`` in the given order; a feature counts once in a text however often it occurs."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     rows = [np.append(np.unique(features(t)), BUCKETS) for t in texts]

@@ -46,13 +46,13 @@ def test_labels_of_one_class(spark, only, want):
 def test_training_equals_a_plain_version():
     rows = texts(80, 3)
     z, n, bias = {}, {}, toxicity_ftrl.BUCKETS
-    weight = lambda k: 0 if abs(z.get(k, 0)) <= 0.5 else (math.copysign(0.5, z[k]) - z[k]) / ((1 + math.sqrt(n[k])) / 0.2 + 0.1)
+    weight = lambda k: 0 if abs(z.get(k, 0)) <= 4 else (math.copysign(4, z[k]) - z[k]) / (1 + math.sqrt(n[k]) + 0.1)
     for text, y in rows:
         at = {int(k) for k in toxicity_ftrl.features(text)} | {bias}
         w = {k: weight(k) for k in at}
         g = 1 / (1 + math.exp(-sum(w.values()))) - y
         for k in at:
-            z[k] = z.get(k, 0) + g - (math.sqrt(n.get(k, 0) + g * g) - math.sqrt(n.get(k, 0))) / 0.2 * w[k]
+            z[k] = z.get(k, 0) + g - (math.sqrt(n.get(k, 0) + g * g) - math.sqrt(n.get(k, 0))) * w[k]
             n[k] = n.get(k, 0) + g * g
     model = toxicity_ftrl.fit([t for t, _ in rows], [y for _, y in rows], passes=1)
     want = {k: weight(k) for k in z if k != bias and weight(k)}
