@@ -1,127 +1,84 @@
 """Live capture with Structured Streaming.
 
-Packets land as Parquet files in a landing folder.  Two checkpointed streaming
-queries turn them into tables:
-
-* ``start_landing`` reads the landing folder with the declared schema and, per
-  micro-batch (``foreachBatch``), lands the rows (quarantine, repeats dropped
-  across micro-batches by key), routes metadata into typed tables, keeps each
-  recording's configuration state and channel_config current, and decodes the
-  channel packets of configured recordings into the ``decoded`` table.  Every
-  write is idempotent by key, so a micro-batch replayed after a failure adds
-  nothing twice.
-* ``start_reblock`` reads the ``decoded`` table as a stream and cuts each
-  channel into blocks with ``applyInPandasWithState``: per channel it keeps the
-  next expected packet id, a remainder shorter than one block and a bounded
-  buffer of packets that arrived ahead of a gap.  ``complete_blocks`` adds, once
-  input is exhausted, the blocks still held back behind gaps.
-
-``chunks`` turns the block table into the aligned engineering-unit chunks.
+Packets land as Parquet files in a landing folder. ``start_landing`` turns them into tables: packets without repeats, typed
+metadata, each recording's configuration, and decoded channel data. What lands later may change what came before: a better
+copy of a packet, or a configuration packet that moves the end of configuration. Each micro-batch therefore passes on which
+rows it adds, replaces and withdraws (see ``versions``), so that the tables always equal the batch jobs over all packets
+landed so far.
+
+``start_reblock`` (see ``blocks``) follows the changes of the decoded table and keeps its blocks current.
 """
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.constants import BLOCK_SIZE, LCS_CMD, N_CHANNELS
+from ..functions.constants import LCS_CMD
 from ..operators import config as C
 from ..operators import landing as L
 from ..operators import meta as M
-from ..operators import reblock as R
 from ..operators.decode import decode
 from ..operators.scale import eu_expr, with_channel_scale
 from ..sources.tables import PACKETS_SCHEMA
-
-META_TABLES = {
-    "ptp4l": M.ptp4l_stats,
-    "phc2sys": M.phc2sys_stats,
-    "pps_sync": M.pps_sync_stats,
-    "time_stamps": M.time_stamps,
-    "record_events": M.record_events,
-    "lcs": M.lcs_packets,
+from .versions import Versioned, make_folder, side_by_side
+
+DATA_KEY = "recording_id string, system_id int, channel int, packet_id long"
+META_KEY = "recording_id string, system_id int, payload_type int, packet_id long"
+BLOCK_KEY = "recording_id string, system_id int, channel int, block_id long"
+
+#: Columns of the live tables besides their key, and the key.
+TABLES = {
+    "packets": ("payload_size long, payload binary, landed_at timestamp, truncated boolean, payload_label string", f"{DATA_KEY}, payload_type int"),
+    "metadata": ("payload_label string, t_ns long", META_KEY),
+    "decoded": ("t0_ns long, decode_error int, muted boolean, samples array<int>, landed_at timestamp", DATA_KEY),
+    "eos": ("eos_packet_id long, eos_landed_at timestamp", "recording_id string"),
+    "channel_config": ("channel int, name string, mu_name string, mu_per_volt double", "recording_id string"),
+    "blocks": ("counts array<int>, mark long", BLOCK_KEY),
+    "cuts": ("first_id long, skip long, since long", BLOCK_KEY),
+}
+#: Typed tables, one for each kind of metadata packet.
+TYPED = {
+    "ptp4l": (M.ptp4l_stats, 3),
+    "phc2sys": (M.phc2sys_stats, 4),
+    "pps_sync": (M.pps_sync_stats, 5),
+    "lcs": (M.lcs_packets, LCS_CMD),
+    "time_stamps": (M.time_stamps, 11),
+    "record_events": (M.record_events, 12),
 }
-META_KEY = ["recording_id", "system_id", "packet_id"]
-
-
-BLOCK_TABLES = ("blocks", "blocks_stream")
 
 
 @dataclass(frozen=True)
 class LiveTables:
-    """Folders of the live tables below one root folder.
+    """The live tables below one root folder.
 
-    ``blocks_root``, when set, holds the block tables instead, so several
-    reblock streams (other block sizes or block limits) can share one landing
-    stream's packet, metadata and decoded tables.
+    ``blocks_root``, when set, holds the block tables instead, so that blocks of several sizes or limits can follow one
+    landing stream.
     """
 
     root: str
     blocks_root: str | None = None
 
     def path(self, name: str) -> str:
-        if self.blocks_root is not None and name in BLOCK_TABLES:
-            return os.path.join(self.blocks_root, name)
-        return os.path.join(self.root, name)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    """Create a table folder (and parents) if it is missing, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
-
-
-# The decoded table as the landing stream writes it (partitioned by recording_id).
-DECODED_SCHEMA = T.StructType(
-    [
-        T.StructField("system_id", T.IntegerType()),
-        T.StructField("channel", T.IntegerType()),
-        T.StructField("packet_id", T.LongType()),
-        T.StructField("t0_ns", T.LongType()),
-        T.StructField("decode_error", T.IntegerType()),
-        T.StructField("muted", T.BooleanType()),
-        T.StructField("samples", T.ArrayType(T.IntegerType())),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("recording_id", T.StringType()),
-    ]
-)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    r = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return r.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None  # the folder exists, but no row has been written yet
-        raise
-
-
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Append rows whose key is not yet in the table at ``path``; return them."""
-    old = _read(spark, path, rows.schema)
-    if old is not None:
-        recs = rows.select("recording_id").distinct()
-        rows = rows.join(old.join(recs, "recording_id", "left_semi").select(*key), key, "left_anti")
-    rows.write.mode("append").partitionBy("recording_id").parquet(path)
-    return rows
+        root = self.blocks_root if self.blocks_root and name in ("blocks", "cuts") else self.root
+        return f"{root}/{name}"
+
+    def table(self, name: str) -> Versioned:
+        values, key = TABLES[name]
+        return Versioned(self.path(name), f"{key}, {values}", tuple(c.split()[0] for c in key.split(", ")), key)
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the folders of all tables, so that they can be read, and followed, before anything has landed."""
+        for name in TABLES:
+            self.table(name).create(spark)
+        for name in TYPED:
+            make_folder(spark, self.path(name))
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A table as it is now."""
+        return self.table(name).current(spark)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -135,109 +92,101 @@ def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 # ---------------------------------------------------------------- micro-batch steps
 
 
-def land_batch(spark: SparkSession, raw: DataFrame, tables: LiveTables, batch_id: int) -> DataFrame:
-    """Quarantine and land one micro-batch; returns its valid rows that no stored copy beats.
+def land_batch(spark: SparkSession, raw: DataFrame, tables: LiveTables, batch: int) -> None:
+    """Quarantine badly framed rows; land packets that are new, or better than the stored copy, which goes.
 
-    Rows that this batch has stored itself, before a failure and a replay, are among them.
+    Stored packets are compared by key and landing time. Only where both agree are stored payloads read.
     """
-    L.quarantine(raw).write.mode("overwrite").parquet(os.path.join(tables.path("quarantine"), f"batch={batch_id}"))
-    batch_valid = L.land_packets(raw).persist()
-    path = tables.path("packets")
-    old = _read(spark, path, batch_valid.schema)
-    if old is None:
-        batch_valid.write.mode("append").partitionBy("recording_id").parquet(path)
-        return batch_valid
-    # Only the recordings present in this micro-batch are compared (a semi join
-    # on the partition column, so the stored table is pruned, not scanned whole).
-    recs = batch_valid.select("recording_id").distinct()
-    o = old.join(recs, "recording_id", "left_semi").select(
-        *L.PACKET_KEY, F.col("landed_at").alias("__old_at"), F.col("payload").alias("__old_p")
-    )
-    cmp = batch_valid.join(o, L.PACKET_KEY, "left").checkpoint(eager=True)
-    fresh = cmp.filter(F.col("__old_at").isNull()).select(*batch_valid.columns)
-    better = cmp.filter(
-        (F.col("landed_at") < F.col("__old_at"))
-        | ((F.col("landed_at") == F.col("__old_at")) & (F.col("payload") < F.col("__old_p")))
-    ).select(*batch_valid.columns)
-    fresh.write.mode("append").partitionBy("recording_id").parquet(path)
-    if better.take(1):
-        # A copy that sorts before the stored one: rewrite the recordings involved.
-        now = spark.read.parquet(path)
-        recs = better.select("recording_id").distinct()
-        part = now.join(recs, "recording_id", "left_semi").join(better.select(*L.PACKET_KEY), L.PACKET_KEY, "left_anti")
-        merged = part.unionByName(better.select(*now.columns)).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("recording_id").parquet(path)
-    beaten = (F.col("landed_at") > F.col("__old_at")) | (
-        (F.col("landed_at") == F.col("__old_at")) & (F.col("payload") > F.col("__old_p"))
-    )
-    return cmp.filter(~F.coalesce(beaten, F.lit(False))).select(*batch_valid.columns)
-
-
-def metadata_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTables) -> None:
-    """Route metadata rows into the typed tables; update configuration state."""
-    meta = L.meta_packets(batch_valid)
-    writes = [(M.metadata_index(meta), "metadata", ["recording_id", "system_id", "payload_type", "packet_id"])]
-    for name, fn in META_TABLES.items():
-        rows = fn(meta)
-        if name == "lcs":
-            rows = rows.join(meta.filter(F.col("payload_type") == LCS_CMD).select(*META_KEY, "landed_at"), META_KEY)
-        writes.append((rows, name, META_KEY))
-    # The typed tables are independent: their small write jobs run side by side.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        done = [pool.submit(_append_new, spark, rows, tables.path(name), key) for rows, name, key in writes]
-        for d in done:
-            d.result()
-    touched = meta.filter(F.col("payload_type") == LCS_CMD).select("recording_id").distinct()
-    if not touched.take(1):
-        return
-    lcs = spark.read.parquet(tables.path("lcs")).join(touched, "recording_id", "left_semi")
+    L.quarantine(raw).write.mode("overwrite").parquet(f"{tables.path('quarantine')}/batch={batch}")
+    table, rows = tables.table("packets"), L.land_packets(raw)
+    stored = table.current(spark, before=batch).join(raw.select("recording_id").distinct(), "recording_id", "left_semi")
+    known = stored.select(*L.PACKET_KEY, F.col("landed_at").alias("__at"))
+    met = rows.join(known, L.PACKET_KEY, "left").filter(F.col("__at").isNull() | (F.col("landed_at") <= F.col("__at"))).persist()
+    ties = met.filter(F.col("landed_at") == F.col("__at"))
+    worse = ties.select(*L.PACKET_KEY, "payload").join(stored.select(*L.PACKET_KEY, F.col("payload").alias("__p")), L.PACKET_KEY)
+    worse = None if ties.isEmpty() else worse.filter(F.col("payload") >= F.col("__p")).select(*L.PACKET_KEY)
+    kept = met if worse is None else met.join(worse, L.PACKET_KEY, "left_anti")
+    replaced = kept.filter(F.col("__at").isNotNull())
+    side_by_side(lambda: table.write(kept.drop("__at"), batch), lambda: table.withdraw(replaced, batch))
+    met.unpersist()
+
+
+def of_batch(df: DataFrame, batch: int) -> DataFrame:
+    return df.filter(F.col("batch") == batch).drop("batch")
+
+
+def metadata_batch(spark: SparkSession, tables: LiveTables, batch: int) -> None:
+    """Route the batch's metadata into the typed tables; work out the configuration of recordings whose commands changed."""
+    packets = tables.table("packets")
+    new = L.meta_packets(of_batch(packets.current(spark, before=batch + 1), batch)).persist()
+    gone = packets.withdrawn(spark).filter(F.col("batch") == batch)
+    index = tables.table("metadata")
+    writes = [lambda: index.write(M.metadata_index(new), batch), lambda: index.withdraw(gone, batch)]
+    for name, (typed, _) in TYPED.items():
+        folder = f"{tables.path(name)}/batch={batch}"
+        writes.append(lambda t=typed, f=folder: t(new).write.mode("overwrite").partitionBy("recording_id").parquet(f))
+    side_by_side(*writes)
+    commands = F.col("payload_type") == LCS_CMD
+    touched = new.filter(commands).select("recording_id").union(gone.filter(commands).select("recording_id")).distinct()
+    stored = packets.current(spark, before=batch + 1).filter(commands).join(touched, "recording_id", "left_semi")
+    lcs = M.lcs_packets(stored).persist()
     eos = C.eos_packets(lcs)
-    eos_at = eos.join(
-        lcs.select("recording_id", F.col("packet_id").alias("eos_packet_id"), F.col("landed_at").alias("eos_landed_at")),
-        ["recording_id", "eos_packet_id"],
-        "left",
-    ).groupBy("recording_id", "eos_packet_id").agg(F.min("eos_landed_at").alias("eos_landed_at"))
-    state = C.config_state_of(C.parse_lines(lcs), eos)
-    config = C.channel_config_of(eos, state)
-    dyn = {"partitionOverwriteMode": "dynamic"}
-    config.write.mode("overwrite").options(**dyn).partitionBy("recording_id").parquet(tables.path("channel_config"))
-    eos_at.write.mode("overwrite").options(**dyn).partitionBy("recording_id").parquet(tables.path("eos"))
-
-
-def decode_batch(spark: SparkSession, batch_valid: DataFrame, tables: LiveTables) -> None:
-    """Decode the channel packets of configured recordings landed no earlier than
-    their ``state eos`` packet; a newly configured recording also gets its packets
-    landed before this batch.
-
-    The ``backlog`` table names recordings whose earlier packets are decoded.  It
-    is written last, so a replay after a failure decodes them again."""
-    eos = _read(spark, tables.path("eos"))
-    if eos is None:
-        return
-    eos = eos.filter(F.col("eos_packet_id").isNotNull()).select("recording_id", "eos_landed_at")
-    caught_up = _read(spark, tables.path("backlog"), T.StructType([T.StructField("recording_id", T.StringType())]))
-    newly = eos.select("recording_id").distinct()
-    if caught_up is not None:
-        newly = newly.join(caught_up, "recording_id", "left_anti")
-    newly = newly.checkpoint(eager=True)
-    data = L.data_packets(batch_valid).select(*L.LANDED_COLUMNS)
-    backlog = L.data_packets(spark.read.parquet(tables.path("packets"))).join(newly, "recording_id", "left_semi")
-    cand = data.unionByName(backlog.select(*L.LANDED_COLUMNS)).dropDuplicates(L.DATA_KEY)
-    kept = cand.join(eos, "recording_id").filter(F.col("landed_at") >= F.col("eos_landed_at"))
-    d = decode(kept.drop("eos_landed_at"))
+    landed = stored.select("recording_id", F.col("packet_id").alias("eos_packet_id"), F.col("landed_at").alias("eos_landed_at"))
+    at = eos.join(landed, ["recording_id", "eos_packet_id"], "left")
+    at = at.groupBy("recording_id", "eos_packet_id").agg(F.min("eos_landed_at").alias("eos_landed_at"))
+    config = C.channel_config_of(eos, C.config_state_of(C.parse_lines(lcs), eos))
+    ends, configs = tables.table("eos"), tables.table("channel_config")
+    side_by_side(
+        lambda: ends.write(at, batch),
+        lambda: ends.withdraw(touched, batch),
+        lambda: configs.write(config, batch),
+        lambda: configs.withdraw(touched, batch),
+    )
+    lcs.unpersist()
+    new.unpersist()
+
+
+def typed(spark: SparkSession, tables: LiveTables, name: str) -> DataFrame:
+    """One of the typed metadata tables (a key of TYPED) as it is now."""
+    of, kind = TYPED[name]
+    packets, key = tables.table("packets"), ["recording_id", "system_id", "packet_id"]
+    schema = of(packets.current(spark).limit(0)).schema.add("batch", "long")
+    r, g = spark.read.schema(schema).parquet(tables.path(name)).alias("r"), packets.withdrawn(spark).filter(F.col("payload_type") == kind).alias("g")
+    same = [F.col(f"r.{k}") == F.col(f"g.{k}") for k in key]
+    return r.join(g, [*same, F.col("g.batch") > F.col("r.batch")], "left_anti").drop("batch")
+
+
+def decode_batch(spark: SparkSession, tables: LiveTables, batch: int) -> None:
+    """Decode channel packets of configured recordings that landed no earlier than their ``state eos`` packet.
+
+    Those are the batch's own packets, and stored ones of recordings whose configuration now ends at another time; stored
+    packets that landed before the new end are withdrawn, as are replaced ones.
+    """
+    table, ends = tables.table("decoded"), tables.table("eos")
+    packets = L.data_packets(tables.table("packets").current(spark, before=batch + 1))
+    now = ends.current(spark, before=batch + 1).select("recording_id", F.col("eos_landed_at").alias("__now"))
+    was = ends.current(spark, before=batch).select("recording_id", F.col("eos_landed_at").alias("__was"))
+    moved = now.join(was, "recording_id", "left").filter(~F.col("__now").eqNullSafe(F.col("__was"))).persist()
+    counts = lambda end: F.coalesce(F.col("landed_at") >= F.col(end), F.lit(False))
+    kept = packets.filter(F.col("batch") == batch).join(now, "recording_id").filter(counts("__now")).select(*L.LANDED_COLUMNS)
+    gone = tables.table("packets").withdrawn(spark).filter((F.col("batch") == batch) & (F.col("payload_type") == 2)).select(*L.DATA_KEY)
+    if not moved.isEmpty():
+        stored = packets.filter(F.col("batch") < batch).join(moved, "recording_id")
+        kept = kept.unionByName(stored.filter(counts("__now") & ~counts("__was")).select(*L.LANDED_COLUMNS))
+        gone = gone.unionByName(stored.filter(counts("__was") & ~counts("__now")).select(*L.DATA_KEY))
+    d = decode(kept)
     zero = F.array_repeat(F.lit(0), F.greatest(F.col("n_samples"), F.lit(0)).cast("int"))
     d = d.withColumn("samples", F.when(F.col("muted"), zero).otherwise(F.col("samples")))
     out = d.select(*L.DATA_KEY, "t0_ns", "decode_error", "muted", "samples", "landed_at")
-    _append_new(spark, out, tables.path("decoded"), L.DATA_KEY)
-    newly.write.mode("append").parquet(tables.path("backlog"))
+    side_by_side(lambda: table.write(out, batch), lambda: table.withdraw(gone, batch))
+    moved.unpersist()
 
 
 def decoded_units(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    """The decoded table with engineering units (``eu``) by each recording's latest
-    configuration, so that a units line that lands late counts for all packets."""
-    decoded = spark.read.schema(DECODED_SCHEMA).parquet(tables.path("decoded"))
-    config = spark.read.schema("recording_id string, channel int, mu_name string, mu_per_volt double")
-    scaled = with_channel_scale(decoded, config.parquet(tables.path("channel_config")))
+    """The decoded table with engineering units (``eu``) by each recording's latest configuration, so that a units line
+    that lands late counts for all packets."""
+    decoded = tables.read(spark, "decoded").drop("batch")
+    scaled = with_channel_scale(decoded, tables.read(spark, "channel_config"))
     return scaled.select(*decoded.columns, eu_expr(F.col("samples"), F.col("mu_per_volt")).alias("eu"))
 
 
@@ -249,15 +198,14 @@ def start_landing(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the landing / metadata / decode stream; returns the StreamingQuery."""
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        raw = batch.persist()
-        valid = land_batch(s, raw, tables, batch_id)
-        metadata_batch(s, valid, tables)
-        decode_batch(s, valid, tables)
-        valid.unpersist()
+    """Start the landing, metadata and decode stream; returns the StreamingQuery."""
+    tables.create(spark)
+
+    def each(rows: DataFrame, batch: int) -> None:
+        s, raw = rows.sparkSession, rows.persist()
+        land_batch(s, raw, tables, batch)
+        metadata_batch(s, tables, batch)
+        decode_batch(s, tables, batch)
         raw.unpersist()
 
     w = read_landing(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(each)
@@ -266,224 +214,8 @@ def start_landing(
     return w.start()
 
 
-# ---------------------------------------------------------------- stateful reblock
-
-BLOCK_SCHEMA = T.StructType(
-    [
-        T.StructField("recording_id", T.StringType()),
-        T.StructField("system_id", T.IntegerType()),
-        T.StructField("channel", T.IntegerType()),
-        T.StructField("block_id", T.LongType()),
-        T.StructField("counts", T.ArrayType(T.IntegerType())),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("next_id", T.LongType()),
-        T.StructField("next_block", T.LongType()),
-        T.StructField("rest", T.ArrayType(T.IntegerType())),
-        T.StructField("buf_ids", T.ArrayType(T.LongType())),
-        T.StructField("buf_samples", T.ArrayType(T.ArrayType(T.IntegerType()))),
-    ]
-)
-
-
-def reblock_state(block_size: int, max_buffer: int, max_blocks: int | None):
-    """State function for ``applyInPandasWithState`` keyed by (recording, system, channel).
-
-    Packets are consumed in packet-id order.  A packet is appended as soon as
-    it is the next id; packets past a gap wait in the buffer.  When the buffer
-    holds more than ``max_buffer`` packets the gap is taken as lost and the
-    smallest buffered id becomes the next one.  ``max_blocks`` stops a channel
-    after that many blocks.
-    """
-
-    def fn(key, pdfs, state):
-        if state.exists:
-            next_id, next_block, rest, buf_ids, buf_samples = state.get
-            buf = dict(zip(buf_ids or [], buf_samples or []))
-            rest = list(rest or [])
-        else:
-            next_id, next_block, rest, buf = None, 0, [], {}
-        for pdf in pdfs:
-            for pid, samples in zip(pdf["packet_id"].tolist(), pdf["samples"].tolist()):
-                pid = int(pid)
-                if next_id is not None and pid < next_id:
-                    continue
-                if max_blocks is not None and next_block >= max_blocks:
-                    continue
-                buf[pid] = [] if samples is None else [int(x) for x in samples]
-        if next_id is None and buf:
-            next_id = min(buf)
-        out = []
-        while next_id is not None:
-            if next_id in buf:
-                rest.extend(buf.pop(next_id))
-                next_id += 1
-            elif len(buf) > max_buffer:
-                next_id = min(buf)
-            else:
-                break
-            while len(rest) >= block_size and (max_blocks is None or next_block < max_blocks):
-                out.append((next_block, rest[:block_size]))
-                rest = rest[block_size:]
-                next_block += 1
-            if max_blocks is not None and next_block >= max_blocks:
-                rest, buf = [], {}
-        ids = sorted(buf)
-        state.update((next_id, next_block, rest, ids, [buf[i] for i in ids]))
-        if out:
-            rec, sys_id, ch = key
-            yield pd.DataFrame(
-                {
-                    "recording_id": [rec] * len(out),
-                    "system_id": [int(sys_id)] * len(out),
-                    "channel": [int(ch)] * len(out),
-                    "block_id": [b for b, _ in out],
-                    "counts": [c for _, c in out],
-                }
-            )
-
-    return fn
-
-
-def start_reblock(
-    spark: SparkSession,
-    tables: LiveTables,
-    checkpoint: str,
-    block_size: int = BLOCK_SIZE,
-    max_buffer: int = 4096,
-    max_blocks: int | None = None,
-    available_now: bool = True,
-    processing_time: str = "10 seconds",
-):
-    """Start the stateful reblock stream over the decoded table; returns the query.
-
-    With ``available_now`` the query consumes what is there and ends; otherwise
-    it runs on a ``processing_time`` trigger until stopped (see
-    ``stop_when_bounded`` for a capture with a block limit).
-    """
-    _mkdirs(spark, tables.path("decoded"))
-    src = spark.readStream.schema(DECODED_SCHEMA).parquet(tables.path("decoded")).select(
-        "recording_id", "system_id", "channel", "packet_id", "samples"
-    )
-    blocks = src.groupBy("recording_id", "system_id", "channel").applyInPandasWithState(
-        reblock_state(block_size, max_buffer, max_blocks),
-        BLOCK_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    w = blocks.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    w = w.option("path", tables.path("blocks_stream"))
-    w = w.partitionBy("recording_id").outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start()
-
-
-def complete_blocks(spark: SparkSession, tables: LiveTables, block_size: int = BLOCK_SIZE, max_blocks: int | None = None) -> DataFrame:
-    """Once input is exhausted: the final block table, equal to batch reblock over
-    the kept packets.
-
-    The stream emits each block once, as soon as it is complete; blocks held
-    behind gaps (lost packets) are only known at the end, and a packet that
-    lands late with an id below what a channel already consumed shifts that
-    channel's series.  The final table is therefore cut once more from the
-    decoded table; ``revised_blocks`` lists the streamed blocks it replaced.
-    """
-    series = spark.read.parquet(tables.path("decoded")).select(*L.DATA_KEY, "samples")
-    full = R.reblock_series(series, block_size)
-    if max_blocks is not None:
-        full = full.filter(F.col("block_id") < max_blocks)
-    full.write.mode("overwrite").partitionBy("recording_id").parquet(tables.path("blocks"))
-    return spark.read.schema(BLOCK_SCHEMA).parquet(tables.path("blocks"))
-
-
-def revised_blocks(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    """Streamed blocks that the final block table does not hold as streamed."""
-    streamed = _read(spark, tables.path("blocks_stream"), BLOCK_SCHEMA)
-    final = spark.read.schema(BLOCK_SCHEMA).parquet(tables.path("blocks"))
-    if streamed is None:
-        return final.limit(0)
-    return streamed.exceptAll(final)
-
-
-def chunks(spark: SparkSession, tables: LiveTables, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Aligned engineering-unit chunks from the block table: a block is kept when
-    all 16 channels of its recording and system have it."""
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(tables.path("blocks")).filter(F.col("channel").between(0, N_CHANNELS - 1))
-    full = blocks.groupBy("recording_id", "system_id", "block_id").agg(F.count(F.lit(1)).alias("__n")).filter(
-        F.col("__n") == N_CHANNELS
-    )
-    kept = blocks.join(full.select("recording_id", "system_id", "block_id"), ["recording_id", "system_id", "block_id"], "left_semi")
-    config = spark.read.parquet(tables.path("channel_config"))
-    k = with_channel_scale(kept, config)
-    return k.select("recording_id", "system_id", "block_id", "channel", eu_expr(F.col("counts"), F.col("mu_per_volt")).alias("v"))
-
-
-def bounded_recordings_pending(spark: SparkSession, tables: LiveTables, max_blocks: int) -> DataFrame:
-    """Configured (recording, system) pairs whose streamed blocks do not yet hold
-    ``max_blocks`` blocks on all 16 channels.  A recording without decoded packets
-    is pending too, with a null system; so is one null row while none is configured."""
-    eos = _read(spark, tables.path("eos"))
-    configured = None if eos is None else eos.filter(F.col("eos_packet_id").isNotNull()).select("recording_id").distinct()
-    if configured is None or configured.isEmpty():
-        return spark.createDataFrame([(None, None)], "recording_id string, system_id int")
-    decoded = _read(spark, tables.path("decoded"), DECODED_SCHEMA)
-    if decoded is None:
-        return configured.withColumn("system_id", F.lit(None).cast("int"))
-    pairs = configured.join(decoded.select("recording_id", "system_id").distinct(), "recording_id", "left")
-    blocks = _read(spark, tables.path("blocks_stream"), BLOCK_SCHEMA)
-    if blocks is None:
-        return pairs
-    full = (
-        blocks.filter(F.col("channel").between(0, N_CHANNELS - 1) & (F.col("block_id") < max_blocks))
-        .groupBy("recording_id", "system_id", "block_id")
-        .agg(F.count_distinct("channel").alias("__ch"))
-        .filter(F.col("__ch") == N_CHANNELS)
-        .groupBy("recording_id", "system_id")
-        .agg(F.count(F.lit(1)).alias("__blocks"))
-        .filter(F.col("__blocks") >= max_blocks)
-    )
-    return pairs.join(full, ["recording_id", "system_id"], "left_anti")
-
-
-def stop_when_bounded(
-    spark: SparkSession,
-    query,
-    tables: LiveTables,
-    max_blocks: int,
-    poll_seconds: float = 10.0,
-    idle_polls: int = 3,
-    all_landed: bool = False,
-) -> None:
-    """Stop a running reblock query once every configured recording and system
-    holds ``max_blocks`` aligned blocks, or once its input is exhausted (no new
-    rows for ``idle_polls`` consecutive polls after the first rows, or from the
-    start if ``all_landed`` says that no more will come).  Only a small count is
-    read per poll; the data stays in the tables."""
-    idle, begun = 0, all_landed
-    while query.isActive:
-        query.awaitTermination(poll_seconds)
-        if not query.isActive:
-            break
-        if bounded_recordings_pending(spark, tables, max_blocks).isEmpty():
-            query.stop()
-            break
-        progress = query.recentProgress
-        rows = progress[-1].get("numInputRows", 0) if progress else 0
-        begun = begun or any(p.get("numInputRows", 0) for p in progress)
-        idle = idle + 1 if begun and rows == 0 else 0
-        if idle >= idle_polls:
-            query.stop()
-            break
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def wait(query) -> None:
     """Block until a started query has consumed its input (availableNow) or stopped."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-

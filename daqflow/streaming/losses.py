@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ..operators.gap_fill import fill_gaps, lost_ranges
 from ..operators.landing import DATA_KEY
 from ..operators.summary import CHANNEL_KEY, SYS_KEY
-from .live import DECODED_SCHEMA, LiveTables, _mkdirs
+from .live import LiveTables
+from .versions import make_folder
 
 EXTENT_SCHEMA = "recording_id string, system_id int, channel int, first_id long, last_id long"
 LATE_SCHEMA = "recording_id string, system_id int, channel int, packet_id long, batch long"
@@ -23,7 +24,7 @@ class PacketLoss(RuntimeError):
 
 
 def decoded(spark: SparkSession, tables: LiveTables) -> DataFrame:
-    return spark.read.schema(DECODED_SCHEMA).parquet(tables.path("decoded"))
+    return tables.read(spark, "decoded").drop("batch")
 
 
 def filled(spark: SparkSession, tables: LiveTables) -> DataFrame:
@@ -43,12 +44,12 @@ def start_loss_watch(spark: SparkSession, tables: LiveTables, checkpoint: str, f
     replay after a failure replaces them. With ``fail_on_loss`` the query ends with ``PacketLoss`` once a micro-batch
     leaves a recording with missing packets; those that filled a gap before that are no loss.
     """
-    _mkdirs(spark, tables.path("decoded"))
-    _mkdirs(spark, tables.path("late_fills"))
+    tables.create(spark)
+    make_folder(spark, tables.path("late_fills"))
 
     def each(batch: DataFrame, number: int) -> None:
         s = batch.sparkSession
-        new = batch.select(*DATA_KEY).persist()
+        new = batch.select(*DATA_KEY).distinct().join(decoded(s, tables).select(*DATA_KEY), DATA_KEY, "left_semi").persist()
         now = new.groupBy(*CHANNEL_KEY).agg(F.min("packet_id").alias("first_id"), F.max("packet_id").alias("last_id"))
         folder = f"{tables.path('id_ranges')}/batch="
         before = s.read.schema(EXTENT_SCHEMA).parquet(f"{folder}{number - 1}") if number else s.createDataFrame([], EXTENT_SCHEMA)
@@ -65,6 +66,6 @@ def start_loss_watch(spark: SparkSession, tables: LiveTables, checkpoint: str, f
                 raise PacketLoss(f"packets {lost.first_id} to {lost.last_id} of channel {lost.channel}, recording {lost.recording_id}")
         new.unpersist()
 
-    stream = spark.readStream.schema(DECODED_SCHEMA).parquet(tables.path("decoded")).writeStream.foreachBatch(each)
+    stream = tables.table("decoded").changes(spark).writeStream.foreachBatch(each)
     stream = stream.option("checkpointLocation", checkpoint)
     return (stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="10 seconds")).start()

@@ -47,17 +47,19 @@ def test_zeros_take_the_place_of_lost_packets(spark):
 def test_late_packets_are_reported_once(spark, scratch):
     tables, checkpoint = live.LiveTables(os.path.join(scratch, "tables")), os.path.join(scratch, "watch")
 
-    def land(*packets):
+    tables.create(spark)
+
+    def land(batch, *packets):
         rows = [("r", 1, c, p, [p]) for c, p in packets]
-        spark.createDataFrame(rows, SERIES).write.mode("append").partitionBy("recording_id").parquet(tables.path("decoded"))
+        tables.table("decoded").write(spark.createDataFrame(rows, SERIES), batch)
 
     watch = lambda where, **options: live.wait(losses.start_loss_watch(spark, tables, where, **options))
-    land((0, 1), (0, 4), (1, 2))
+    land(0, (0, 1), (0, 4), (1, 2))
     watch(checkpoint)
     assert losses.late_fills(spark, tables).count() == 0
     with pytest.raises(Exception, match="PacketLoss"):
         watch(os.path.join(scratch, "strict"), fail_on_loss=True)
-    land((0, 3), (1, 5), (2, 2), (0, 0))
+    land(1, (0, 3), (1, 5), (2, 2), (0, 0))
     watch(checkpoint)
     watch(checkpoint)
     assert [(r.channel, r.packet_id, r.batch) for r in losses.late_fills(spark, tables).collect()] == [(0, 3, 1)]

@@ -3,12 +3,13 @@
 import datetime
 import os
 import struct
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from daqflow.streaming import live
+from daqflow.streaming import blocks, live
 
 NOON = datetime.datetime(2026, 3, 2, 12, tzinfo=datetime.timezone.utc)
 
@@ -62,4 +63,62 @@ def test_late_configuration_repeats_and_replay(spark, scratch, monkeypatch, fail
 
 
 def test_capture_waits_for_its_first_recording(spark, scratch):
-    assert not live.bounded_recordings_pending(spark, live.LiveTables(scratch), 1).isEmpty()
+    """A limit of no blocks is reached at once, but not before a recording is configured."""
+    tables = live.LiveTables(os.path.join(scratch, "tables"))
+    query = blocks.start_reblock(spark, tables, os.path.join(scratch, "checkpoint"), max_blocks=0, available_now=False, processing_time="1 second")
+    waiting = threading.Thread(target=blocks.stop_when_full, args=(spark, query, tables, 0, 0.5))
+    waiting.start()
+    waiting.join(8)
+    assert query.isActive
+    query.stop()
+    waiting.join()
+
+
+def follow(spark, scratch, batches, block_size=4):
+    """Land made-up batches one by one, each followed by the block stream; the tables and the replaced blocks after each."""
+    landing, tables = os.path.join(scratch, "landing"), live.LiveTables(os.path.join(scratch, "tables"))
+    os.makedirs(landing)
+    for number, rows in enumerate(batches):
+        _land(landing, number, rows)
+        live.wait(live.start_landing(spark, landing, tables, os.path.join(scratch, "land"), 1))
+        live.wait(blocks.start_reblock(spark, tables, os.path.join(scratch, "cut"), block_size))
+    return tables
+
+
+def cut(spark, tables):
+    return {(r.channel, r.block_id): (r.counts, r.batch) for r in tables.read(spark, "blocks").collect()}
+
+
+def _samples(packet_id, minute, *values):
+    """Data packets with the given samples, as 32-bit words."""
+    words = b"".join(struct.pack("<i", v) for v in values)
+    return _row(2, packet_id, minute, struct.pack("<III", (len(values) + 2) << 8, 0, packet_id) + words)
+
+
+def test_better_copy_replaces_decoded_samples_and_its_blocks_only(spark, scratch):
+    first = [_config(1, 0, b"state eos")] + [_samples(i, 1, i, i, i) for i in range(4, 12)]
+    # Packet 8 again: landed at the same time, smaller payload.
+    tables = follow(spark, scratch, [first, [_samples(8, 1, 7, 7, 7)], [_samples(12, 2, 12), _samples(8, 3, 9, 9, 9)]])
+    assert {r.packet_id: r.samples for r in tables.read(spark, "decoded").collect()}[8] == [7, 7, 7]
+    series = [i if i != 8 else 7 for i in range(4, 12) for _ in range(3)] + [12]
+    found = cut(spark, tables)
+    assert {k: v[0] for k, v in found.items()} == {(0, b): series[4 * b : 4 * b + 4] for b in range(6)}
+    replaced = {(r.block_id, r.batch) for r in blocks.replaced_blocks(spark, tables).collect()}
+    assert {b for b, _ in replaced} == {3} and [found[0, b][1] for b in range(6)] == [0, 0, 0, 1, 0, 0]
+
+
+def test_late_packet_shifts_only_what_follows_it(spark, scratch):
+    rows = [_config(1, 0, b"state eos")] + [_samples(i, 1, i, i) for i in (4, 5, 6, 8, 9)]
+    tables = follow(spark, scratch, [rows, [_samples(7, 3, 7, 7), _samples(10, 2, 10, 10)], [_samples(3, 0, 3)]])
+    series = [3] + [i for i in range(4, 11) for _ in range(2)]
+    assert {k: v[0] for k, v in cut(spark, tables).items()} == {(0, b): series[4 * b : 4 * b + 4] for b in range(3)}
+    # Packet 7 changed the second block only, packet 3 all.
+    assert sorted((r.batch, r.block_id) for r in blocks.replaced_blocks(spark, tables).collect()) == [(1, 1), (2, 0), (2, 1), (2, 2)]
+
+
+def test_earlier_end_of_configuration_that_lands_late_withdraws_packets(spark, scratch):
+    """The first 'state eos' packet (id 2) lands last; only packets that landed no earlier than it stay."""
+    first = [_config(5, 0, b"state eos"), *[_samples(i, i, i, i, i, i) for i in (6, 7, 8)]]
+    tables = follow(spark, scratch, [first, [_config(2, 7, b"state eos"), _samples(9, 9, 9, 9, 9, 9)]])
+    assert {r.packet_id for r in tables.read(spark, "decoded").collect()} == {7, 8, 9}
+    assert {k: v[0][0] for k, v in cut(spark, tables).items()} == {(0, 0): 7, (0, 1): 8, (0, 2): 9}
