@@ -15,6 +15,9 @@ SPACE = r"\s"
 #: tells apart from them, so lengths and matches stay as they are.
 OPEN, INNER, CLOSE, NEUTRAL = "\ue000", "\ue001", "\ue002", "\ue003"
 
+#: Matches of one text that are gathered at a time.
+GROUP = 256
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body names it."""
@@ -40,8 +43,6 @@ def matches(text: Column, pattern: str, kind: int, hint: str | None = None) -> C
 
     def located(pieces: Column) -> Column:
         # Every piece but the first is "head INNER value CLOSE text up to the next match".
-        start = F.struct(F.length(pieces[0]).alias("at"), none.alias("found"))
-
         def step(state: Column, piece: Column) -> Column:
             head = F.substring_index(piece, INNER, 1)
             value = F.substring_index(F.substring_index(piece, CLOSE, 1), INNER, -1)
@@ -51,7 +52,18 @@ def matches(text: Column, pattern: str, kind: int, hint: str | None = None) -> C
             )
             return F.struct((state["at"] + F.length(piece) - 2).alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
-        return F.aggregate(F.slice(pieces, 2, F.size(pieces)), start, step, lambda s: s["found"])
+        # Matches are gathered in groups, each from position 0, so that a text with very many costs no square of their number.
+        empty = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        firsts = F.when(F.size(pieces) > 1, F.sequence(F.lit(2), F.size(pieces), F.lit(GROUP))).otherwise(F.array().cast("array<int>"))
+        groups = F.transform(firsts, lambda i: F.aggregate(F.slice(pieces, i, GROUP), empty, step))
+
+        def shifted(groups: Column) -> Column:
+            places = lambda done, g: F.concat(done, F.array(F.element_at(done, -1) + g["at"]))
+            starts = F.aggregate(groups, F.array(F.length(pieces[0])), places)
+            move = lambda m, by: F.struct((m["start"] + by).alias("start"), m["kind"].alias("kind"), (m["end"] + by).alias("end"), m["head"].alias("head"), m["value"].alias("value"))
+            return F.flatten(F.transform(groups, lambda g, i: F.transform(g["found"], lambda m: move(m, F.get(starts, i)))))
+
+        return bind(groups, shifted)
 
     found = bind(F.split(marked, OPEN), located)
     return F.when(text.rlike(hint or pattern), found).otherwise(none)

@@ -15,7 +15,7 @@ from daqflow.llm.columns import CLOSE, INNER, NEUTRAL, OPEN, bind, matches, save
 KINDS = ["email", "ip", "card", "phone", "context"]
 #: Pattern and a cheaper test for each kind. Matches never start inside a run that an earlier start has covered, so long
 #: runs are read once.
-EMAIL = r"((?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)()"
+EMAIL = r"((?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)()"
 IP = r"((?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)()"
 CARD = r"((?<![0-9])[0-9](?:[\x20-]?[0-9])++)()"
 PHONE = r"(\+[0-9][\x20().0-9-]+[0-9])()"
@@ -24,8 +24,8 @@ LABEL = r"(?<![\p{L}\p{N}_.:=/-])((?![0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{0,4}:)[\p{L}_]
 #: Places where a text is cut: behind white space, behind an opening sign, and at marks.
 CUT = rf"{OPEN}|(?<=\s)(?=[^\s{OPEN}])|(?<=[(\"<\[])(?=[\p{{L}}\p{{N}}])"
 
-#: Patterns or documents up to this number are broadcast.
-BROADCAST_ROWS = 200_000
+#: Patterns or documents up to this number are broadcast, and pairs of numbers.
+BROADCAST_ROWS, BROADCAST_PAIRS = 200_000, 2_000_000
 
 
 def fixed_spans(text: Column) -> Column:
@@ -95,6 +95,9 @@ def places(parts: Column, found: Column) -> Column:
     return F.transform(found, one)
 
 
+USES = "array<struct<at:int,context:bigint,value:bigint,seed:boolean,code:boolean>>"
+
+
 def personal_data(
     docs: DataFrame,
     id: str = "doc_id",
@@ -115,19 +118,22 @@ def personal_data(
     texts = docs.select(F.xxhash64(body).alias("key"), body.alias("body"), fixed_spans(body).alias("fixed"))
     spans = F.transform(fixed_spans(body), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     first = docs.select(F.col(id).alias("id"), F.xxhash64(body).alias("key"), body.alias("body"), spans.alias("fixed"))
-    telling = F.filter(uses(F.col("body"), F.col("fixed")), lambda u: u["seed"] | u["code"])
-    telling = F.transform(telling, lambda u: F.struct(u["context"].alias("context"), u["value"].alias("value")))
-    none = F.array().cast("array<struct<context:bigint,value:bigint>>")
-    base = saved(first.select("id", "key", "fixed", F.when(F.col("body").rlike("[0-9@]"), telling).otherwise(none).alias("telling")))
-
-    tried = base.select(F.explode("telling").alias("t")).select("t.*").distinct().groupBy("context").agg(F.count("value").alias("n"))
-    tried = saved(tried.where(F.col("n") >= min_support).select("context"))
-    # An occurrence is a place in a text, so copies of the text add none.
-    every = texts.select("key", uses(F.col("body"), F.col("fixed")).alias("all")).select("key", F.explode("all").alias("u")).select("key", "u.*")
-    every = saved(every.join(small(tried, BROADCAST_ROWS), "context").distinct())
-    sizes = every.groupBy("context").agg(F.count("context").alias("size"))
-    links = every.groupBy("context", "value").agg(F.count("value").alias("uses"), F.max("code").alias("code"), F.max("seed").cast("double").alias("score"))
-    links = saved(links.join(sizes, "context"))
+    telling = F.filter(uses(F.col("body"), F.col("fixed")), lambda u: u["seed"] | u["code"]).cast(USES)
+    base = saved(first.select("id", "key", "fixed", F.when(F.col("body").rlike("[0-9@]"), telling).otherwise(F.array().cast(USES)).alias("telling")))
+
+    # Only seeds and words with four digits can be known values. An occurrence is a place in a text; copies add none.
+    links = base.where(F.size("telling") > 0).groupBy("key").agg(F.first("telling").alias("telling"))
+    links = links.select(F.explode("telling").alias("u")).select("u.*").groupBy("context", "value")
+    links = saved(links.agg(F.count("value").alias("uses"), F.max("code").alias("code"), F.max("seed").alias("seed"), F.max("seed").cast("double").alias("score")))
+    tried = links.groupBy("context").agg(F.count("value").alias("n"), F.sum("uses").alias("most")).where(F.col("n") >= min_support)
+    tried = saved(tried.select("context", "most"))
+    # Of all other words, only their number behind each pattern matters. A text with n copies counts one n-th in each. All
+    # pairs of words are counted before the patterns tried are picked, as these become most of them in a large corpus.
+    copies = saved(base.groupBy("key").agg(F.count("key").alias("copies")).where("copies > 1"))
+    behind = texts.join(small(copies, BROADCAST_PAIRS), "key", "left").select("copies", F.explode(F.transform(uses(F.col("body"), F.col("fixed")), lambda u: u["context"])).alias("context"))
+    sizes = behind.groupBy("context").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("size")).join(tried, "context")
+    # A pattern can only be trusted if enough of what follows it may be known.
+    links = saved(links.join(sizes.where(F.col("most") >= min_trust * F.col("size")).select("context", "size"), "context"))
 
     def trusted(links: DataFrame) -> DataFrame:
         score = F.when(F.col("score") >= min_trust, F.col("score")).otherwise(0.0)
@@ -137,9 +143,16 @@ def personal_data(
     for _ in range(rounds):
         doubt = F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999999)))))
         scores = links.where("code").join(trusted(links), "context").groupBy("value").agg((1 - doubt).alias("new"))
-        links = saved(links.join(scores, "value", "left").select("context", "value", "uses", "code", "size", F.greatest("score", "new").alias("score")))
-    unseen = links.join(trusted(links), "context").where((F.col("score") >= min_trust) | (F.col("trust") >= min_trust)).select("context", "value")
-    found = saved(every.where("not seed").join(unseen, ["context", "value"]).groupBy("key").agg(F.collect_set("at").alias("found")))
+        links = saved(links.join(scores, "value", "left").select("context", "value", "uses", "code", "seed", "size", F.greatest("score", "new").alias("score")))
+    open_ = saved(trusted(links).where(F.col("trust") >= min_trust).select("context"))
+    known = saved(links.where(F.col("code") & ~F.col("seed") & (F.col("score") >= min_trust)).select("value").distinct())
+    if open_.isEmpty() and known.isEmpty():
+        return base.select("id", "key", F.col("fixed").alias("spans"))
+    every = texts.select("key", F.explode(uses(F.col("body"), F.col("fixed"))).alias("u")).select("key", "u.*").where("not seed")
+    every = every.join(small(tried.select("context"), BROADCAST_PAIRS), "context")
+    every = every.join(small(open_.withColumn("open", F.lit(True)), BROADCAST_PAIRS), "context", "left")
+    every = every.join(small(known.withColumn("known", F.lit(True)), BROADCAST_PAIRS), "value", "left").where("open or known")
+    found = saved(every.groupBy("key").agg(F.collect_set("at").alias("found")))
     more = texts.join(small(found, BROADCAST_ROWS), "key").select("key", "found", pieces(F.col("body"), F.col("fixed")).alias("parts"))
     more = more.select("key", places(F.col("parts"), F.col("found")).alias("more")).dropDuplicates(["key"])
     return base.join(more, "key", "left").select("id", "key", F.when(F.col("more").isNull(), F.col("fixed")).otherwise(F.concat("fixed", "more")).alias("spans"))

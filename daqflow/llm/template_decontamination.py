@@ -7,6 +7,8 @@ over the whole document or in one stretch of it.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,23 +27,28 @@ UNITS = (
     "degree degrees celsius fahrenheit kelvin watt watts kilowatt kilowatts volt volts amp amps ampere amperes ohm ohms joule joules "
     "calorie calories newton newtons pascal pascals hertz knot knots byte bytes kilobyte kilobytes megabyte megabytes gigabyte gigabytes"
 ).split()
-PUNCTUATION = r"[\p{Punct}¡¿«»“”‘’…–—]+"
+NUMBERS = (
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
+).split()
+PUNCTUATION = string.punctuation + "¡¿«»“”‘’…–—"
 #: Rows of benchmark windows, or of candidate documents, up to which they are broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
 def plain_words(text: Column) -> Column:
     """Words of a text without punctuation."""
-    return words(F.regexp_replace(text, PUNCTUATION, ""))
+    return words(F.translate(text, PUNCTUATION, ""))
 
 
 def template_words(plain: Column) -> Column:
-    """Words with placeholders for numbers (first a digit), names (first a capital, and not all capitals) and units."""
+    """Words with placeholders for numbers (first a digit, or a number word), names (first a capital, and not all capitals) and units."""
 
     def template(w: Column) -> Column:
         first = F.substring(w, 1, 1)
         slot = F.when(w.between("0", ":"), NUMBER).when((first != F.lower(first)) & ((w != F.upper(w)) | (F.length(w) == 1)), NAME)
-        return slot.when(F.lower(w).isin(UNITS), UNIT).otherwise(F.lower(w))
+        listed = F.when(F.lower(w).isin(NUMBERS), NUMBER).otherwise(UNIT)
+        return slot.when(F.lower(w).isin(UNITS + NUMBERS), listed).otherwise(F.lower(w))
 
     return F.transform(plain, template)
 
