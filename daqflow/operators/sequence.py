@@ -176,3 +176,15 @@ def previous_two(
         out["prev_" + c] = p1.getField(c)
         out["prev2_" + c] = p2.getField(c)
     return j.withColumns(out).drop(b, "__p1", "__p2", "__n1", "__n2", "__c1", "__c2")
+
+
+def least_before(df: DataFrame, part: list[str], order: str, value: str, out: str, backwards: bool = False, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``out`` = least ``value`` over all earlier rows (by ``order``) of the same ``part``, or all later ones if ``backwards``."""
+    b = "__bucket"
+    along = (lambda c: F.col(c).desc()) if backwards else F.col
+    d = df.withColumn(b, floor_div(F.col(order), bucket))
+    wb = Window.partitionBy(*part).orderBy(along(b)).rowsBetween(Window.unboundedPreceding, -1)
+    carry = d.groupBy(*part, b).agg(F.min(value).alias("__least")).select(*part, b, F.min("__least").over(wb).alias("__carry"))
+    wi = Window.partitionBy(*part, b).orderBy(along(order)).rowsBetween(Window.unboundedPreceding, -1)
+    inner = d.withColumn("__inner", F.min(value).over(wi))
+    return inner.join(carry, [*part, b], "left").withColumn(out, F.least("__carry", "__inner")).drop(b, "__carry", "__inner")
