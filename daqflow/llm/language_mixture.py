@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 #: N-grams of this many bytes fall into this many bins.
 SIZE, BINS = 4, 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def bins(text: str) -> np.ndarray:
@@ -103,7 +101,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], id: str = "do
         for texts in parts:
             rows = []
             for body in texts:
-                if body is None or not names or not LETTER.search(body):
+                if body is None or not names or not any(map(str.isalpha, body)):
                     rows.append(("und", 0.0, {}))
                     continue
                 shares = proportions(body, shared.value)

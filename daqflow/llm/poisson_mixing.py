@@ -48,7 +48,7 @@ def mix(
 
     ``weights`` maps sources to weights; sources it lacks are left out. Without it, weights are source sizes to the power
     ``flatten``, which lifts small sources. Each document appears as often as a Poisson variable with its source's mean
-    rate says, inverted at a hash of its id, so reruns agree. Rows keep their columns and gain ``copy``, from 0; an
+    rate says, inverted at a hash of its id, or of its text if it has none, so reruns agree. Rows keep their columns and gain ``copy``, from 0; an
     input column of that name is replaced. A null source is a source of its own. Repeated rows are drawn alike.
     """
 
@@ -60,11 +60,13 @@ def mix(
     rates = source_rates(docs, source, text, weights, flatten).where("share > 0").select(F.col("source").alias("_source"), below("rate").alias("_below"))
     rates = rates.persist()
     small = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    even = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id)), 11) / F.lit(float(1 << 53))
+    # Rows without an id are told apart by their text.
+    named = lambda *more: F.when(F.col(id).isNull(), F.xxhash64(*more, F.col(text))).otherwise(F.xxhash64(*more[:1], F.col(id), *more[1:]))
+    even = F.shiftrightunsigned(named(F.lit(seed)), 11) / F.lit(float(1 << 53))
     joined = docs.join(F.broadcast(rates) if small else rates, F.col(source).eqNullSafe(F.col("_source")))
     times = F.size(F.filter("_below", lambda p: p <= even))
     kept = [F.col(c) for c in docs.columns if c != "copy"]
     copies = joined.withColumn("_times", times).where("_times > 0").select(*kept, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("copy"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = F.xxhash64(F.lit(seed + 1), F.col(id), F.col("copy"))
+    order = named(F.lit(seed + 1), F.col("copy"))
     return copies.repartition(parts, order).sortWithinPartitions(F.xxhash64(order))
