@@ -182,14 +182,19 @@ def chains(pieces: DataFrame) -> DataFrame:
     return pieces.mapInPandas(scan, "file string, lo long, hi long, start array<long>, followed array<boolean>, leaves array<long>")
 
 
-def entries(chained: DataFrame) -> DataFrame:
+def entries(chained: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Where reading enters each piece (``offset``) and whether it is ``searching`` for a packet there.
 
-    One small row for each piece of a file meets in a task; the files' bytes do not.
+    Reading begins behind the header, or where ``starts`` (file, offset, searching) says for each file. One small row for
+    each piece of a file meets in a task; the files' bytes do not.
     """
+    if starts is None:
+        chained = chained.withColumns({"offset": F.lit(FIRST_PACKET), "searching": F.lit(False)})
+    else:
+        chained = chained.join(starts, "file")
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
-        offset, searching, rows = FIRST_PACKET, False, []
+        offset, searching, rows = int(part["offset"].iloc[0]), bool(part["searching"].iloc[0]), []
         for r in part.sort_values("lo").itertuples(index=False):
             if offset >= r.hi:
                 continue
@@ -205,7 +210,7 @@ def entries(chained: DataFrame) -> DataFrame:
     return chained.groupBy("file").applyInPandas(link, "file string, lo long, offset long, searching boolean")
 
 
-def packets(pieces: DataFrame) -> DataFrame:
+def packets(pieces: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Every packet of the files, and every skipped byte range as a row without packet type whose payload is its bytes.
 
     A range that goes on in the next piece gives one row for each. Packets written twice give two rows. Files that end
@@ -219,7 +224,7 @@ def packets(pieces: DataFrame) -> DataFrame:
                 taken, skipped = p.read(r["offset"], r["searching"])
                 yield _rows(r["file"], p, np.asarray(taken, np.int64), skipped)
 
-    entered = pieces.join(entries(chains(pieces)), ["file", "lo"])
+    entered = pieces.join(entries(chains(pieces), starts), ["file", "lo"])
     return entered.mapInArrow(read, PACKET)
 
 
