@@ -371,6 +371,12 @@ def export_recording_files(spark, base, block_size: int = BLOCK_SIZE):
     return chunks.select(F.col("recording_id").cast("long").alias("file_id"), "system_id", "block_id", "channel", "v")
 
 
+def repair_recording_files(spark, base):
+    """Whole recording files in place of damaged or never closed ones, with a footer computed from their packets."""
+    new = jobs.repair_files(read_from(spark, base, "raw_files"), "file_id", "file_name", "content", scratch_path(spark, "repaired"))
+    return new.select(F.col("recording_id").cast("long").alias("file_id"), "content", "packets", "dropped_bytes")
+
+
 def export_chunks_roundtrip(spark, base):
     """Datasets of long and of short blocks, written, read back and compared with values computed afresh."""
     valid, path = valid_packets(spark, base), scratch_path(spark, "export-check")

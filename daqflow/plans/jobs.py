@@ -23,9 +23,11 @@ from ..operators import landing as L
 from ..operators import meta as M
 from ..operators import overwrite as O
 from ..operators import reblock as R
+from ..operators import repair as RP
 from ..operators import scale as S
 from ..operators import summary as Y
 from ..sources import recording_file as RF
+from ..sources.file_writer import WholeFiles
 from ..sources.tables import PACKETS_SCHEMA, read_packets
 
 
@@ -192,6 +194,32 @@ def export_files(files: DataFrame, file: str, content: str, out_path: str, block
     return read_chunks(spark, out_path).join(files.select(F.col(file).cast("string").alias("recording_id")), "recording_id", "left_semi")
 
 
+def repair_files(files: DataFrame, file: str, name: str, content: str, out_path: str) -> DataFrame:
+    """Write a whole file for each damaged or unclosed one (see ``repaired_files``); returns them with what was left out.
+
+    New files go to ``files`` below ``out_path`` under their old names, all at once when the last is done. Names that occur
+    twice get their file's id as a folder. ``not_repaired`` lists the files that end inside their header.
+    """
+    spark = files.sparkSession
+    spark.dataSource.register(WholeFiles)
+    old = files.select(F.col(file).cast("string").alias("recording_id"), F.col(name).alias("file_name"), F.col(content).alias("content"))
+    size = F.coalesce(F.octet_length("content"), F.lit(0))
+    short = old.where(size < RF.FIRST_PACKET).select("recording_id", "file_name", size.alias("file_bytes"))
+    short.write.mode("overwrite").parquet(os.path.join(out_path, "not_repaired"))
+    scanned, repaired = scratch_path(spark, "scanned-files"), scratch_path(spark, "repaired-files")
+    found = RF.packets(RF.pieces_of_table(old, "recording_id", "content")).withColumnRenamed("file", "recording_id")
+    found.write.parquet(scanned)
+    new = RP.repaired_files(old, spark.read.schema(found.schema).parquet(scanned))
+    new.write.parquet(repaired)
+    new = spark.read.schema(new.schema).parquet(repaired)
+    once = old.groupBy("file_name").agg(F.count("*").alias("__n"))
+    names = old.select("recording_id", "file_name").join(once, "file_name")
+    target = F.when(F.col("__n") > 1, F.concat_ws("/", "recording_id", "file_name")).otherwise(F.col("file_name"))
+    named = new.join(names, "recording_id").select(target.alias("file_name"), "content")
+    named.write.format("whole_files").mode("append").save(os.path.join(out_path, "files"))
+    return new
+
+
 def read_chunks(spark: SparkSession, out_path: str) -> DataFrame:
     """The chunks of a written dataset."""
     schema = "recording_id string, system_id int, block_id long, channel int, v array<float>"
