@@ -22,6 +22,7 @@ from ..operators import meta as M
 from ..operators import overwrite as O
 from ..operators import reblock as R
 from ..operators import scale as S
+from ..operators import self_test as ST
 from ..operators import signal as G
 from ..operators import summary as Y
 from ..operators import timing as TM
@@ -371,6 +372,14 @@ def export_recording_files(spark, base, block_size: int = BLOCK_SIZE):
     return chunks.select(F.col("recording_id").cast("long").alias("file_id"), "system_id", "block_id", "channel", "v")
 
 
+def self_test_report(spark, base):
+    """Offset, amplitude and phase of the test sine on every channel of whole recording files, and what remains."""
+    found = scan_recording_files(spark, base).withColumnRenamed("file", "recording_id")
+    valid = L.land_packets(found.withColumn("landed_at", F.timestamp_micros("byte_offset")))
+    out = ST.self_test_report(valid)
+    return out.select(F.col("recording_id").cast("long").alias("file_id"), *out.columns[1:])
+
+
 def repair_recording_files(spark, base):
     """Whole recording files in place of damaged or never closed ones, with a footer computed from their packets."""
     new = jobs.repair_files(read_from(spark, base, "raw_files"), "file_id", "file_name", "content", scratch_path(spark, "repaired"))
