@@ -69,6 +69,11 @@ def matches(text: Column, pattern: str, kind: int, hint: str | None = None) -> C
     return F.when(text.rlike(hint or pattern), found).otherwise(none)
 
 
+def span_count(spans: Column, kind: int) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def span_text(spans: Column, kinds: list[str]) -> Column:
     """``kind:start:end`` of every span by start, then kind, joined by commas."""
     names = F.array(*[F.lit(k) for k in kinds])

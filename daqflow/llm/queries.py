@@ -20,7 +20,7 @@ from daqflow.llm import (
     token_counts,
     toxicity_ftrl,
 )
-from daqflow.llm.columns import span_text
+from daqflow.llm.columns import span_count, span_text
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secret_markov.secrets(documents(spark, folder))
     kinds = secret_markov.KINDS
     base = F.filter("spans", lambda s: s["kind"] < 3)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kinds[k]}") for k in range(3)]
+    counts = [span_count(F.col("spans"), k).alias(f"n_{kinds[k]}") for k in range(3)]
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(span_text(base, kinds), 256).alias("base_sha256"), span_text(F.col("spans"), kinds).alias("spans")
     )
