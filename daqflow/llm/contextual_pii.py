@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daqflow.llm.columns import CLOSE, INNER, NEUTRAL, OPEN, bind, matches, saved, small, span_text
+from daqflow.llm.columns import CLOSE, INNER, NEUTRAL, OPEN, bind, matches, saved, small, span_count, span_text
 
 KINDS = ["email", "ip", "card", "phone", "context"]
 #: Pattern and a cheaper test for each kind. Matches never start inside a run that an earlier start has covered, so long
@@ -183,5 +183,5 @@ def redact(docs: DataFrame, id: str = "doc_id", text: str = "text", **limits) ->
 def described(found: DataFrame) -> DataFrame:
     """``found`` with ``base`` and ``spans`` as text, and a count for each fixed kind."""
     base = F.filter("spans", lambda s: s["kind"] < 4)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
+    counts = [span_count(F.col("spans"), k).alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
     return found.select("id", *counts, span_text(base, KINDS).alias("base"), span_text(F.col("spans"), KINDS).alias("spans"))
