@@ -122,3 +122,13 @@ def test_earlier_end_of_configuration_that_lands_late_withdraws_packets(spark, s
     tables = follow(spark, scratch, [first, [_config(2, 7, b"state eos"), _samples(9, 9, 9, 9, 9, 9)]])
     assert {r.packet_id for r in tables.read(spark, "decoded").collect()} == {7, 8, 9}
     assert {k: v[0][0] for k, v in cut(spark, tables).items()} == {(0, 0): 7, (0, 1): 8, (0, 2): 9}
+
+
+def test_files_do_not_multiply_with_recordings(spark, scratch):
+    table = live.LiveTables(scratch).table("eos")
+    table.create(spark)
+    rows = spark.range(60).selectExpr("concat('made-up-', id) recording_id", "id eos_packet_id", "timestamp_seconds(id) eos_landed_at")
+    table.write(rows.repartition(2), 0)
+    assert len([f for _, _, files in os.walk(scratch) for f in files if f.endswith(".parquet")]) == 2
+    assert table.current(spark).select("recording_id", "eos_packet_id").exceptAll(rows.select("recording_id", "eos_packet_id")).isEmpty()
+    assert table.current(spark).count() == 60
