@@ -1,8 +1,10 @@
 """Remove byte strings that an earlier document has, by suffix sorting of the passages that may repeat.
 
 In every window of ``size`` bytes, the short string with the smallest hash is its anchor, so equal windows have equal
-anchors. Only passages whose anchors occur twice go on. They are dealt out by anchor, so equal windows meet in one shard,
-where copies collapse and induced sorting puts equal strings side by side.
+anchors at equal places. Windows of one anchor that have it in the same half share most of their bytes, their core. Only
+passages whose cores occur twice go on: two or three words that meet again by chance, as they do ever more often in a
+growing corpus, are not enough. Passages are dealt out by anchor, so equal windows meet in one shard, where copies collapse
+and induced sorting puts equal strings side by side.
 """
 
 from __future__ import annotations
@@ -25,14 +27,38 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def squeezed(raw: bytes) -> bytes:
+    """Bytes in little room, behind their length."""
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd").compress(raw, asbytes=True)
+
+
+def restored(squeezed: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), asbytes=True)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as the steps between them, their lowest bytes first, then the next ones, which are mostly zeros."""
+    return squeezed(np.diff(numbers, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a packed column, and for each its row."""
+    steps = [np.frombuffer(restored(b), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for b in column.to_pylist()]
+    numbers = np.concatenate([np.cumsum(s) for s in steps]) if steps else np.zeros(0, np.int64)
+    return numbers, np.repeat(np.arange(len(steps)), [len(s) for s in steps])
+
+
 def anchored(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
-    """All texts in a row, and for each run of windows with one anchor its text, first window, length and anchor's hash."""
+    """All texts in a row and where each begins; for each run of windows with one core its text, first window, length and
+    core's hash, and its anchor's place and hash."""
     body = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts], np.int64)
     first = np.cumsum(lengths) - lengths
-    hashes = rolling(body.astype(np.uint64) * np.uint64(0xFF51AFD7ED558CCD) + np.uint64(1), ANCHOR)
+    octets = body.astype(np.uint64) * np.uint64(0xFF51AFD7ED558CCD) + np.uint64(1)
+    hashes = rolling(octets, ANCHOR)
     least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     width, span = size - ANCHOR + 1, 1
+    half = (width + 1) // 2
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -41,8 +67,11 @@ def anchored(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
     counts = np.maximum(lengths - size + 1, 0)
     windows = ranges(first, counts)
     owner, at = np.repeat(np.arange(len(texts)), counts), (least[windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-    return body, owner[new], windows[new], np.diff(new, append=len(windows)), hashes[at[new]], first
+    side = (at - windows) // half
+    new = np.flatnonzero(np.diff(2 * at + side, prepend=-1) != 0)
+    at, side = at[new], side[new]
+    cores = rolling(octets, size - half + 1)[at - side * half] ^ side.astype(np.uint64)
+    return body, first, owner[new], windows[new], np.diff(new, append=len(windows)), cores, at, hashes[at]
 
 
 def remove_copied_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 50) -> DataFrame:
@@ -60,8 +89,8 @@ def remove_copied_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
         return [(t or "").encode() for t in table["text"].to_pylist()], np.asarray(ids, dtype=np.int64)
 
     def probe(table: pa.Table) -> pa.Table:
-        hashes = anchored(read(table)[0], size)[4]
-        return deal(at_most_twice(hashes), table["grp"][0].as_py(), parts, lambda k: k.astype(np.uint32).tobytes())
+        cores = anchored(read(table)[0], size)[5]
+        return deal(at_most_twice(cores), table["grp"][0].as_py(), parts, lambda k: k.astype(np.uint32).tobytes())
 
     def look_up(table: pa.Table) -> pa.Table:
         values, rows = joined(table["packed"], np.uint32)
@@ -70,24 +99,28 @@ def remove_copied_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     def gather(key: tuple, table: pa.Table, hits: pa.Table) -> pa.Table:
         bodies, ids = read(table)
-        body, owner, start, count, hashes, first = anchored(bodies, size)
-        found = np.flatnonzero(np.isin(hashes.astype(np.uint32), joined(hits["packed"], np.uint32)[0]))
+        body, first, owner, start, count, cores, at, hashes = anchored(bodies, size)
+        found = np.flatnonzero(np.isin(cores.astype(np.uint32), joined(hits["packed"], np.uint32)[0]))
+        # Both halves of an anchor's windows lie side by side and make one passage.
+        whole = np.flatnonzero(np.diff(at[found], prepend=-1) != 0)
+        count[found[whole]] = np.add.reduceat(count[found], whole) if len(found) else 0
+        found = found[whole]
         to = (hashes[found] >> np.uint64(40)) % np.uint64(parts)
         found, to = found[np.argsort(to, kind="stable")], np.sort(to)
         rows = []
         for own in np.split(found, np.flatnonzero(np.diff(to)) + 1) if len(found) else []:
             sizes = count[own] + size - 1
-            columns = ids[owner[own]], start[own] - first[owner[own]], sizes, body[ranges(start[own], sizes)]
+            columns = ids[owner[own]], start[own] - first[owner[own]], sizes
             part = int((hashes[own[0]] >> np.uint64(40)) % np.uint64(parts))
-            rows.append((part, key[0].as_py(), *[c.tobytes() for c in columns]))
+            rows.append((part, key[0].as_py(), *map(packed, columns), squeezed(body[ranges(start[own], sizes)].tobytes())))
         kinds = pa.schema([("part", pa.int32()), ("grp", pa.int64()), *[(c, pa.binary()) for c in ("ids", "starts", "sizes", "body")]])
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 6, kinds)], schema=kinds)
 
     def sort(table: pa.Table) -> pa.Table:
-        ids, row = joined(table["ids"], np.int64)
-        starts, sizes = joined(table["starts"], np.int64)[0], joined(table["sizes"], np.int64)[0]
+        ids, row = unpacked(table["ids"])
+        starts, sizes = unpacked(table["starts"])[0], unpacked(table["sizes"])[0]
         edges = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
-        every = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, edges, pa.py_buffer(b"".join(table["body"].to_pylist()))])
+        every = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, edges, pa.py_buffer(b"".join(map(restored, table["body"].to_pylist())))])
         coded = every.dictionary_encode()
         code, passages = np.asarray(coded.indices), coded.dictionary.to_pylist()
         least = np.full(len(passages), np.iinfo(np.int64).max)
@@ -114,11 +147,12 @@ def remove_copied_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text",
         groups_of, row = np.asarray(table["grp"]), row[copy[new]]
         pieces = np.split(runs, np.flatnonzero(np.diff(row)) + 1) if len(row) else []
         names = groups_of[row[np.flatnonzero(np.diff(row, prepend=-1))]] if len(row) else np.zeros(0, np.int64)
-        return pa.table({"grp": pa.array(names, pa.int64()), "runs": pa.array([p.tobytes() for p in pieces], pa.binary())})
+        return pa.table({"grp": pa.array(names, pa.int64()), "runs": pa.array([packed(p.T.ravel()) for p in pieces], pa.binary())})
 
     def remove(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
         bodies, ids = read(table)
-        runs = joined(found["runs"], np.int64)[0].reshape(-1, 3)
+        runs = [unpacked(found["runs"].slice(k, 1))[0].reshape(3, -1).T for k in range(len(found))]
+        runs = np.concatenate(runs) if runs else np.zeros((0, 3), np.int64)
         runs = runs[np.argsort(runs[:, 0], kind="stable")]
         out = []
         for own, body in zip(ids, bodies):
