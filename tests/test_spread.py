@@ -1,10 +1,17 @@
 """How rows are dealt to tasks and files, where thousands of recordings are small."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from daqflow.llm.suffix_dedup import anchored
 
 
+def test_persisted_rows_are_coalesced(spark):
+    few = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().persist()
+    assert few.count() == 7 and few.rdd.getNumPartitions() < 8
+    few.unpersist()
+
+
 def test_a_short_phrase_in_two_texts_is_no_common_core():
     letters = np.random.default_rng(1).integers(97, 123, 400).astype(np.uint8).tobytes()
     cores = lambda text: set(anchored([text], 50)[5].tolist())
