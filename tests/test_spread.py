@@ -1,9 +1,21 @@
 """How rows are dealt to tasks and files, where thousands of recordings are small."""
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from daqflow.llm.suffix_dedup import anchored
+from daqflow.plans import jobs
+
+
+def test_files_of_many_small_recordings_are_written_by_many_tasks(spark, scratch):
+    rows = spark.range(64).select(F.concat(F.lit("r"), "id").alias("recording_id"), "id")
+    path = os.path.join(scratch, "t")
+    jobs._overwrite_partitions(rows.groupBy("recording_id").agg(F.max("id").alias("id")), path)
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert len(files) == 64 and len({f.split("-")[1] for f in files}) > 4
+    assert spark.read.parquet(path).count() == 64
 
 
 def test_persisted_rows_are_coalesced(spark):
