@@ -95,5 +95,8 @@ def self_test_report(valid: DataFrame) -> DataFrame:
         samples, low, high, r = merged(part)
         return pd.DataFrame([(*key, samples, *_fit(r, samples, low == high))], columns=[c.split()[0] for c in FIT.split(", ")])
 
-    runs = packets.mapInPandas(factors, PART).groupBy(*CHANNEL_KEY, "run").applyInPandas(merge_run, PART)
-    return runs.groupBy(*CHANNEL_KEY).applyInPandas(fit, FIT)
+    # Factors are small, so Spark would gather those of thousands of channels in one task.
+    tasks = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = packets.mapInPandas(factors, PART).repartition(tasks, *CHANNEL_KEY, "run")
+    runs = parts.groupBy(*CHANNEL_KEY, "run").applyInPandas(merge_run, PART)
+    return runs.repartition(tasks, *CHANNEL_KEY).groupBy(*CHANNEL_KEY).applyInPandas(fit, FIT)

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from daqflow.llm.suffix_dedup import anchored
-from daqflow.plans import jobs
+from daqflow.operators import self_test
+from daqflow.plans import batch, jobs
 
 
 def test_files_of_many_small_recordings_are_written_by_many_tasks(spark, scratch):
@@ -24,6 +25,11 @@ def test_persisted_rows_are_coalesced(spark):
     few.unpersist()
 
 
+def test_channels_are_fitted_in_many_tasks(spark, sf_dir):
+    fits = self_test.self_test_report(batch.valid_packets(spark, sf_dir))
+    assert fits.rdd.getNumPartitions() > 4
+
+
 def test_a_short_phrase_in_two_texts_is_no_common_core():
     letters = np.random.default_rng(1).integers(97, 123, 400).astype(np.uint8).tobytes()
     cores = lambda text: set(anchored([text], 50)[5].tolist())
