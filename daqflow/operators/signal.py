@@ -65,15 +65,25 @@ def clipping_report(valid: DataFrame) -> DataFrame:
     return g.select(*CHANNEL_KEY, "samples", "clipped", (F.col("clipped") / F.col("samples")).alias("clipped_fraction"))
 
 
-def volts_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
+def volts_quantiles(valid: DataFrame, accuracy: int = 10000, whole_bytes: int = 1 << 26) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of volts per channel.
 
     ``percentile_approx`` keeps a mergeable sketch per group (relative rank
     error about 1/accuracy), so a hot channel never gathers its samples in
-    one place.
+    one place.  A sketch of few samples takes several times their own size,
+    so channels of up to ``whole_bytes`` are shuffled as samples instead, and
+    each is summed up in one task.
     """
+    data = data_packets(valid)
+    long = data.groupBy(*CHANNEL_KEY).agg(F.sum("payload_size").alias("bytes")).filter(F.col("bytes") > whole_bytes)
+    tasks = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    samples = lambda how: decoded_series(data.join(F.broadcast(long), CHANNEL_KEY, how)).filter(has_samples() & (F.col("n") > 0)).select(*CHANNEL_KEY, "samples")
+    short = samples("left_anti").repartition(tasks, *CHANNEL_KEY)
+    return _quantiles(short, accuracy).unionByName(_quantiles(samples("left_semi"), accuracy))
+
+
+def _quantiles(d: DataFrame, accuracy: int) -> DataFrame:
     # The outer form spares the check for empty arrays, which would decode every packet twice.
-    d = decoded_series(valid).filter(has_samples() & (F.col("n") > 0))
     v = d.select(*CHANNEL_KEY, F.explode_outer("samples").alias("c")).select(
         *CHANNEL_KEY, (F.col("c").cast("double") / F.lit(COUNTS_PER_VOLT)).alias("v")
     )

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from daqflow.llm.suffix_dedup import anchored
-from daqflow.operators import self_test
+from daqflow.operators import self_test, signal
 from daqflow.plans import batch, jobs
 
 
@@ -25,6 +25,12 @@ def test_persisted_rows_are_coalesced(spark):
     few.unpersist()
 
 
+def test_quantiles_are_the_same_for_short_and_long_channels(spark, sf_dir):
+    valid = batch.valid_packets(spark, sf_dir)
+    short, long = (signal.volts_quantiles(valid, whole_bytes=n).collect() for n in (1 << 26, 0))
+    assert short and sorted(map(str, short)) == sorted(map(str, long))
+
+
 def test_channels_are_fitted_in_many_tasks(spark, sf_dir):
     fits = self_test.self_test_report(batch.valid_packets(spark, sf_dir))
     assert fits.rdd.getNumPartitions() > 4
