@@ -24,7 +24,7 @@ from ..operators.summary import CHANNEL_KEY, SYS_KEY
 from ..sources import recording_file as RF
 from ..sources.growing_files import GrowingFiles
 from .blocks import aligned_blocks, reblock_batch
-from .live import LiveTables, land_batch, metadata_batch, of_batch
+from .live import LiveTables, config_batch, land_batch, metadata_batch, of_batch
 from .versions import Versioned, side_by_side
 
 TAIL = "known long, base long, kept binary, offset long, searching boolean"
@@ -143,7 +143,16 @@ def store_batch(spark: SparkSession, found: DataFrame, tables: LiveTables, batch
     """Land found packets, the first in a file of equal ones, and bring all tables that depend on them up to date."""
     raw = found.withColumnRenamed("file", "recording_id").withColumn("landed_at", F.timestamp_micros("byte_offset")).persist()
     land_batch(spark, raw, tables, batch)
-    metadata_batch(spark, tables, batch)
+    side_by_side(
+        lambda: metadata_batch(spark, tables, batch),
+        lambda: config_batch(spark, tables, batch),
+        lambda: decoded_batch(spark, tables, batch, block_size),
+    )
+    raw.unpersist()
+
+
+def decoded_batch(spark: SparkSession, tables: LiveTables, batch: int, block_size: int) -> None:
+    """Decode the batch's packets, whatever the configuration, and bring totals and blocks up to date."""
     decoded = tables.table("decoded")
     new = of_batch(tables.read(spark, "packets"), batch)
     series = decoded_series(new).select(*L.DATA_KEY, "t0_ns", "decode_error", "muted", "samples", "landed_at")
@@ -151,7 +160,6 @@ def store_batch(spark: SparkSession, found: DataFrame, tables: LiveTables, batch
     side_by_side(lambda: decoded.write(series, batch), lambda: decoded.withdraw(gone, batch))
     changed = of_batch(tables.read(spark, "decoded"), batch).select(*L.DATA_KEY)
     side_by_side(lambda: count_batch(spark, tables, batch), lambda: reblock_batch(spark, changed, tables, batch, block_size))
-    raw.unpersist()
 
 
 def follow_batch(spark: SparkSession, pieces: DataFrame, tables: LiveTables, batch: int, block_size: int = BLOCK_SIZE) -> None:

@@ -132,3 +132,14 @@ def test_files_do_not_multiply_with_recordings(spark, scratch):
     assert len([f for _, _, files in os.walk(scratch) for f in files if f.endswith(".parquet")]) == 2
     assert table.current(spark).select("recording_id", "eos_packet_id").exceptAll(rows.select("recording_id", "eos_packet_id")).isEmpty()
     assert table.current(spark).count() == 60
+
+
+def test_decoding_does_not_wait_for_the_typed_tables(spark, scratch, monkeypatch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _land(landing, 0, FIRST)
+    decoded, waited = threading.Event(), []
+    monkeypatch.setattr(live, "decode_batch", lambda *_: decoded.set())
+    monkeypatch.setattr(live, "metadata_batch", lambda *_: waited.append(decoded.wait(60)))
+    live.wait(live.start_landing(spark, landing, live.LiveTables(os.path.join(scratch, "live")), os.path.join(scratch, "checkpoint")))
+    assert waited == [True]
