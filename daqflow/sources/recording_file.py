@@ -207,7 +207,9 @@ def entries(chained: DataFrame, starts: DataFrame | None = None) -> DataFrame:
             offset, searching = (r.hi, True) if leaves < 0 else (leaves, False)
         return pd.DataFrame(rows, columns=["file", "lo", "offset", "searching"])
 
-    return chained.groupBy("file").applyInPandas(link, "file string, lo long, offset long, searching boolean")
+    # Small rows would be gathered in one task, which then links thousands of files one after the other.
+    tasks = int(chained.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chained.repartition(tasks, "file").groupBy("file").applyInPandas(link, "file string, lo long, offset long, searching boolean")
 
 
 def packets(pieces: DataFrame, starts: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daqflow.llm.suffix_dedup import anchored
 from daqflow.operators import self_test, signal
 from daqflow.plans import batch, jobs
+from daqflow.sources import recording_file as RF
 
 
 def test_files_of_many_small_recordings_are_written_by_many_tasks(spark, scratch):
@@ -42,3 +43,10 @@ def test_a_short_phrase_in_two_texts_is_no_common_core():
     phrase, passage = letters[:20], letters[:60]
     assert not cores(letters[100:200] + phrase + letters[200:250]) & cores(letters[250:320] + phrase + letters[320:])
     assert cores(letters[100:200] + passage + letters[200:250]) & cores(letters[250:320] + passage + letters[320:])
+
+
+def test_pieces_of_many_files_are_linked_in_many_tasks(spark):
+    kind = "file string, lo long, hi long, start array<long>, followed array<boolean>, leaves array<long>"
+    pieces = spark.createDataFrame([(str(i), RF.FIRST_PACKET, RF.FIRST_PACKET + 10, [], [], []) for i in range(64)], kind)
+    linked = RF.entries(pieces)
+    assert linked.count() == 64 and linked.rdd.getNumPartitions() > 4
