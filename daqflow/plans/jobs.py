@@ -1,14 +1,15 @@
 """Write jobs: land packets, export chunks with their attributes, dump text.
 
-Every job writes partitioned by ``recording_id`` with dynamic partition
-overwrite, so a rerun replaces exactly the recordings it touches and never
-appends a second copy; and each job only removes what it wrote itself.
+A rerun replaces exactly the recordings it touches and never appends a second
+copy; and each job only removes what it wrote itself. Landed packets and dumps
+have a folder for each recording. In datasets and typed tables, which are many
+and mostly small, recordings share folders (see ``_replace_recordings``).
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,12 @@ from ..operators import summary as Y
 from ..sources import recording_file as RF
 from ..sources.file_writer import WholeFiles
 from ..sources.tables import PACKETS_SCHEMA, read_packets
-
+from ..streaming.versions import side_by_side
 
 #: Rows of one recording that go to one file: packets by their id, chunks by their block.
 PACKETS_A_FILE, BLOCKS_A_FILE = 1 << 15, 1 << 6
+#: Folders that the recordings of a table share.
+FOLDERS = 64
 
 
 def _overwrite_partitions(df: DataFrame, path: str, fmt: str = "parquet", spread: Column | None = None, **options) -> None:
@@ -43,6 +46,8 @@ def _overwrite_partitions(df: DataFrame, path: str, fmt: str = "parquet", spread
     fixed number of tasks: left to itself, Spark gathers small rows of thousands of recordings in one task, which then
     writes thousands of files one after the other. Tasks also move their files to where the last step swaps whole folders.
     """
+    if fmt == "parquet" and _shares_folders(df.sparkSession, path):
+        return _replace_recordings(df, path, spread)
     keys = [F.col("recording_id")] + ([spread] if spread is not None else [])
     w = (
         df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys)).write.mode("overwrite")
@@ -55,6 +60,47 @@ def _overwrite_partitions(df: DataFrame, path: str, fmt: str = "parquet", spread
     w.format(fmt).save(path)
 
 
+def _folder(recording: Column) -> Column:
+    return F.pmod(F.xxhash64(recording), F.lit(FOLDERS)).cast("int")
+
+
+def _shares_folders(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was written by ``_replace_recordings``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "folder=*")
+    return len(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or []) > 0
+
+
+def _replace_recordings(df: DataFrame, path: str, spread: Column | None = None) -> None:
+    """Replace the recordings that ``df`` holds in a table whose recordings share a fixed number of folders.
+
+    So the number of files follows the number of tasks, and not that of recordings, each of which may have a few rows only.
+    Rows are sorted by recording, so one can still be read alone (see ``read_recording``). Other recordings in the same
+    folders are written again as they are. ``spread`` deals the rows of a long recording to several tasks. A table that has
+    a folder for each recording keeps them.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn("folder", _folder(F.col("recording_id")))
+    if _shares_folders(spark, path):
+        new = rows.select("folder", "recording_id").distinct().persist()
+        old = spark.read.schema(df.schema).parquet(path).join(F.broadcast(new.select("folder").distinct()), "folder", "left_semi")
+        same = old["recording_id"].eqNullSafe(new["recording_id"])
+        rows = rows.unionByName(old.join(new, same, "left_anti"))
+    elif _exists(spark, path):
+        return _overwrite_partitions(df, path, spread=spread)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1, tasks // FOLDERS)
+    keys = [F.col("recording_id")] + ([spread] if spread is not None else [])
+    dealt = rows.repartitionById(tasks, (F.col("folder") * share + F.pmod(F.xxhash64(*keys), F.lit(share))).cast("int"))
+    w = dealt.sortWithinPartitions("folder", "recording_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w.partitionBy("folder").parquet(path)
+
+
+def read_recording(spark: SparkSession, path: str, recording: str) -> DataFrame:
+    """One recording of a dataset's or typed table; only the files of its folder are opened."""
+    rows = spark.read.parquet(path)
+    return rows.filter((F.col("folder") == _folder(F.lit(recording))) & (F.col("recording_id") == recording)).drop("folder")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -73,7 +119,7 @@ def state_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """A landed packet table. Its schema is declared, so recordings named by numbers keep their names."""
     schema = L.land_packets(spark.createDataFrame([], PACKETS_SCHEMA)).schema
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _by_packet() -> Column:
@@ -226,7 +272,7 @@ def repair_files(files: DataFrame, file: str, name: str, content: str, out_path:
 def read_chunks(spark: SparkSession, out_path: str) -> DataFrame:
     """The chunks of a written dataset."""
     schema = "recording_id string, system_id int, block_id long, channel int, v array<float>"
-    return spark.read.schema(schema).parquet(os.path.join(out_path, "chunks"))
+    return spark.read.schema(schema).parquet(os.path.join(out_path, "chunks")).select("recording_id", "system_id", "block_id", "channel", "v")
 
 
 def check_export(valid: DataFrame, out_path: str, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -272,14 +318,16 @@ def check_export(valid: DataFrame, out_path: str, block_size: int = BLOCK_SIZE)
 
 
 def build_tables(raw: DataFrame, headers: DataFrame, footers: DataFrame, out_path: str) -> DataFrame:
-    """Write every typed table of the recordings, each partitioned by recording, and return what they hold.
+    """Write every typed table of the recordings, and return what they hold.
 
     The manifest has rows and first and last packet id of every table and recording, taken from the written tables. A
     rerun replaces the recordings it touches, quarantined rows (bad framing) included.
     """
     spark, landed = raw.sparkSession, os.path.join(out_path, "packets")
-    _overwrite_partitions(L.quarantine(raw).distinct(), os.path.join(out_path, "quarantine"))
-    _overwrite_partitions(L.land_packets(raw), landed, spread=_by_packet())
+    side_by_side(
+        lambda: _replace_recordings(L.quarantine(raw).distinct(), os.path.join(out_path, "quarantine")),
+        lambda: _replace_recordings(L.land_packets(raw), landed, _by_packet()),
+    )
     valid = read_landed(spark, landed)
     tables = {
         "lcs": C.lcs_parse(valid),
@@ -293,10 +341,12 @@ def build_tables(raw: DataFrame, headers: DataFrame, footers: DataFrame, out_pat
         "channel_config": C.channel_config(valid),
         "blocks": D.unpack_samples(valid),
     }
+    counts = {name: "packet_id" in rows.columns for name, rows in tables.items()}
+    write = lambda name: _replace_recordings(tables[name], os.path.join(out_path, name), _by_packet() if counts[name] else None)
+    side_by_side(*[partial(write, name) for name in tables])
     manifest = []
     for name, rows in tables.items():
-        path, counted = os.path.join(out_path, name), "packet_id" in rows.columns
-        _overwrite_partitions(rows, path, spread=_by_packet() if counted else None)
+        path, counted = os.path.join(out_path, name), counts[name]
         ids = F.col("packet_id") if counted else F.lit(None).cast("long")
         back = spark.read.schema(rows.schema).parquet(path).groupBy(F.lit(name).alias("table_name"), "recording_id")
         manifest.append(back.agg(F.count("recording_id").alias("n_rows"), F.min(ids).alias("first_packet_id"), F.max(ids).alias("last_packet_id")))

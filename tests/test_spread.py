@@ -45,6 +45,31 @@ def test_a_short_phrase_in_two_texts_is_no_common_core():
     assert cores(letters[100:200] + passage + letters[200:250]) & cores(letters[250:320] + passage + letters[320:])
 
 
+def test_many_small_recordings_share_files_and_are_replaced_alone(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = spark.range(500).select(F.concat(F.lit("r"), "id").alias("recording_id"), F.col("id").alias("n"))
+    jobs._replace_recordings(rows.union(spark.sql("SELECT CAST(NULL AS STRING), -1L")), path)
+    files = [f for _, _, names in os.walk(path) for f in names if f.startswith("part-")]
+    assert len(files) <= jobs.FOLDERS
+    changed = rows.where("n < 2").select("recording_id", F.lit(7000).cast("long").alias("n"))
+    jobs._replace_recordings(changed.union(spark.sql("SELECT CAST(NULL AS STRING), -2L")), path)
+    got = {r.recording_id: r.n for r in spark.read.parquet(path).collect()}
+    assert got == {None: -2, "r0": 7000, "r1": 7000} | {f"r{i}": i for i in range(2, 500)}
+    assert spark.read.parquet(path).count() == 501
+    one = jobs.read_recording(spark, path, "r17")
+    assert [tuple(r) for r in one.collect()] == [("r17", 17)]
+    assert "PartitionFilters: [isnotnull(folder" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_with_a_folder_for_each_recording_keeps_them(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = spark.range(5).select(F.concat(F.lit("r"), "id").alias("recording_id"), "id")
+    rows.write.partitionBy("recording_id").parquet(path)
+    jobs._replace_recordings(rows.where("id = 3"), path)
+    assert sorted(n for n in os.listdir(path) if "=" in n) == [f"recording_id=r{i}" for i in range(5)]
+    assert spark.read.parquet(path).count() == 5
+
+
 def test_pieces_of_many_files_are_linked_in_many_tasks(spark):
     kind = "file string, lo long, hi long, start array<long>, followed array<boolean>, leaves array<long>"
     pieces = spark.createDataFrame([(str(i), RF.FIRST_PACKET, RF.FIRST_PACKET + 10, [], [], []) for i in range(64)], kind)
