@@ -143,3 +143,21 @@ def test_decoding_does_not_wait_for_the_typed_tables(spark, scratch, monkeypatch
     monkeypatch.setattr(live, "metadata_batch", lambda *_: waited.append(decoded.wait(60)))
     live.wait(live.start_landing(spark, landing, live.LiveTables(os.path.join(scratch, "live")), os.path.join(scratch, "checkpoint")))
     assert waited == [True]
+
+
+def test_packets_in_order_withdraw_nothing(spark, scratch):
+    """Each withdrawal costs jobs in its own micro-batch, and a join in every later one."""
+    tables = follow(spark, scratch, [[_config(1, 0, b"state eos")] + [_samples(i, i, i, i, i) for i in (4, 5)], [_samples(i, i, i, i, i) for i in (6, 7)]])
+    assert {k: v for k, v in cut(spark, tables).items()} == {(0, 0): ([4, 4, 4, 5], 0), (0, 1): ([5, 5, 6, 6], 1), (0, 2): ([6, 7, 7, 7], 1)}
+    assert all(tables.table(name).batches(spark, "withdrawn") == [] for name in ("packets", "metadata", "decoded"))
+
+
+def test_repeated_batch_takes_back_its_withdrawals(spark, scratch):
+    table = live.LiveTables(scratch).table("eos")
+    table.create(spark)
+    row = spark.sql("select 'made-up' recording_id, 1L eos_packet_id, timestamp_seconds(1) eos_landed_at")
+    table.write(row, 0)
+    table.withdraw(row, 1)
+    assert table.current(spark).isEmpty() and table.current(spark, before=1).count() == 1
+    table.withdraw_none(spark, 1)
+    assert table.current(spark).count() == 1 and table.current(spark, before=0).isEmpty()
