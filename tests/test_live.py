@@ -149,7 +149,7 @@ def test_packets_in_order_withdraw_nothing(spark, scratch):
     """Each withdrawal costs jobs in its own micro-batch, and a join in every later one."""
     tables = follow(spark, scratch, [[_config(1, 0, b"state eos")] + [_samples(i, i, i, i, i) for i in (4, 5)], [_samples(i, i, i, i, i) for i in (6, 7)]])
     assert {k: v for k, v in cut(spark, tables).items()} == {(0, 0): ([4, 4, 4, 5], 0), (0, 1): ([5, 5, 6, 6], 1), (0, 2): ([6, 7, 7, 7], 1)}
-    assert all(tables.table(name).batches(spark, "withdrawn") == [] for name in ("packets", "metadata", "decoded"))
+    assert all(tables.table(name).batches(spark, "withdrawn") == [] for name in ("packets", "metadata", "decoded", "blocks"))
 
 
 def test_repeated_batch_takes_back_its_withdrawals(spark, scratch):
