@@ -52,7 +52,7 @@ def start_loss_watch(spark: SparkSession, tables: LiveTables, checkpoint: str, f
         new = batch.select(*DATA_KEY).distinct().join(decoded(s, tables).select(*DATA_KEY), DATA_KEY, "left_semi").persist()
         now = new.groupBy(*CHANNEL_KEY).agg(F.min("packet_id").alias("first_id"), F.max("packet_id").alias("last_id"))
         folder = f"{tables.path('id_ranges')}/batch="
-        before = s.read.schema(EXTENT_SCHEMA).parquet(f"{folder}{number - 1}") if number else s.createDataFrame([], EXTENT_SCHEMA)
+        before = s.read.schema(EXTENT_SCHEMA).parquet(f"{folder}{number - 1}") if number else now.filter(F.lit(False))
         box = before.groupBy(*SYS_KEY).agg(F.min("first_id").alias("lo"), F.max("last_id").alias("hi"))
         late = new.join(box, SYS_KEY).filter(F.col("packet_id").between(F.col("lo"), F.col("hi")))
         late = late.join(before.select(*CHANNEL_KEY), CHANNEL_KEY, "left_semi").select(*DATA_KEY)

@@ -65,3 +65,13 @@ def test_late_packets_are_reported_once(spark, scratch):
     assert [(r.channel, r.packet_id, r.batch) for r in losses.late_fills(spark, tables).collect()] == [(0, 3, 1)]
     states = {(r.channel, r.packet_id): r.state for r in losses.filled(spark, tables).collect()}
     assert states[0, 3] == "data" and states[0, 2] == "lost" and len(states) == 18
+
+
+def test_first_watch_makes_no_rows_in_python(spark, scratch, monkeypatch):
+    """They would start a Python worker on every core before the first packet is looked at."""
+    tables = live.LiveTables(os.path.join(scratch, "tables"))
+    tables.create(spark)
+    tables.table("decoded").write(spark.createDataFrame([("r", 1, 0, 7, [1])], SERIES), 0)
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *_: pytest.fail("rows made in Python"))
+    live.wait(losses.start_loss_watch(spark, tables, os.path.join(scratch, "watch")))
+    assert losses.late_fills(spark, tables).isEmpty()
